@@ -82,3 +82,31 @@ def with_url_keys(df, url_col: str = "url"):
             "path": url_path_key(url_col),
         }
     )
+
+
+def _sql_part(col: str, group: int) -> str:
+    cleaned = rf"regexp_replace(regexp_replace({col}, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', '')"
+    return f"regexp_extract({cleaned}, '{URL_PARTS}', {group})"
+
+
+def sql_host(col: str) -> str:
+    """DuckDB SQL for `url_host` of column `col` (for reference queries)."""
+    return f"(CASE WHEN {_sql_part(col, 2)} = '' THEN 'unknown' ELSE {_sql_part(col, 2)} END)"
+
+
+def sql_pool_host(col: str) -> str:
+    """DuckDB SQL for `url_pool_host` of column `col`."""
+    return _sql_part(col, 2)
+
+
+def sql_path_key(col: str) -> str:
+    """DuckDB SQL for `url_path_key` of column `col`."""
+    path = f"regexp_replace({_sql_part(col, 3)}, ';[^/]*$', '')"
+    query = _sql_part(col, 4)
+    return (f"((CASE WHEN {path} = '' THEN '/' ELSE {path} END) || "
+            f"(CASE WHEN {query} = '' THEN '' ELSE '?' || {query} END))")
+
+
+def sql_dns_name(col: str) -> str:
+    """DuckDB SQL for `dns_name` of column `col`."""
+    return f"regexp_replace(regexp_replace({col}, '^.*@', ''), ':[0-9]*$', '')"

@@ -7,30 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.urls import url_host, url_path_key, url_pool_host
+from crawlframe.functions.urls import sql_host, sql_path_key, sql_pool_host, url_host, url_path_key, url_pool_host
 from crawlframe.operators import links as L
 from crawlframe.operators import pool as P
 from crawlframe.operators import store as S
 from crawlframe.sources.tables import read_table
 
 # Reference SQL: URL keys of every feed row.
-URL_KEYS_SQL = r"""
-WITH c AS (
-  SELECT feed_seq, url,
-         regexp_replace(regexp_replace(url, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', '') AS u
-  FROM url_feed
-), p AS (
-  SELECT feed_seq, url,
-         regexp_extract(u, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?', 2) AS auth,
-         regexp_replace(regexp_extract(u, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?', 3), ';[^/]*$', '') AS path0,
-         regexp_extract(u, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?', 4) AS q
-  FROM c
-)
-SELECT feed_seq, url,
-       CASE WHEN auth = '' THEN 'unknown' ELSE auth END AS host,
-       auth AS pool_host,
-       CASE WHEN path0 = '' THEN '/' ELSE path0 END || CASE WHEN q = '' THEN '' ELSE '?' || q END AS path
-FROM p
+URL_KEYS_SQL = f"""
+SELECT feed_seq, url, {sql_host("url")} AS host, {sql_pool_host("url")} AS pool_host, {sql_path_key("url")} AS path
+FROM url_feed
 """
 
 # Reference SQL: one current snapshot per URL.
