@@ -109,7 +109,7 @@ def pool_documents(pools: DataFrame) -> DataFrame:
 
 def _unit_hash(seed: int, *parts: Column) -> Column:
     """A non-negative 63-bit hash of (seed, parts...)."""
-    return F.xxhash64(F.lit(seed), *parts) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(seed), *parts).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def indexed_entries(pools: DataFrame, pool_name: str | None = None) -> DataFrame:
