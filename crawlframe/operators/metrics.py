@@ -51,6 +51,38 @@ def attempts(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["attempt_id"])
 
 
+ATTEMPT_COLUMNS = (
+    "attempt_id", "run_id", "worker_id", "url", "host", "depth", "status", "error", "duration", "link_count",
+    "enqueued_at", "started_at", "finished_at", "logged_at", "mode", "dns_cache", "workers",
+)
+
+
+def count_copies(rows: DataFrame, n: str | None = None) -> DataFrame:
+    """One row per attempt_id with `rows`, the number of log lines it had
+    (an existing `n` column counts for that many lines). The kept columns
+    are those of the smallest line; copies are identical anyway. A partial
+    aggregate, so copies combine map-side before the shuffle."""
+    rest = [c for c in ATTEMPT_COLUMNS if c != "attempt_id"]
+    weight = F.col(n) if n else F.lit(1)
+    agg = rows.groupBy("attempt_id").agg(F.min(F.struct(*rest)).alias("__r"), F.sum(weight).alias("rows"))
+    return agg.select("attempt_id", *[F.col(f"__r.{c}").alias(c) for c in rest], F.col("rows").cast("long"))
+
+
+def dedup_attempts(log: DataFrame) -> DataFrame:
+    """The clean attempt table of a raw log: one row per attempt_id with all
+    its columns and dup_copies, its number of extra copies."""
+    counted = count_copies(log)
+    return counted.withColumn("dup_copies", F.col("rows") - 1).drop("rows")
+
+
+def merge_attempts(table: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Upsert raw log lines into a clean attempt table on attempt_id."""
+    old = table.withColumn("__n", F.col("dup_copies") + 1).drop("dup_copies")
+    new = new_lines.select(*ATTEMPT_COLUMNS).withColumn("__n", F.lit(1).cast("long"))
+    merged = count_copies(old.unionByName(new), "__n")
+    return merged.withColumn("dup_copies", F.col("rows") - 1).drop("rows")
+
+
 def classify_fetch(log: DataFrame) -> DataFrame:
     return log.select(
         "attempt_id", "status", "error",

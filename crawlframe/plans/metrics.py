@@ -244,3 +244,26 @@ def host_concurrency_job(spark: SparkSession, table_dir: str) -> DataFrame:
 def crawl_log_lines_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Numbered console log lines of every run."""
     return M.crawl_log_lines(_att(spark, table_dir))
+
+
+# Reference SQL: one row per attempt with its number of extra copies.
+DEDUP_FETCH_LOG_SQL = """
+SELECT attempt_id, run_id, url, host, status, error, duration, link_count, started_at, finished_at,
+       count(*) - 1 AS dup_copies
+FROM fetch_log GROUP BY ALL
+"""
+
+
+def dedup_fetch_log_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ingests the fetch log into a new clean attempt table (partitioned by
+    run_id, copies folded into dup_copies) and returns the table."""
+    from crawlframe.session import new_work_dir
+    from crawlframe.sources.attempts import AttemptTable
+    from crawlframe.sources.tables import table_path
+
+    table = AttemptTable(spark, new_work_dir(spark, "attempts"))
+    table.ingest([table_path(table_dir, "fetch_log")])
+    return table.read().select(
+        "attempt_id", "run_id", "url", "host", "status", "error", "duration", "link_count", "started_at", "finished_at",
+        "dup_copies",
+    )
