@@ -29,7 +29,7 @@ from crawlframe.session import checkpoint_root
 def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on `keys` treating null as an ordinary value."""
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("a key join needs at least one key")
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:

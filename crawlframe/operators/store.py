@@ -5,7 +5,14 @@
   batches in any order or twice gives the same store.
 * `fetch_snapshot`: answers URLs from the store as a fetcher would: the
   stored response, or 404 with no body.
+* `parsed_store`: the store with each page's link list instead of its body.
 * `dangling_links`, `host_link_graph`: link-graph reports over the store.
+
+Bodies are nearly all of a page store's bytes, so they never cross a
+shuffle unless a result needs them: link lists are parsed in the scan stage
+from every snapshot, and only the small parsed rows are shuffled by url to
+pick each URL's latest. Lookups of a few URLs semi-join the snapshots with
+the wanted URLs before choosing the latest, so only matching bodies move.
 """
 
 from __future__ import annotations
@@ -17,24 +24,42 @@ from crawlframe.functions.urls import url_host
 from crawlframe.operators.links import link_edges, page_links
 
 STORE_COLUMNS = ("url", "snap_id", "status", "body", "duration", "error", "fetched_at")
+PARSED_COLUMNS = ("url", "snap_id", "status", "error", "duration", "fetched_at", "links", "link_count")
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per url: the latest snapshot. An aggregate with a map-side
-    partial step, so repeated URLs are combined before the shuffle."""
-    rest = [c for c in STORE_COLUMNS if c != "url"]
+def latest_snapshots(snapshots: DataFrame, columns: tuple[str, ...] = STORE_COLUMNS) -> DataFrame:
+    """One row per url: the `columns` of its latest snapshot (by fetched_at,
+    then snap_id). An aggregate with a map-side partial step, so repeated
+    URLs are combined before the shuffle."""
+    rest = [c for c in columns if c != "url"]
     picked = snapshots.groupBy("url").agg(
         F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct("fetched_at", "snap_id")).alias("__s")
     )
     return picked.select("url", *[F.col("__s")[c].alias(c) for c in rest])
 
 
+def parsed_store(snapshots: DataFrame) -> DataFrame:
+    """The current store with `links` and `link_count` in place of `body`.
+
+    Every snapshot is parsed where it is read; the latest is chosen after,
+    over rows without bodies."""
+    parsed = page_links(snapshots.select(*[c for c in STORE_COLUMNS]))
+    return latest_snapshots(parsed, PARSED_COLUMNS)
+
+
 def merge_snapshots(store: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert `batch` into `store`; idempotent and order-independent."""
     cols = list(STORE_COLUMNS)
     return latest_snapshots(store.select(*cols).unionByName(batch.select(*cols)))
 
 
+def store_for(urls: DataFrame, snapshots: DataFrame, url: str = "url") -> DataFrame:
+    """The current store restricted to the URLs of `urls`: snapshots are
+    semi-joined with the wanted URLs before the latest is chosen."""
+    wanted = urls.select(F.col(url).alias("url")).distinct()
+    return latest_snapshots(snapshots.join(wanted, "url", "left_semi"))
+
+
 def fetch_snapshot(urls: DataFrame, store: DataFrame, url: str = "url") -> DataFrame:
     """Adds status, body, duration and error to each row of `urls` from the
     store (exact string match on `url`); a miss is 404, null body, 0.0 s."""
@@ -52,16 +77,15 @@ def fetch_snapshot(urls: DataFrame, store: DataFrame, url: str = "url") -> DataF
     ).drop("__u", "__st", "__b", "__d", "__e")
 
 
-def store_edges(store: DataFrame) -> DataFrame:
-    """(src_url, link_pos, dst_url) of every current clean 200 page."""
-    linked = page_links(store.select("url", "status", "error", "body"))
-    return link_edges(linked)
+def store_edges(parsed: DataFrame) -> DataFrame:
+    """(src_url, link_pos, dst_url) of every link of a `parsed_store`."""
+    return link_edges(parsed.where(F.col("link_count") > 0))
 
 
-def dangling_links(store: DataFrame, snapshots: DataFrame) -> DataFrame:
+def dangling_links(parsed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Link targets with no stored response at all: inlinks (occurrences),
     sources (distinct source pages) and host."""
-    edges = store_edges(store)
+    edges = store_edges(parsed)
     known = snapshots.select(F.col("url").alias("dst_url")).distinct()
     missing = edges.join(known, "dst_url", "left_anti")
     return (
@@ -72,9 +96,9 @@ def dangling_links(store: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def host_link_graph(store: DataFrame) -> DataFrame:
+def host_link_graph(parsed: DataFrame) -> DataFrame:
     """Links between hosts: occurrences, distinct targets and source pages."""
-    edges = store_edges(store).withColumns({"src_host": url_host("src_url"), "dst_host": url_host("dst_url")})
+    edges = store_edges(parsed).withColumns({"src_host": url_host("src_url"), "dst_host": url_host("dst_url")})
     return edges.groupBy("src_host", "dst_host").agg(
         F.count(F.lit(1)).alias("links"),
         F.countDistinct("dst_url").alias("distinct_targets"),

@@ -118,7 +118,10 @@ class Crawl:
         return done
 
     def run(self, seeds: DataFrame | None = None) -> CrawlResult:
-        """Runs (or resumes) the crawl; `seeds` is needed only on a fresh start."""
+        """Runs (or resumes) the crawl; `seeds` is needed only on a fresh start.
+
+        A round costs three Spark jobs: counting its frontier, writing its
+        results and writing the next frontier."""
         spark = self.spark
         done = self._finished_rounds()
         if not done and not exists(spark, f"{self._dir(0)}/frontier"):
@@ -126,8 +129,8 @@ class Crawl:
                 raise ValueError("a fresh crawl needs seeds")
             self.seed(seeds)
         attempts = 0
-        for r in done:
-            attempts += spark.read.parquet(f"{self._dir(r)}/results").count()
+        if done:
+            attempts = spark.read.parquet(*[f"{self._dir(r)}/results" for r in done]).count()
         r = len(done)
         stopped_by = "empty"
         while True:
@@ -135,7 +138,8 @@ class Crawl:
                 stopped_by = spark.read.text(f"{self.work_dir}/_STOPPED").first()[0]
                 break
             frontier = self._read_frontier(r)
-            if frontier.isEmpty():
+            size = frontier.count()
+            if size == 0:
                 self._finish(frontier, "empty")
                 break
             if self.max_depth is not None and r > self.max_depth:
@@ -147,17 +151,17 @@ class Crawl:
                 stopped_by = "budget"
                 break
             todo, rest = frontier, None
-            if self.max_pages is not None:
+            if self.max_pages is not None and size > self.max_pages - attempts:
+                # Only the round that crosses the budget is cut, to exactly
+                # the first `remaining` URLs in (depth, ord) order, ranked by
+                # range so no task gathers the budget.
                 remaining = self.max_pages - attempts
-                if frontier.count() > remaining:
-                    # Only the round that crosses the budget is cut, to
-                    # exactly the first `remaining` URLs in (depth, ord)
-                    # order, ranked by range so no task gathers the budget.
-                    ranked = row_index(frontier, [], ["ord"], out="__r")
-                    todo = ranked.where(F.col("__r") < remaining).drop("__r")
-                    rest = ranked.where(F.col("__r") >= remaining).drop("__r")
-            n = self._round(r, todo)
-            attempts += n
+                ranked = row_index(frontier, [], ["ord"], out="__r")
+                todo = ranked.where(F.col("__r") < remaining).drop("__r")
+                rest = ranked.where(F.col("__r") >= remaining).drop("__r")
+                size = remaining
+            self._round(r, todo)
+            attempts += size
             if rest is not None:
                 leftover = rest.unionByName(self._read_frontier(r + 1))
                 self._finish(leftover, "budget")
@@ -173,7 +177,7 @@ class Crawl:
             f"{self.work_dir}/_STOPPED"
         )
 
-    def _round(self, r: int, frontier: DataFrame) -> int:
+    def _round(self, r: int, frontier: DataFrame) -> None:
         spark = self.spark
         responses = self.extract(self.fetch(frontier))
         results = responses.select(*RESULT_COLUMNS)
@@ -190,7 +194,6 @@ class Crawl:
         if self.on_results is not None:
             self.on_results(r, results)
         touch(spark, f"{self._dir(r)}/_DONE")
-        return results.count()
 
 
 def snapshot_fetcher(parsed_store: DataFrame) -> Fetch:
@@ -222,13 +225,13 @@ def snapshot_fetcher(parsed_store: DataFrame) -> Fetch:
 
 def parsed_store(spark: SparkSession, table_dir: str, work_dir: str) -> DataFrame:
     """The current page store with its link lists instead of bodies, bucketed
-    by url. Each stored page is parsed once, however many rounds follow."""
-    from crawlframe.operators.store import latest_snapshots
+    by url. Each stored page is parsed once, where it is read, however many
+    rounds follow; bodies are never shuffled."""
+    from crawlframe.operators import store as S
     from crawlframe.sources.bucketed import write_bucketed
     from crawlframe.sources.tables import read_table
 
-    latest = latest_snapshots(read_table(spark, table_dir, "page_snapshots"))
-    parsed = page_links(latest.select("url", "status", "error", "duration", "body"))
+    parsed = S.parsed_store(read_table(spark, table_dir, "page_snapshots"))
     return write_bucketed(parsed.select("url", "status", "error", "duration", "links"), f"{work_dir}/store", "url")
 
 
@@ -327,8 +330,10 @@ def collect_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
                            ["depth", "ord", "link_pos"])
     pool = spark.read.parquet(_save(pool.select("pool_host", "pos", "path"), f"{work_dir}/pool_rows"))
     write_pool_document(pool.withColumnRenamed("pool_host", "host"), f"{work_dir}/url_pool.json")
-    totals = pool.agg(F.count(F.lit(1)).alias("total"), F.countDistinct("pool_host").alias("hosts"))
-    return pool.crossJoin(totals).select("pool_host", "pos", "path", "total", "hosts")
+    total, hosts = pool.agg(F.count(F.lit(1)), F.countDistinct("pool_host")).first()
+    return pool.select(
+        "pool_host", "pos", "path", F.lit(total).cast("long").alias("total"), F.lit(hosts).cast("long").alias("hosts")
+    )
 
 
 def _save(df: DataFrame, path: str) -> str:
@@ -340,12 +345,16 @@ def crawl_with_hooks_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The first run's crawl with the fetcher, extractor and consumer passed
     as hooks: the store fetcher returns bodies, the default extractor parses
     them, and the consumer appends a per-round summary table."""
-    from crawlframe.operators.store import fetch_snapshot, latest_snapshots
+    from crawlframe.operators.store import STORE_COLUMNS, fetch_snapshot, latest_snapshots
+    from crawlframe.sources.bucketed import write_bucketed
     from crawlframe.sources.tables import read_table
 
     run_id = default_run(spark, table_dir)
     work_dir = new_work_dir(spark, f"hooks-{run_id}")
-    store = latest_snapshots(read_table(spark, table_dir, "page_snapshots"))
+    # The store with bodies, chosen and bucketed by url once, so each round
+    # shuffles only its frontier.
+    latest = latest_snapshots(read_table(spark, table_dir, "page_snapshots"))
+    store = write_bucketed(latest.select(*STORE_COLUMNS), f"{work_dir}/store", "url")
     summary_path = f"{work_dir}/round_summary"
 
     def fetch(frontier: DataFrame) -> DataFrame:

@@ -42,6 +42,10 @@ def store(spark: SparkSession, table_dir: str) -> DataFrame:
     return S.latest_snapshots(read_table(spark, table_dir, "page_snapshots"))
 
 
+def parsed(spark: SparkSession, table_dir: str) -> DataFrame:
+    return S.parsed_store(read_table(spark, table_dir, "page_snapshots"))
+
+
 def url_keys_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Frontier host, pool host and pool path of every feed URL."""
     feed = read_table(spark, table_dir, "url_feed")
@@ -75,25 +79,34 @@ def upsert_latest_snapshots_job(spark: SparkSession, table_dir: str) -> DataFram
 def fetch_snapshot_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Start URLs answered from the page store, as if fetched."""
     starts = read_table(spark, table_dir, "start_urls").select("start_id", "url")
-    return S.fetch_snapshot(starts, store(spark, table_dir)).select("start_id", "url", "status", "body", "duration", "error")
+    current = S.store_for(starts, read_table(spark, table_dir, "page_snapshots"))
+    return S.fetch_snapshot(starts, current).select("start_id", "url", "status", "body", "duration", "error")
 
 
 def url_pool_from_snapshots_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Pool of distinct discovered paths per host over the current store."""
-    return P.pool_from_edges(S.store_edges(store(spark, table_dir))).select("pool_host", "pos", "path")
+    """Pool of distinct discovered paths per host over the current store,
+    saved as a pool document under a new work folder."""
+    from crawlframe.session import new_work_dir
+    from crawlframe.sources.pool_files import write_pool_document
+
+    work = new_work_dir(spark, "store-pool")
+    P.pool_from_edges(S.store_edges(parsed(spark, table_dir))).write.parquet(f"{work}/pool_rows")
+    pool = spark.read.parquet(f"{work}/pool_rows")
+    write_pool_document(pool.withColumnRenamed("pool_host", "host"), f"{work}/url_pool.json")
+    return pool.select("pool_host", "pos", "path")
 
 
 def host_url_counts_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hosts ranked by distinct discovered pool paths across stored pages."""
-    return P.host_url_counts(P.pool_from_edges(S.store_edges(store(spark, table_dir))))
+    return P.host_url_counts(P.pool_from_edges(S.store_edges(parsed(spark, table_dir))))
 
 
 def host_link_graph_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Links between hosts over the current store."""
-    return S.host_link_graph(store(spark, table_dir)).select("src_host", "dst_host", "links", "distinct_targets", "pages")
+    return S.host_link_graph(parsed(spark, table_dir)).select("src_host", "dst_host", "links", "distinct_targets", "pages")
 
 
 def dangling_links_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Link targets of current pages that have no stored response."""
     snaps = read_table(spark, table_dir, "page_snapshots")
-    return S.dangling_links(store(spark, table_dir), snaps)
+    return S.dangling_links(parsed(spark, table_dir), snaps)
