@@ -107,9 +107,16 @@ def pool_documents(pools: DataFrame) -> DataFrame:
     )
 
 
-def _unit_hash(seed: int, *parts: Column) -> Column:
-    """A non-negative 63-bit hash of (seed, parts...)."""
-    return F.xxhash64(F.lit(seed), *parts).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+def unit_hash(seed: int | Column, *parts: Column) -> Column:
+    """A non-negative 63-bit hash of (seed, parts...); `seed` is a number or
+    a long column."""
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed)).cast("long")
+    return F.xxhash64(seed_col, *parts).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
+def host_path_rank(seed: int | Column) -> Column:
+    """The seeded order of paths within a host used by `sample_host_links`."""
+    return unit_hash(seed, F.col("host"), F.col("path"))
 
 
 def indexed_entries(pools: DataFrame, pool_name: str | None = None) -> DataFrame:
@@ -131,11 +138,11 @@ def draw_from_entries(draws: DataFrame, entries: DataFrame, seed: int, draw_cols
     keys = [F.col(c) for c in draw_cols]
     n_hosts = entries.select("pool_name", "n_hosts").distinct()
     picked = draws.join(n_hosts, "pool_name").withColumn(
-        "host_idx", F.pmod(_unit_hash(seed, F.lit("host"), *keys), F.col("n_hosts"))
+        "host_idx", F.pmod(unit_hash(seed, F.lit("host"), *keys), F.col("n_hosts"))
     )
     hit = picked.join(entries.drop("n_hosts"), ["pool_name", "host_idx"])
     hit = hit.where(F.size("paths") > 0).withColumn(
-        "path", F.element_at("paths", (F.pmod(_unit_hash(seed, F.lit("path"), *keys), F.size("paths")) + 1).cast("int"))
+        "path", F.element_at("paths", (F.pmod(unit_hash(seed, F.lit("path"), *keys), F.size("paths")) + 1).cast("int"))
     )
     return hit.select(*draw_cols, "host", F.concat(F.lit("https://"), F.col("host"), F.col("path")).alias("url"))
 
@@ -160,7 +167,7 @@ def sample_host_links(pools: DataFrame, pool_name: str, hosts: DataFrame | Itera
     wanted = hosts.select("host").distinct()
     one = pools.where(F.col("pool_name") == pool_name).join(wanted, "host", "left_semi")
     paths = one.select("host", F.explode("paths").alias("path")).distinct()
-    paths = paths.withColumn("__h", _unit_hash(seed, F.col("host"), F.col("path")))
+    paths = paths.withColumn("__h", host_path_rank(seed))
     w = Window.partitionBy("host").orderBy("__h", "path")
     top = paths.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= F.lit(int(count)))
     return top.select("host", F.concat(F.lit("https://"), F.col("host"), F.col("path")).alias("url"))
@@ -182,7 +189,7 @@ def simulated_page_links(attempts: DataFrame, runs: DataFrame, pools: DataFrame,
         {"lo": F.coalesce("lo", F.lit(5)), "hi": F.coalesce("hi", F.lit(20))}
     )
     sized = sized.withColumn(
-        "n", (F.col("lo") + F.pmod(_unit_hash(seed, F.lit("n"), F.col("attempt_id")), F.col("hi") - F.col("lo") + 1)).cast("int")
+        "n", (F.col("lo") + F.pmod(unit_hash(seed, F.lit("n"), F.col("attempt_id")), F.col("hi") - F.col("lo") + 1)).cast("int")
     )
     # sequence(0, -1) counts down, so attempts drawing no links are left out first.
     draws = sized.where(F.col("n") > 0).select(

@@ -103,8 +103,9 @@ def test_url_keys_spark_and_sql_agree(spark):
         assert got[url] == (host, pool_host, path), url
 
 
-def test_dns_name():
-    assert U.dns_name  # the column helper exists
+def test_dns_name(spark):
+    df = spark.createDataFrame([("u:p@A.test:8443",), ("b.test",), ("c.test:80",)], "host string")
+    assert [r.n for r in df.select(U.dns_name("host").alias("n")).collect()] == ["A.test", "b.test", "c.test"]
     con = duckdb.connect()
     got = con.execute(f"SELECT {U.sql_dns_name(repr('u:p@A.test:8443'))}").fetchone()[0]
     assert got == "A.test"
