@@ -11,9 +11,11 @@ across the pieces of a group:
   sorted by (group, order) across all partitions; after a reliable checkpoint
   a row's position is its partition's offset within the group plus its
   distance from the group's first row in that partition.
-* `running_sum` / `running_max` / `previous_row`: pieces are fixed ranges of
-  a numeric order column (`piece`, e.g. a time bucket), so no sampling or
-  checkpoint is needed.
+* `running_sum` / `running_max` / `previous_row`: pieces are ranges of a
+  numeric order column (`piece`, e.g. a time bucket), so no sampling or
+  checkpoint is needed. `with_pieces` makes such a column from a time in
+  microseconds: hourly ranges, cut finer for the groups whose busiest hour
+  holds more than `target_rows` rows.
 """
 
 from __future__ import annotations
@@ -23,10 +25,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.functions.sizing import broadcast_if_small
 from crawlframe.session import checkpoint_root
 
+# Widest piece: one hour of microseconds.
+PIECE_US = 3_600_000_000
+# Rows a piece should hold at most, so one task's sort stays small.
+PIECE_TARGET_ROWS = 2_000_000
 
-def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` treating null as an ordinary value."""
     if not keys:
         raise ValueError("a key join needs at least one key")
@@ -35,7 +43,7 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
         cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], out: str = "row_index") -> DataFrame:
@@ -58,6 +66,33 @@ def row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Col
     return joined.withColumn(out, F.col("__off") + F.col("__oid") - F.col("__first")).drop("__oid", "__part", "__first", "__off")
 
 
+def with_pieces(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    ts_us: str,
+    out: str = "__piece",
+    width: int = PIECE_US,
+    target_rows: int = PIECE_TARGET_ROWS,
+) -> DataFrame:
+    """Adds `out`, a piece number that never decreases with `ts_us` within a
+    group: the start of the row's `width`-wide time range, with ranges cut
+    into 2^j equal parts for groups whose fullest range has more than
+    `target_rows` rows (j just large enough to bring it under the target).
+
+    The hot groups are found with one partial aggregate; there are at most
+    (rows / target_rows) of them, so their table is broadcast after a size
+    check."""
+    group_cols = list(group_cols)
+    coarse = F.col(ts_us) - F.pmod(F.col(ts_us), F.lit(width))
+    counts = df.groupBy(*group_cols, coarse.alias("__range")).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > F.lit(target_rows)).groupBy(*group_cols).agg(F.max("__n").alias("__max"))
+    split = F.pow(F.lit(2.0), F.ceil(F.log2(F.col("__max") / F.lit(float(target_rows))))).cast("long")
+    hot = broadcast_if_small(hot.select(*group_cols, split.alias("__split")))
+    joined = _key_join(df, hot, group_cols, how="left")
+    w = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(width) / F.coalesce(F.col("__split"), F.lit(1))).cast("long"))
+    return joined.withColumn(out, F.col(ts_us) - F.pmod(F.col(ts_us), w)).drop("__split")
+
+
 def _piece_window(group_cols: Sequence[str], piece: str, order_cols: Sequence[Column | str]):
     return Window.partitionBy(*group_cols, piece).orderBy(*order_cols)
 

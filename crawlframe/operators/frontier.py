@@ -16,11 +16,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.functions.ordering import row_index, running_max, running_sum
+from crawlframe.functions.ordering import row_index, running_max, running_sum, with_pieces
 from crawlframe.functions.urls import url_host
+from crawlframe.session import materialize
 
-# Width of the pieces that split one host's queue across tasks: one hour.
-PIECE_US = 3_600_000_000
 # Defaults of the politeness policy.
 DEFAULT_MAX_PER_HOST = 10
 DEFAULT_DELAY_S = 0.5
@@ -156,13 +155,14 @@ def pace_by_host(frontier: DataFrame, host_state: DataFrame | None = None, delay
     Per host, in (discovered_at, feed_seq) order with arrival a[i]:
     t[0] = max(a[0], last_access + d), t[i] = max(a[i], t[i-1] + d). The
     closed form t[i] = i*d + max over j <= i of (a'[j] - j*d) is a running
-    count and a running max, both split by hourly pieces.
+    count and a running max, both split into pieces of at most an hour
+    (finer for hosts with bursts, see `with_pieces`).
     """
     d_us = int(round(delay * 1_000_000))
     rows = frontier.select("url", "host", "feed_seq", "discovered_at").withColumns(
         {"__a": F.unix_micros("discovered_at"), "__one": F.lit(1)}
     )
-    rows = rows.withColumn("__piece", F.col("__a") - F.pmod(F.col("__a"), F.lit(PIECE_US)))
+    rows = with_pieces(materialize(rows), ["host"], "__a")
     order = [F.col("__a"), F.col("feed_seq")]
     rows = running_sum(rows, ["host"], order, "__piece", "__one", "__i").withColumn("__i", F.col("__i") - 1)
     if host_state is not None:

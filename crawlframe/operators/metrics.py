@@ -10,7 +10,8 @@ Success means no error and a 2xx status; links come only from error-free
 error line.
 
 Time series (requests in flight, queued URLs) are running sums over
-+1/-1 change points. They run as `running_sum` over hourly pieces of each
++1/-1 change points. They run as `running_sum` over time pieces (an hour, or
+finer where a run or host is busy, see `with_pieces`) of each
 run, so a run holding most of the log still spreads over many tasks.
 """
 
@@ -21,15 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlframe.functions.ordering import previous_row, row_index, running_sum
+from crawlframe.functions.ordering import previous_row, row_index, running_sum, with_pieces
 from crawlframe.functions.sizing import broadcast_if_small
-from crawlframe.session import ship_package
+from crawlframe.session import materialize, ship_package
 
 LABELS = ("mode", "dns_cache", "workers")
 # Upper bounds (seconds) of the request-duration histogram buckets, then +Infinity.
 DURATION_BUCKETS = (0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, float("inf"))
-# Width of the pieces that split one run's time line across tasks: one hour.
-PIECE_US = 3_600_000_000
 # Width of the scrape windows: 15 seconds.
 WINDOW_US = 15_000_000
 
@@ -122,9 +121,9 @@ def floor_to(us: Column, width: int) -> Column:
 
 def _level_series(changes: DataFrame, value: str) -> DataFrame:
     """(run_id, ts_us, delta) change points -> (run_id, ts, value, peak)."""
-    points = changes.groupBy("run_id", "ts_us").agg(F.sum("delta").alias("delta"))
-    points = points.withColumn("__piece", floor_to(F.col("ts_us"), PIECE_US))
-    level = running_sum(points, ["run_id"], ["ts_us"], "__piece", "delta", value)
+    points = materialize(changes.groupBy("run_id", "ts_us").agg(F.sum("delta").alias("delta")))
+    points = with_pieces(points, ["run_id"], "ts_us")
+    level = materialize(running_sum(points, ["run_id"], ["ts_us"], "__piece", "delta", value))
     peaks = level.groupBy("run_id").agg(F.max(value).alias("peak"))
     return level.join(peaks, "run_id").select(
         "run_id", F.timestamp_micros("ts_us").alias("ts"), F.col(value).cast("long").alias(value), F.col("peak").cast("long")
@@ -168,7 +167,9 @@ def run_summary(att: DataFrame) -> DataFrame:
 
 def crawl_metrics_report(att: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run of the log: counters, share of requests within 1 s,
-    peaks of requests in flight and queued URLs, elapsed time, throughput."""
+    peaks of requests in flight and queued URLs, elapsed time, throughput.
+    The deduplicated attempts are materialised once for the four parts."""
+    att = materialize(att.select("run_id", "status", "error", "duration", "enqueued_at", "started_at", "finished_at"))
     ok = is_success()
     per = att.groupBy("run_id").agg(
         *_counts(ok), F.count_if(F.col("duration") <= 1.0).alias("__le1")
@@ -246,8 +247,8 @@ def politeness_gaps(att: DataFrame, runs: DataFrame) -> DataFrame:
     """Attempts that started less than the run's delay after the previous
     start on the same host (a gap equal to the delay is allowed)."""
     delays = broadcast_if_small(runs.select("run_id", F.round(F.col("delay_per_host") * 1_000_000).cast("long").alias("delay_us")))
-    rows = att.select("run_id", "host", "attempt_id", _us("started_at").alias("start_us"))
-    rows = rows.withColumn("__piece", floor_to(F.col("start_us"), PIECE_US))
+    rows = materialize(att.select("run_id", "host", "attempt_id", _us("started_at").alias("start_us")))
+    rows = with_pieces(rows, ["run_id", "host"], "start_us")
     prev = previous_row(rows, ["run_id", "host"], ["start_us", "attempt_id"], "__piece", ["start_us", "attempt_id"])
     prev = prev.join(delays, "run_id").where(F.col("prev_attempt_id").isNotNull())
     gap_us = F.col("start_us") - F.col("prev_start_us")
@@ -265,8 +266,8 @@ def host_concurrency(att: DataFrame, runs: DataFrame) -> DataFrame:
         F.explode(F.array(F.struct(F.col("s").alias("ts_us"), F.lit(1).alias("delta")),
                           F.struct(F.col("e").alias("ts_us"), F.lit(-1).alias("delta")))).alias("c"),
     ).select("run_id", "host", "c.ts_us", "c.delta")
-    points = changes.groupBy("run_id", "host", "ts_us").agg(F.sum("delta").alias("delta"))
-    points = points.withColumn("__piece", floor_to(F.col("ts_us"), PIECE_US))
+    points = materialize(changes.groupBy("run_id", "host", "ts_us").agg(F.sum("delta").alias("delta")))
+    points = with_pieces(points, ["run_id", "host"], "ts_us")
     level = running_sum(points, ["run_id", "host"], ["ts_us"], "__piece", "delta", "level")
     peaks = level.groupBy("run_id", "host").agg(F.max("level").cast("long").alias("peak"))
     caps = broadcast_if_small(runs.select("run_id", F.col("max_per_host").alias("cap")))

@@ -74,3 +74,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job run under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """`df` computed once and written to the checkpoint folder, with its
+    lineage cut: for an intermediate that several branches of a plan read,
+    so the shuffles behind it run once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
