@@ -62,7 +62,10 @@ def row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Col
     pieces = sorted_df.groupBy(*group_cols, "__part").agg(F.min("__oid").alias("__first"), F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy(*group_cols).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
-    joined = _key_join(sorted_df, pieces, group_cols + ["__part"])
+    # A piece is a (group, partition) pair of the range-sorted data: at most
+    # groups + partitions of them, and just the partitions for a global rank.
+    side = F.broadcast(pieces) if not group_cols else broadcast_if_small(pieces, derived=True)
+    joined = _key_join(sorted_df, side, group_cols + ["__part"])
     return joined.withColumn(out, F.col("__off") + F.col("__oid") - F.col("__first")).drop("__oid", "__part", "__first", "__off")
 
 
@@ -87,7 +90,7 @@ def with_pieces(
     counts = df.groupBy(*group_cols, coarse.alias("__range")).agg(F.count(F.lit(1)).alias("__n"))
     hot = counts.where(F.col("__n") > F.lit(target_rows)).groupBy(*group_cols).agg(F.max("__n").alias("__max"))
     split = F.pow(F.lit(2.0), F.ceil(F.log2(F.col("__max") / F.lit(float(target_rows))))).cast("long")
-    hot = broadcast_if_small(hot.select(*group_cols, split.alias("__split")))
+    hot = broadcast_if_small(hot.select(*group_cols, split.alias("__split")), derived=True)
     joined = _key_join(df, hot, group_cols, how="left")
     w = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(width) / F.coalesce(F.col("__split"), F.lit(1))).cast("long"))
     return joined.withColumn(out, F.col(ts_us) - F.pmod(F.col(ts_us), w)).drop("__split")
@@ -115,7 +118,7 @@ def running_sum(
     totals = df.groupBy(*group_cols, piece).agg(F.sum(value).alias("__tot"))
     w = Window.partitionBy(*group_cols).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(w), F.lit(0))).drop("__tot")
-    joined = _key_join(local, totals, group_cols + [piece])
+    joined = _key_join(local, broadcast_if_small(totals, derived=True), group_cols + [piece])
     return joined.withColumn(out, F.col("__off") + F.col("__local")).drop("__off", "__local")
 
 
@@ -136,7 +139,7 @@ def running_max(
     tops = df.groupBy(*group_cols, piece).agg(F.max(value).alias("__top"))
     w = Window.partitionBy(*group_cols).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     tops = tops.withColumn("__before", F.max("__top").over(w)).drop("__top")
-    joined = _key_join(local, tops, group_cols + [piece])
+    joined = _key_join(local, broadcast_if_small(tops, derived=True), group_cols + [piece])
     return joined.withColumn(out, F.greatest(F.col("__before"), F.col("__local"))).drop("__before", "__local")
 
 
@@ -161,7 +164,7 @@ def previous_row(
     lasts = df.groupBy(*group_cols, piece).agg(F.max_by(F.struct(*[F.col(c) for c in carry]), key).alias("__last"))
     wp = Window.partitionBy(*group_cols).orderBy(piece)
     lasts = lasts.withColumn("__prev_last", F.lag("__last").over(wp)).drop("__last")
-    joined = _key_join(local, lasts, group_cols + [piece])
+    joined = _key_join(local, broadcast_if_small(lasts, derived=True), group_cols + [piece])
     for c in carry:
         joined = joined.withColumn(
             f"{prefix}{c}", F.when(F.col("__first"), F.col("__prev_last")[c]).otherwise(F.col(f"__lag_{c}"))

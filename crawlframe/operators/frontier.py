@@ -44,8 +44,11 @@ def start_frontier(starts: DataFrame) -> DataFrame:
 
 
 def feed_frontier(feed: DataFrame) -> DataFrame:
-    """One row per distinct feed url: the occurrence with the smallest feed_seq."""
-    return _first_by(feed, ["url"], ["feed_seq"], ["src_url", "host", "depth", "discovered_at"])
+    """One row per distinct feed url: the occurrence with the smallest
+    feed_seq, with whichever feed columns `feed` carries (select only the
+    needed ones first: the kept row crosses the shuffle whole)."""
+    keep = [c for c in ("src_url", "host", "depth", "discovered_at") if c in feed.columns]
+    return _first_by(feed, ["url"], ["feed_seq"], keep)
 
 
 def dedup_urls(candidates: DataFrame, seen: DataFrame, order: str = "feed_seq") -> tuple[DataFrame, DataFrame]:

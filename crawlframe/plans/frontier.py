@@ -136,33 +136,33 @@ def dedup_urls_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def host_queues_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """FIFO position and backlog of every frontier URL in its host queue."""
-    return FR.host_queues(FR.feed_frontier(_feed(spark, table_dir)))
+    return FR.host_queues(FR.feed_frontier(_feed(spark, table_dir).select("url", "feed_seq", "host")))
 
 
 def next_batch_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Next fetch list under the default politeness policy."""
-    frontier = FR.feed_frontier(_feed(spark, table_dir))
+    frontier = FR.feed_frontier(_feed(spark, table_dir).select("url", "feed_seq", "host"))
     batch = FR.next_batch(frontier, read_table(spark, table_dir, "host_state"), as_of=AS_OF)
     return batch.select("host", "url", "queue_pos")
 
 
 def fetch_schedule_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Next fetch list with paced earliest start times."""
-    frontier = FR.feed_frontier(_feed(spark, table_dir))
+    frontier = FR.feed_frontier(_feed(spark, table_dir).select("url", "feed_seq", "host"))
     batch = FR.next_batch(frontier, read_table(spark, table_dir, "host_state"), as_of=AS_OF)
     return FR.fetch_schedule(batch, as_of=AS_OF)
 
 
 def pace_by_host_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Earliest polite start of every frontier URL given host state."""
-    frontier = FR.feed_frontier(_feed(spark, table_dir))
+    frontier = FR.feed_frontier(_feed(spark, table_dir).select("url", "feed_seq", "host", "discovered_at"))
     return FR.pace_by_host(frontier, read_table(spark, table_dir, "host_state"))
 
 
 def limit_pages_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The frontier cut to the smallest run budget, breadth first."""
     budget = read_table(spark, table_dir, "crawl_runs").agg(F.min("max_pages")).first()[0]
-    return FR.limit_pages(FR.feed_frontier(_feed(spark, table_dir)), budget)
+    return FR.limit_pages(FR.feed_frontier(_feed(spark, table_dir).select("url", "feed_seq", "depth")), budget)
 
 
 def unfetched_discoveries_job(spark: SparkSession, table_dir: str) -> DataFrame:
