@@ -7,13 +7,20 @@ parent's ord plus its position in the parent's link list, so the order is
 total and reproducible without any global numbering. Of several parents the
 smallest ord wins.
 
-Every round is written under the work folder before the next starts:
-`round=N/frontier` (the URLs admitted at depth N, which is also the seen set
-increment), `round=N/results` and the marker `round=N/_DONE`. The driver
-keeps only the round number and the attempt count. Reading back cuts the
-lineage once per round, and a restarted crawl continues after the last
-finished round with the same result. Fetching is a side effect: a live
-fetcher may repeat requests of a task that is retried (at-least-once).
+Every round is written under the work folder before the next starts: its
+results in `round=N/results` and the marker `round=N/_DONE`, and the URLs it
+admits into the seen-set table `seen`, bucketed by url and partitioned by
+depth, whose partition `depth=N` is the frontier of round N. Each depth
+partition is written by overwriting just that partition, so repeating a
+round after a failure rewrites the same rows. The driver keeps only the
+round number and the attempt count. Reading back cuts the lineage once per
+round, and a restarted crawl continues after the last finished round with
+the same result. Fetching is a side effect: a live fetcher may repeat
+requests of a task that is retried (at-least-once).
+
+Because the seen set is bucketed by url, a round's anti-join against it
+shuffles only the round's candidate links, and a store bucketed the same way
+(`parsed_store`) answers the frontier without any shuffle.
 
 The loop stops when a round admits nothing (the last frontier is written
 empty), when the page budget is used up (exactly `max_pages` attempts,
@@ -26,6 +33,7 @@ Hooks: `fetch(frontier) -> responses` adds status, error, duration and body
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,7 +46,6 @@ from crawlframe.operators.links import page_links
 from crawlframe.session import new_work_dir
 from crawlframe.sources.versioned import exists, touch
 
-FRONTIER_SCHEMA = "url string, host string, depth int, ord array<int>"
 RESULT_COLUMNS = ("url", "host", "depth", "ord", "status", "error", "duration", "links", "link_count")
 
 Fetch = Callable[[DataFrame], DataFrame]
@@ -69,7 +76,8 @@ class CrawlResult:
         return spark.read.parquet(f"{self.work_dir}/remaining")
 
     def seen(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.work_dir}/round=*/frontier").select("url")
+        """Every admitted URL with its depth."""
+        return spark.read.parquet(f"{self.work_dir}/seen").select("url", "depth")
 
 
 class Crawl:
@@ -90,16 +98,41 @@ class Crawl:
         self.max_pages = max_pages
         self.max_depth = max_depth
         self.work_dir = (work_dir or new_work_dir(spark, "crawl")).rstrip("/")
+        self._open_seen()
 
     def _dir(self, r: int) -> str:
         return f"{self.work_dir}/round={r:06d}"
 
+    def _open_seen(self) -> None:
+        """Registers the seen-set table over `work_dir/seen` (creating it on
+        a fresh start) and picks up the depth partitions already written."""
+        self.seen_table = "crawlframe_seen_" + hashlib.sha1(self.work_dir.encode()).hexdigest()[:16]
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        location = f"{self.work_dir}/seen".replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.seen_table} (url STRING, host STRING, ord ARRAY<INT>, depth INT) "
+            f"USING parquet PARTITIONED BY (depth) CLUSTERED BY (url) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        if exists(self.spark, f"{self.work_dir}/seen"):
+            self.spark.sql(f"ALTER TABLE {self.seen_table} RECOVER PARTITIONS")
+
+    def _admit(self, frontier: DataFrame) -> None:
+        """Writes (url, host, ord, depth) rows as their depth partitions of
+        the seen set, replacing only those partitions."""
+        conf = self.spark.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(key)
+        conf.set(key, "dynamic")
+        try:
+            frontier.select("url", "host", "ord", "depth").write.insertInto(self.seen_table, overwrite=True)
+        finally:
+            conf.set(key, before)
+
     def _read_frontier(self, r: int) -> DataFrame:
-        return self.spark.read.schema(FRONTIER_SCHEMA).parquet(f"{self._dir(r)}/frontier")
+        return self.spark.table(self.seen_table).where(F.col("depth") == r).select("url", "host", "depth", "ord")
 
     def _seen(self, upto: int) -> DataFrame:
-        paths = [f"{self._dir(i)}/frontier" for i in range(upto + 1)]
-        return self.spark.read.schema(FRONTIER_SCHEMA).parquet(*paths).select("url")
+        return self.spark.table(self.seen_table).where(F.col("depth") <= upto).select("url")
 
     def seed(self, seeds: DataFrame) -> None:
         """Writes round 0's frontier from (url, pos) rows: the first of
@@ -108,7 +141,8 @@ class Crawl:
         frontier = first.select(
             "url", url_host("url").alias("host"), F.lit(0).alias("depth"), F.array(F.col("pos").cast("int")).alias("ord")
         )
-        frontier.write.mode("overwrite").parquet(f"{self._dir(0)}/frontier")
+        self._admit(frontier)
+        touch(self.spark, f"{self.work_dir}/_SEEDED")
 
     def _finished_rounds(self) -> list[int]:
         done, r = [], 0
@@ -124,7 +158,7 @@ class Crawl:
         results and writing the next frontier."""
         spark = self.spark
         done = self._finished_rounds()
-        if not done and not exists(spark, f"{self._dir(0)}/frontier"):
+        if not done and not exists(spark, f"{self.work_dir}/_SEEDED"):
             if seeds is None:
                 raise ValueError("a fresh crawl needs seeds")
             self.seed(seeds)
@@ -190,7 +224,7 @@ class Crawl:
         new = cand.join(self._seen(r), "url", "left_anti").select(
             "url", url_host("url").alias("host"), F.lit(r + 1).alias("depth"), "ord"
         )
-        new.write.mode("overwrite").parquet(f"{self._dir(r + 1)}/frontier")
+        self._admit(new)
         if self.on_results is not None:
             self.on_results(r, results)
         touch(spark, f"{self._dir(r)}/_DONE")
