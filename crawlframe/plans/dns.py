@@ -81,8 +81,25 @@ def dns_stats_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def resolve_hosts_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct looked-up names with their fresh cached answers at the end
-    of the week; misses are the names a resolver must look up."""
-    return D.resolve_hosts(read_table(spark, table_dir, "dns_lookups"), read_table(spark, table_dir, "dns_resolutions"), AS_OF)
+    of the week. Each missed name is then resolved once (A records; a failed
+    lookup caches an empty list) and the answers are appended as new cache
+    entries under a new work folder; hits keep their entries."""
+    import datetime as dt
+
+    from crawlframe.functions.ordering import row_index
+
+    resolutions = read_table(spark, table_dir, "dns_resolutions")
+    work = new_work_dir(spark, "resolve")
+    D.resolve_hosts(read_table(spark, table_dir, "dns_lookups"), resolutions, AS_OF).write.parquet(f"{work}/answers")
+    answered = spark.read.parquet(f"{work}/answers")
+    now = dt.datetime.fromisoformat(AS_OF.replace("Z", "+00:00"))
+    fresh = D.refresh_cache(answered.where(~F.col("hit")).select("name"), D.system_resolver, now=now)
+    first_id = (resolutions.agg(F.max("resolution_id")).first()[0] or 0) + 1
+    ranked = row_index(fresh, [], ["host"], out="__r")
+    ranked.select((F.lit(first_id) + F.col("__r")).alias("resolution_id"), "host", "ips", "resolved_at").write.parquet(
+        f"{work}/cache_additions"
+    )
+    return answered.select("name", "hit", "ips", "resolved_at")
 
 
 def _bloom_run(spark: SparkSession, table_dir: str):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.urls import sql_host, sql_path_key, sql_pool_host
 from crawlframe.operators import frontier as FR
 from crawlframe.operators import pool as P
+from crawlframe.session import new_work_dir
 from crawlframe.sources.tables import read_table
 
 AS_OF = "2026-03-09T00:00:00Z"
@@ -127,11 +128,15 @@ def start_frontier_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def dedup_urls_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """First occurrence of each discovered URL not among the start URLs."""
+    """First occurrence of each discovered URL not among the start URLs; the
+    new URLs and the grown seen set are written under a new work folder."""
     feed = _feed(spark, table_dir)
     seen = feed.where(F.col("depth") == 0).select("url").distinct()
-    new, _ = FR.dedup_urls(feed.select("url", "feed_seq", "src_url", "depth"), seen)
-    return new.select("url", "feed_seq", "src_url", "depth")
+    new, grown = FR.dedup_urls(feed.select("url", "feed_seq", "src_url", "depth"), seen)
+    work = new_work_dir(spark, "dedup")
+    new.select("url", "feed_seq", "src_url", "depth").write.parquet(f"{work}/new")
+    spark.read.parquet(f"{work}/new").select("url").unionByName(seen).write.parquet(f"{work}/seen")
+    return spark.read.parquet(f"{work}/new")
 
 
 def host_queues_job(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -147,10 +152,18 @@ def next_batch_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fetch_schedule_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Next fetch list with paced earliest start times."""
+    """Next fetch list with paced earliest start times, written partitioned
+    by host, and the host state after dispatching it."""
+    state = read_table(spark, table_dir, "host_state")
     frontier = FR.feed_frontier(_feed(spark, table_dir).select("url", "feed_seq", "host"))
-    batch = FR.next_batch(frontier, read_table(spark, table_dir, "host_state"), as_of=AS_OF)
-    return FR.fetch_schedule(batch, as_of=AS_OF)
+    batch = FR.next_batch(frontier, state, as_of=AS_OF)
+    work = new_work_dir(spark, "schedule")
+    FR.fetch_schedule(batch, as_of=AS_OF).write.partitionBy("host").parquet(f"{work}/fetch_list")
+    schedule = spark.read.schema("url string, queue_pos long, not_before timestamp, host string").parquet(
+        f"{work}/fetch_list"
+    ).select("host", "url", "queue_pos", "not_before")
+    FR.updated_host_state(state, schedule).write.parquet(f"{work}/host_state")
+    return schedule
 
 
 def pace_by_host_job(spark: SparkSession, table_dir: str) -> DataFrame:

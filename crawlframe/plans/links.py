@@ -71,9 +71,26 @@ def page_links_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return L.page_links(snaps).select("snap_id", "url", "status", "error", "links", "link_count")
 
 
+# Batches the snapshots are merged in by the store job, by snap_id range.
+STORE_BATCHES = 4
+
+
 def upsert_latest_snapshots_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The page store: one current response per URL."""
-    return store(spark, table_dir).select(*S.STORE_COLUMNS)
+    """The page store: one current response per URL, built by merging the
+    snapshots in snap_id batches into a versioned store table."""
+    from crawlframe.session import new_work_dir
+    from crawlframe.sources.page_store import PageStore
+
+    snaps = read_table(spark, table_dir, "page_snapshots")
+    page_store = PageStore(spark, new_work_dir(spark, "page-store"))
+    lo, hi = snaps.agg(F.min("snap_id"), F.max("snap_id")).first()
+    if lo is None:
+        return store(spark, table_dir).select(*S.STORE_COLUMNS)
+    step = (hi - lo) // STORE_BATCHES + 1
+    for k in range(STORE_BATCHES):
+        a, b = lo + k * step, lo + (k + 1) * step
+        page_store.merge(snaps.where((F.col("snap_id") >= a) & (F.col("snap_id") < b)), f"snap_id:{a}-{b}")
+    return page_store.read()
 
 
 def fetch_snapshot_job(spark: SparkSession, table_dir: str) -> DataFrame:

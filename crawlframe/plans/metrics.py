@@ -207,8 +207,12 @@ def run_summary_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def crawl_metrics_report_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The full metrics report of every run."""
-    return M.crawl_metrics_report(_att(spark, table_dir), read_table(spark, table_dir, "crawl_runs"))
+    """The full metrics report of every run, written as a table."""
+    from crawlframe.session import new_work_dir
+
+    path = f"{new_work_dir(spark, 'report')}/crawl_metrics_report"
+    M.crawl_metrics_report(_att(spark, table_dir), read_table(spark, table_dir, "crawl_runs")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fetch_metrics_windows_job(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -242,8 +246,15 @@ def host_concurrency_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def crawl_log_lines_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Numbered console log lines of every run."""
-    return M.crawl_log_lines(_att(spark, table_dir))
+    """Numbered console log lines of every run, written to one folder per
+    run (run_id=...)."""
+    from crawlframe.session import new_work_dir
+
+    path = f"{new_work_dir(spark, 'log-lines')}/lines"
+    M.crawl_log_lines(_att(spark, table_dir)).write.partitionBy("run_id").parquet(path)
+    return spark.read.schema("seq long, attempt_id long, line string, run_id long").parquet(path).select(
+        "run_id", "seq", "attempt_id", "line"
+    )
 
 
 # Reference SQL: one row per attempt with its number of extra copies.
