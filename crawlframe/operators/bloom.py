@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.ordering import row_index
+from crawlframe.session import materialize
 
 # Filters up to this many 64-bit words (128 MiB of bits) are broadcast to probes.
 BROADCAST_MAX_WORDS = 2_000_000
@@ -98,7 +99,7 @@ def bloom_dedup(
     """
     spark = feed.sparkSession
     m, k = bloom_size(capacity, error_rate)
-    firsts = feed.groupBy("url").agg(F.min("feed_seq").alias("feed_seq")).checkpoint(eager=True)
+    firsts = materialize(feed.groupBy("url").agg(F.min("feed_seq").alias("feed_seq")))
     bounds = firsts.agg(F.min("feed_seq"), F.max("feed_seq"), F.count(F.lit(1))).first()
     total = int(bounds[2])
     current = bloom if bloom is not None else spark.createDataFrame([], FILTER_SCHEMA)
@@ -113,15 +114,20 @@ def bloom_dedup(
             room = capacity - admitted
             if room <= 0:
                 break
-            passed = probe(batch, current, m, k).where(~F.col("present")).select("url", "feed_seq")
-            ranked = row_index(passed, [], ["feed_seq"], out="__r")
-            took = ranked.where(F.col("__r") < room).select("url", "feed_seq").checkpoint(eager=True)
-            n = took.count()
+            passed = materialize(probe(batch, current, m, k).where(~F.col("present")).select("url", "feed_seq"))
+            n = passed.count()
             if n == 0:
                 continue
+            took = passed
+            if n > room:
+                # Only the batch that reaches the capacity is ranked, to
+                # admit exactly its first `room` urls in feed order.
+                ranked = row_index(passed, [], ["feed_seq"], out="__r")
+                took = materialize(ranked.where(F.col("__r") < room).select("url", "feed_seq"))
+                n = room
             admitted += n
             admitted_parts.append(took)
-            current = merge_filters(current, build_filter(took, m, k)).checkpoint(eager=True)
+            current = materialize(merge_filters(current, build_filter(took, m, k)))
     if admitted_parts:
         out = admitted_parts[0]
         for p in admitted_parts[1:]:
