@@ -46,6 +46,14 @@ def write_pool_document(rows: DataFrame, path: str, max_paths: int = MAX_DOCUMEN
     pool_document(rows).coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").json(path)
 
 
+def check_document_sizes(pools: DataFrame, max_paths: int = MAX_DOCUMENT_PATHS) -> None:
+    """Raises if any pool of `url_pools` rows has more than `max_paths`
+    paths: its document would be built by one task."""
+    biggest = pools.groupBy("pool_name").agg(F.sum(F.size("paths")).alias("n")).agg(F.max("n")).first()[0]
+    if biggest is not None and biggest > max_paths:
+        raise ValueError(f"a pool has {biggest} paths, more than {max_paths} for one document; keep it as Parquet rows")
+
+
 def write_pool_documents(docs: DataFrame, path: str) -> None:
     """Writes one document per pool_name (folder pool_name=...) at `path`."""
     docs.select("pool_name", "total", "hosts", "urls_by_host").repartition("pool_name").write.mode(

@@ -50,6 +50,20 @@ def test_histogram(log):
     assert [r.c for r in h] == [70, 180, 390, 773, 1816, 3261, 5523, 8684, 9828, 9999, 10000]
 
 
+def test_histogram_laws(spark, sf001):
+    from crawlframe.plans.metrics import duration_histogram_job
+
+    rows = duration_histogram_job(spark, sf001).collect()
+    by_labels = {}
+    for r in rows:
+        by_labels.setdefault((r.mode, r.dns_cache, r.workers), []).append(r)
+    for rs in by_labels.values():
+        rs.sort(key=lambda r: r.le)
+        counts = [r.cumulative for r in rs]
+        assert counts == sorted(counts)
+        assert rs[-1].le == float("inf") and rs[-1].cumulative == rs[-1]["count"]
+
+
 def test_peaks(log):
     assert M.active_requests(log).agg(F.max("peak")).first()[0] == 65
     assert M.queue_size(log).agg(F.max("peak")).first()[0] == 40
