@@ -131,3 +131,73 @@ def bloom_dedup_job(spark: SparkSession, table_dir: str) -> DataFrame:
     work = new_work_dir(spark, "bloom-dedup")
     bloom.write.mode("overwrite").parquet(f"{work}/filter")
     return admitted.select("url", "feed_seq", F.lit(refused).cast("long").alias("dropped"))
+
+
+def bloom_memory_savings_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Memory of a Bloom-filter seen set against an exact one, per Bloom
+    configuration of the runs.
+
+    The distinct feed URLs are split in two by a hash of the url: the filter
+    holds one half (members) and the other half is probed to measure the
+    false-positive rate, beside the rate the filter's load predicts,
+    (1 - e^(-k n / m))^k. exact_bytes counts the UTF-8 bytes of the member
+    URLs, a lower bound for any exact set; bloom_bytes is the filter's bits
+    / 8, which does not grow with the URLs. At the filter's design load the
+    exact set would hold `capacity` URLs of the members' mean size:
+    exact_bytes_at_capacity, and its ratio to bloom_bytes."""
+    import math
+
+    urls = read_table(spark, table_dir, "url_feed").select("url").distinct()
+    half = F.pmod(F.xxhash64(F.lit(17), "url"), F.lit(2))
+    work = new_work_dir(spark, "bloom-memory")
+    urls.withColumn("member", half == 0).write.parquet(f"{work}/urls")
+    split = spark.read.parquet(f"{work}/urls")
+    members, held_out = split.where("member"), split.where("NOT member")
+    n, exact_bytes = members.agg(F.count(F.lit(1)), F.sum(F.octet_length("url"))).first()
+    n_out = held_out.count()
+    configs = (
+        read_table(spark, table_dir, "crawl_runs").where(F.col("use_bloom_filter"))
+        .select("bloom_capacity", "bloom_error_rate").distinct().orderBy("bloom_capacity", "bloom_error_rate").collect()
+    )
+    rows = []
+    for cfg in configs:
+        m, k = B.bloom_size(int(cfg["bloom_capacity"]), float(cfg["bloom_error_rate"]))
+        bloom = B.build_filter(members, m, k)
+        false_pos = B.probe(held_out, bloom, m, k).where("present").count() if n_out else 0
+        expected = (1 - math.exp(-k * n / m)) ** k if n else 0.0
+        bloom_bytes = (m + 7) // 8
+        at_capacity = int(round(int(cfg["bloom_capacity"]) * (exact_bytes or 0) / n)) if n else 0
+        rows.append((int(cfg["bloom_capacity"]), float(cfg["bloom_error_rate"]), int(m), int(k), int(n),
+                     int(exact_bytes or 0), int(bloom_bytes), (exact_bytes or 0) / bloom_bytes, at_capacity,
+                     at_capacity / bloom_bytes, int(n_out), false_pos / n_out if n_out else None, expected))
+    return spark.createDataFrame(
+        rows,
+        "capacity long, error_rate double, m_bits long, k int, members long, exact_bytes long, bloom_bytes long, "
+        "exact_to_bloom double, exact_bytes_at_capacity long, exact_to_bloom_at_capacity double, probes long, "
+        "false_positive_rate double, expected_rate double",
+    )
+
+
+# Reference SQL: resolver calls with and without the cache per run.
+DNS_RESOLVER_SAVINGS_SQL = f"""
+WITH {_HITS}
+SELECT run_id, count(*) AS lookups, count(DISTINCT name) AS names, count(*) FILTER (WHERE hit) AS hits,
+       count(*) FILTER (WHERE NOT hit) AS resolver_calls,
+       CASE WHEN count(*) FILTER (WHERE NOT hit) > 0
+            THEN count(*) / count(*) FILTER (WHERE NOT hit) END AS calls_saved_factor
+FROM x GROUP BY run_id
+"""
+
+
+def dns_resolver_savings_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run: lookups, distinct names, cache hits, resolver calls made
+    (the misses) and how many times fewer calls the cache needed than one
+    per lookup."""
+    answered = dns_cache_lookup_job(spark, table_dir)
+    per = answered.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("lookups"), F.countDistinct("name").alias("names"),
+        F.count_if("hit").alias("hits"), F.count_if(~F.col("hit")).alias("resolver_calls"),
+    )
+    return per.withColumn(
+        "calls_saved_factor", F.when(F.col("resolver_calls") > 0, F.col("lookups") / F.col("resolver_calls"))
+    )

@@ -51,3 +51,15 @@ def test_bloom_dedup_laws(spark, sf001):
     capped, _, capped_dropped = B.bloom_dedup(feed, 50, 0.01, batches=4)
     assert capped.count() <= 50
     assert capped_dropped == len(firsts) - capped.count()
+
+
+def test_memory_report_is_consistent(spark, sf001):
+    from crawlframe.plans.dns import bloom_memory_savings_job
+    from crawlframe.sources.tables import read_table
+
+    distinct = read_table(spark, sf001, "url_feed").select("url").distinct().count()
+    for r in bloom_memory_savings_job(spark, sf001).collect():
+        assert (r.m_bits, r.k) == B.bloom_size(r.capacity, r.error_rate)
+        assert r.bloom_bytes == (r.m_bits + 7) // 8
+        assert r.members + r.probes == distinct
+        assert r.false_positive_rate <= r.error_rate

@@ -22,6 +22,7 @@ CASES = {
     "dns_cache_lookup": (dns.dns_cache_lookup_job, dns.DNS_CACHE_LOOKUP_SQL),
     "dns_stats": (dns.dns_stats_job, dns.DNS_STATS_SQL),
     "resolve_hosts": (dns.resolve_hosts_job, dns.RESOLVE_HOSTS_SQL),
+    "dns_resolver_savings": (dns.dns_resolver_savings_job, dns.DNS_RESOLVER_SAVINGS_SQL),
     "stream_dedup_urls": (streams.stream_dedup_urls_job, streams.STREAM_DEDUP_URLS_SQL),
     "stream_fetch_metrics": (streams.stream_fetch_metrics_job, streams.STREAM_FETCH_METRICS_SQL),
     "stream_crawl_log": (streams.stream_crawl_log_job, streams.STREAM_CRAWL_LOG_SQL),
