@@ -90,7 +90,7 @@ def _sql_part(col: str, group: int) -> str:
 
 
 def sql_host(col: str) -> str:
-    """DuckDB SQL for `url_host` of column `col` (for reference queries)."""
+    """DuckDB SQL for `url_host` of column `col`, for SQL statements of job results."""
     return f"(CASE WHEN {_sql_part(col, 2)} = '' THEN 'unknown' ELSE {_sql_part(col, 2)} END)"
 
 

@@ -12,7 +12,7 @@ results in `round=N/results` and the marker `round=N/_DONE`, and the URLs it
 admits into the seen-set table `seen`, bucketed by url and partitioned by
 depth, whose partition `depth=N` is the frontier of round N. Each depth
 partition is written by overwriting just that partition, so repeating a
-round after a failure rewrites the same rows. The driver keeps only the
+round after a failure rewrites the same rows. The Spark driver keeps only the
 round number and the attempt count. Reading back cuts the lineage once per
 round, and a restarted crawl continues after the last finished round with
 the same result. Fetching is a side effect: a live fetcher may repeat

@@ -28,10 +28,10 @@ x AS (
   FROM l LEFT JOIN (SELECT * FROM m WHERE rn = 1) m USING (lookup_id)
 )"""
 
-# Reference SQL: cache answer of every lookup.
+# SQL of the result: cache answer of every lookup.
 DNS_CACHE_LOOKUP_SQL = f"WITH {_HITS} SELECT lookup_id, run_id, name, hit, ips FROM x"
 
-# Reference SQL: hits, misses and live cache entries per run.
+# SQL of the result: hits, misses and live cache entries per run.
 DNS_STATS_SQL = f"""
 WITH {_HITS},
 cnt AS (SELECT run_id, count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE NOT hit) AS misses FROM x GROUP BY run_id),
@@ -48,7 +48,7 @@ SELECT cnt.run_id, r.mode, r.dns_cache, CAST(r.num_workers AS VARCHAR) AS worker
 FROM cnt LEFT JOIN fresh USING (run_id) LEFT JOIN crawl_runs r USING (run_id)
 """
 
-# Reference SQL: fresh cache answers of every looked-up name at the cut-off.
+# SQL of the result: fresh cache answers of every looked-up name at the cut-off.
 RESOLVE_HOSTS_SQL = f"""
 WITH n AS (SELECT DISTINCT {sql_dns_name("host")} AS name FROM dns_lookups),
 f AS (
@@ -178,7 +178,7 @@ def bloom_memory_savings_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL: resolver calls with and without the cache per run.
+# SQL of the result: resolver calls with and without the cache per run.
 DNS_RESOLVER_SAVINGS_SQL = f"""
 WITH {_HITS}
 SELECT run_id, count(*) AS lookups, count(DISTINCT name) AS names, count(*) FILTER (WHERE hit) AS hits,

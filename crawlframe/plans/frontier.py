@@ -25,27 +25,27 @@ _FIRST = """first AS (
   WHERE rn = 1
 )"""
 
-# Reference SQL: depth-0 frontier rows of every run's start list.
+# SQL of the result: depth-0 frontier rows of every run's start list.
 START_FRONTIER_SQL = f"""
 SELECT run_id, url, start_id, pos, {sql_host("url")} AS host, 0 AS depth, [pos] AS ord
 FROM (SELECT *, row_number() OVER (PARTITION BY run_id, url ORDER BY pos, start_id) AS rn FROM start_urls)
 WHERE rn = 1
 """
 
-# Reference SQL: first occurrence of each URL not among the start URLs.
+# SQL of the result: first occurrence of each URL not among the start URLs.
 DEDUP_URLS_SQL = f"""
 WITH {_FIRST}
 SELECT url, feed_seq, src_url, depth FROM first
 WHERE url NOT IN (SELECT url FROM url_feed WHERE depth = 0)
 """
 
-# Reference SQL: the seen set after all feed batches.
+# SQL of the result: the seen set after all feed batches.
 MERGE_SEEN_SET_SQL = f"""
 WITH {_FIRST}, n AS (SELECT url, count(*) AS times FROM url_feed GROUP BY url)
 SELECT url, feed_seq AS first_seq, discovered_at AS first_at, times FROM first JOIN n USING (url)
 """
 
-# Reference SQL: FIFO position and backlog of every frontier URL.
+# SQL of the result: FIFO position and backlog of every frontier URL.
 HOST_QUEUES_SQL = f"""
 WITH {_FIRST}
 SELECT url, host, feed_seq, row_number() OVER (PARTITION BY host ORDER BY feed_seq) AS queue_pos,
@@ -63,10 +63,10 @@ b AS (
     AND q.queue_pos <= 10 - coalesce(s.active, 0)
 )"""
 
-# Reference SQL: fetch list of eligible hosts up to their free slots.
+# SQL of the result: fetch list of eligible hosts up to their free slots.
 NEXT_BATCH_SQL = f"WITH {_FIRST}, {_BATCH} SELECT host, url, queue_pos FROM b"
 
-# Reference SQL: the fetch list with paced start times.
+# SQL of the result: the fetch list with paced start times.
 FETCH_SCHEDULE_SQL = f"""
 WITH {_FIRST}, {_BATCH}
 SELECT host, url, queue_pos,
@@ -74,7 +74,7 @@ SELECT host, url, queue_pos,
 FROM b
 """
 
-# Reference SQL: earliest polite start of every frontier URL.
+# SQL of the result: earliest polite start of every frontier URL.
 PACE_BY_HOST_SQL = f"""
 WITH {_FIRST},
 o AS (
@@ -91,14 +91,14 @@ SELECT url, host, discovered_at,
 FROM v
 """
 
-# Reference SQL: the page budget of the smallest run budget, breadth first.
+# SQL of the result: the page budget of the smallest run budget, breadth first.
 LIMIT_PAGES_SQL = f"""
 WITH {_FIRST}
 SELECT url, depth, feed_seq FROM first
 ORDER BY depth, feed_seq LIMIT (SELECT min(max_pages) FROM crawl_runs)
 """
 
-# Reference SQL: feed URLs that no attempt fetched.
+# SQL of the result: feed URLs that no attempt fetched.
 UNFETCHED_DISCOVERIES_SQL = f"""
 WITH {_FIRST}, n AS (SELECT url, count(*) AS times FROM url_feed GROUP BY url)
 SELECT url, host, feed_seq AS first_seq, discovered_at AS first_at, times
@@ -106,7 +106,7 @@ FROM first JOIN n USING (url)
 WHERE url NOT IN (SELECT DISTINCT url FROM fetch_log)
 """
 
-# Reference SQL: pool keys of every discovered feed URL.
+# SQL of the result: pool keys of every discovered feed URL.
 BUILD_URL_POOL_SQL = f"""
 WITH k AS (
   SELECT {sql_pool_host("url")} AS pool_host, {sql_path_key("url")} AS path, min(feed_seq) AS first_seq

@@ -13,20 +13,20 @@ from crawlframe.operators import pool as P
 from crawlframe.operators import store as S
 from crawlframe.sources.tables import read_table
 
-# Reference SQL: URL keys of every feed row.
+# SQL of the result: URL keys of every feed row.
 URL_KEYS_SQL = f"""
 SELECT feed_seq, url, {sql_host("url")} AS host, {sql_pool_host("url")} AS pool_host, {sql_path_key("url")} AS path
 FROM url_feed
 """
 
-# Reference SQL: one current snapshot per URL.
+# SQL of the result: one current snapshot per URL.
 UPSERT_LATEST_SNAPSHOTS_SQL = """
 SELECT url, snap_id, status, body, duration, error, fetched_at
 FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, snap_id DESC) AS rn FROM page_snapshots)
 WHERE rn = 1
 """
 
-# Reference SQL: start URLs answered from the page store.
+# SQL of the result: start URLs answered from the page store.
 FETCH_SNAPSHOT_SQL = f"""
 WITH store AS ({UPSERT_LATEST_SNAPSHOTS_SQL})
 SELECT s.start_id, s.url,

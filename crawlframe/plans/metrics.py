@@ -16,14 +16,14 @@ _ATT = """att AS (
 _OK = "(error IS NULL AND status BETWEEN 200 AND 299)"
 _TS = "(TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds({}))"
 
-# Reference SQL: success, link and error-line flags of every log row.
+# SQL of the result: success, link and error-line flags of every log row.
 CLASSIFY_FETCH_SQL = f"""
 SELECT attempt_id, status, error, {_OK} AS success, (error IS NULL AND status = 200) AS extracts_links,
        (error IS NOT NULL AND error <> '') AS logged_error
 FROM fetch_log
 """
 
-# Reference SQL: pages, successes and failures per label set.
+# SQL of the result: pages, successes and failures per label set.
 FETCH_COUNTERS_SQL = f"""
 WITH {_ATT}
 SELECT mode, dns_cache, workers, count(*) AS pages, count(*) FILTER (WHERE {_OK}) AS successes,
@@ -31,7 +31,7 @@ SELECT mode, dns_cache, workers, count(*) AS pages, count(*) FILTER (WHERE {_OK}
 FROM att GROUP BY mode, dns_cache, workers
 """
 
-# Reference SQL: cumulative duration buckets per label set.
+# SQL of the result: cumulative duration buckets per label set.
 DURATION_HISTOGRAM_SQL = f"""
 WITH {_ATT},
 b(le) AS (VALUES (0.01::DOUBLE), (0.025::DOUBLE), (0.05::DOUBLE), (0.1::DOUBLE), (0.25::DOUBLE), (0.5::DOUBLE),
@@ -50,13 +50,13 @@ lv AS (SELECT run_id, ts, sum(d) OVER (PARTITION BY run_id ORDER BY ts) AS v FRO
 SELECT run_id, {ts} AS ts, CAST(v AS BIGINT) AS {name}, CAST(max(v) OVER (PARTITION BY run_id) AS BIGINT) AS peak FROM lv
 """
 
-# Reference SQL: requests in flight per run at each change point.
+# SQL of the result: requests in flight per run at each change point.
 ACTIVE_REQUESTS_SQL = f"WITH {_ATT}," + _LEVEL.format(
     s="epoch_us(started_at)", e="epoch_us(started_at) + CAST(round(duration * 1000000) AS BIGINT)",
     ts=_TS.format("ts"), name="active",
 )
 
-# Reference SQL: URLs waiting for dispatch per run at each change point.
+# SQL of the result: URLs waiting for dispatch per run at each change point.
 QUEUE_SIZE_SQL = f"WITH {_ATT}," + _LEVEL.format(
     s="epoch_us(enqueued_at)", e="epoch_us(started_at)", ts=_TS.format("ts"), name="queued",
 )
@@ -67,13 +67,13 @@ summary AS (
   FROM att GROUP BY run_id
 )"""
 
-# Reference SQL: pages, elapsed seconds and throughput per run.
+# SQL of the result: pages, elapsed seconds and throughput per run.
 RUN_SUMMARY_SQL = f"""
 WITH {_ATT}, {_SUMMARY}
 SELECT run_id, pages, elapsed, CASE WHEN elapsed <> 0 THEN pages / elapsed END AS pages_per_second FROM summary
 """
 
-# Reference SQL: the full metrics report per run.
+# SQL of the result: the full metrics report per run.
 CRAWL_METRICS_REPORT_SQL = f"""
 WITH {_ATT}, {_SUMMARY},
 per AS (
@@ -101,7 +101,7 @@ win AS (
   FROM att GROUP BY ALL
 )"""
 
-# Reference SQL: 15-second windows per label set with running totals.
+# SQL of the result: 15-second windows per label set with running totals.
 FETCH_METRICS_WINDOWS_SQL = f"""
 WITH {_ATT}, {_WINDOWS}
 SELECT *, sum(pages) OVER w AS cum_pages, sum(successes) OVER w AS cum_successes
@@ -109,17 +109,17 @@ FROM win WINDOW w AS (PARTITION BY mode, dns_cache, workers ORDER BY window_star
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-# Reference SQL: 15-second windows per label set (the streaming result).
+# SQL of the result: 15-second windows per label set (the streaming result).
 WINDOW_COUNTERS_SQL = f"WITH {_ATT}, {_WINDOWS} SELECT * FROM win"
 
-# Reference SQL: failed attempts per run, status and error text.
+# SQL of the result: failed attempts per run, status and error text.
 ERROR_BREAKDOWN_SQL = f"""
 WITH {_ATT}
 SELECT run_id, status, error, count(*) AS attempts, count(DISTINCT host) AS hosts
 FROM att WHERE NOT {_OK} GROUP BY run_id, status, error
 """
 
-# Reference SQL: attempts, outcomes, durations and links per run and host.
+# SQL of the result: attempts, outcomes, durations and links per run and host.
 HOST_FETCH_STATS_SQL = f"""
 WITH {_ATT}
 SELECT run_id, host, count(*) AS attempts, count(*) FILTER (WHERE {_OK}) AS successes,
@@ -128,7 +128,7 @@ SELECT run_id, host, count(*) AS attempts, count(*) FILTER (WHERE {_OK}) AS succ
 FROM att GROUP BY run_id, host
 """
 
-# Reference SQL: starts closer than the run's delay on one host.
+# SQL of the result: starts closer than the run's delay on one host.
 POLITENESS_GAPS_SQL = f"""
 WITH {_ATT},
 x AS (
@@ -142,7 +142,7 @@ SELECT run_id, host, attempt_id, prev_attempt_id, (s - ps) / 1000000.0 AS gap
 FROM x WHERE prev_attempt_id IS NOT NULL AND delay_us > 0 AND s - ps < delay_us
 """
 
-# Reference SQL: peak attempts in flight per run and host against the cap.
+# SQL of the result: peak attempts in flight per run and host against the cap.
 HOST_CONCURRENCY_SQL = f"""
 WITH {_ATT},
 ch AS (SELECT run_id, host, epoch_us(started_at) AS ts, 1 AS d FROM att
@@ -158,14 +158,14 @@ _LINE = ("CASE WHEN error IS NOT NULL AND error <> '' THEN 'ERROR ' || url || ':
          "ELSE CAST(status AS VARCHAR) || ' ' || url || ' (' || printf('%.2f', duration) || 's, ' "
          "|| CAST(link_count AS VARCHAR) || ' links)' END")
 
-# Reference SQL: console lines of every run, numbered by finish time.
+# SQL of the result: console lines of every run, numbered by finish time.
 CRAWL_LOG_LINES_SQL = f"""
 WITH {_ATT},
 s AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY finished_at, attempt_id) AS seq FROM att)
 SELECT run_id, seq, attempt_id, '[' || CAST(seq AS VARCHAR) || '] ' || {_LINE} AS line FROM s
 """
 
-# Reference SQL: console line of every attempt, without the sequence.
+# SQL of the result: console line of every attempt, without the sequence.
 STREAM_CRAWL_LOG_SQL = f"""
 WITH {_ATT}
 SELECT attempt_id, run_id, {_LINE} AS line FROM att
@@ -257,7 +257,7 @@ def crawl_log_lines_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL: one row per attempt with its number of extra copies.
+# SQL of the result: one row per attempt with its number of extra copies.
 DEDUP_FETCH_LOG_SQL = """
 SELECT attempt_id, run_id, url, host, status, error, duration, link_count, started_at, finished_at,
        count(*) - 1 AS dup_copies

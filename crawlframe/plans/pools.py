@@ -19,14 +19,14 @@ HOST_SAMPLE_COUNT = 5
 
 _BIGGEST = "(SELECT pool_name FROM url_pools GROUP BY pool_name ORDER BY count(*) DESC, pool_name LIMIT 1)"
 
-# Reference SQL: recomputed and declared totals of every pool.
+# SQL of the result: recomputed and declared totals of every pool.
 POOL_SUMMARY_SQL = """
 SELECT pool_name, CAST(sum(len(paths)) AS BIGINT) AS total, count(DISTINCT host) AS hosts,
        max(declared_total) AS declared, CAST(sum(len(paths)) AS BIGINT) = max(declared_total) AS agrees
 FROM url_pools GROUP BY pool_name
 """
 
-# Reference SQL: rows of the largest pool.
+# SQL of the result: rows of the largest pool.
 LOAD_URL_POOL_SQL = f"""
 WITH e AS (SELECT * FROM url_pools WHERE pool_name = {_BIGGEST})
 SELECT host, CAST(p.pos - 1 AS INTEGER) AS pos, p.path, declared_total AS total
@@ -34,7 +34,7 @@ FROM e, LATERAL (SELECT unnest(CASE WHEN len(e.paths) = 0 THEN [NULL] ELSE e.pat
                         unnest(CASE WHEN len(e.paths) = 0 THEN [NULL] ELSE range(1, len(e.paths) + 1) END) AS pos) p
 """
 
-# Reference SQL: one document row per pool.
+# SQL of the result: one document row per pool.
 SAVE_URL_POOL_SQL = """
 WITH h AS (
   SELECT pool_name, host, flatten(list(paths ORDER BY entry_id)) AS paths FROM url_pools GROUP BY pool_name, host

@@ -30,23 +30,23 @@ __all__ = ["STREAM_CRAWL_LOG_SQL", "STREAM_DEDUP_URLS_SQL", "STREAM_FETCH_METRIC
 # Politeness delay of the pacing stream, in seconds.
 PACE_DELAY_S = 0.5
 
-# Reference SQL: the first row of every url of the feed.
+# SQL of the result: the first row of every url of the feed.
 STREAM_DEDUP_URLS_SQL = """
 SELECT url, feed_seq, host, depth, discovered_at
 FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY feed_seq) AS rn FROM url_feed)
 WHERE rn = 1
 """
 
-# Reference SQL: pool keys of discovered links with their first feed_seq.
+# SQL of the result: pool keys of discovered links with their first feed_seq.
 STREAM_URL_POOL_SQL = f"""
 SELECT {sql_pool_host("url")} AS pool_host, {sql_path_key("url")} AS path, min(feed_seq) AS first_seq
 FROM url_feed WHERE depth > 0 GROUP BY ALL
 """
 
-# Reference SQL: per-window counters of the fetch log stream.
+# SQL of the result: per-window counters of the fetch log stream.
 STREAM_FETCH_METRICS_SQL = WINDOW_COUNTERS_SQL
 
-# Reference SQL: paced starts of first-seen urls, queued per host by feed_seq.
+# SQL of the result: paced starts of first-seen urls, queued per host by feed_seq.
 STREAM_PACE_BY_HOST_SQL = """
 WITH first AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY feed_seq) AS rn FROM url_feed) WHERE rn = 1
