@@ -80,7 +80,15 @@ def dns_stats(lookups: DataFrame, resolutions: DataFrame, runs: DataFrame, answe
     look = lookups.select("run_id", dns_name("host").alias("name"), F.unix_micros("requested_at").alias("t"))
     as_of = look.groupBy("run_id").agg(F.max("t").alias("as_of"))
     names = look.select("run_id", "name").distinct().join(as_of, "run_id").join(cache, "run_id", "left")
+    # Only entries written within one ttl before some run's cut-off can be
+    # fresh at it; dropping the rest first keeps a name resolved all week
+    # from pairing every entry with every run.
+    lo, hi, ttl = as_of.join(cache, "run_id", "left").agg(
+        F.min("as_of"), F.max("as_of"), F.max(F.coalesce("ttl_us", F.lit(DEFAULT_TTL_S * 1_000_000)))
+    ).first()
     ent = resolutions.select(F.col("host").alias("name"), F.unix_micros("resolved_at").alias("r"))
+    if lo is not None:
+        ent = ent.where((F.col("r") > F.lit(lo - ttl)) & (F.col("r") <= F.lit(hi)))
     fresh = names.join(ent, "name").where(
         F.coalesce("cache_on", F.lit(False))
         & (F.col("r") <= F.col("as_of"))
