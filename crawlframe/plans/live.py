@@ -75,13 +75,16 @@ def fetcher_for_run(spark: SparkSession, table_dir: str, run_id: int, work_dir:
 
 
 def live_fetch_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The first real run's start list fetched over HTTP under the run's
-    limits: one response row per distinct start URL, failures as rows."""
+    """Every distinct start URL of every run fetched over HTTP once, under
+    the limits of the first real run: one response row per URL, failures
+    as rows. `runs` counts the start lists holding the URL."""
     run_id = live_run(spark, table_dir)
-    work = new_work_dir(spark, f"live-fetch-{run_id}")
+    work = new_work_dir(spark, "live-fetch")
+    starts = read_table(spark, table_dir, "start_urls")
+    urls = start_frontier(starts).groupBy("url", "host").agg(F.count(F.lit(1)).alias("runs"))
     fetch = fetcher_for_run(spark, table_dir, run_id, work)
-    return fetch(run_start_frontier(spark, table_dir, run_id)).select(
-        "url", "host", "pos", "status", "duration", "error", "started_at", F.length("body").alias("body_chars")
+    return fetch(urls).select(
+        "url", "host", "runs", "status", "duration", "error", "started_at", F.length("body").alias("body_chars")
     )
 
 
