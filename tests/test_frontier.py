@@ -107,3 +107,24 @@ def test_limit_pages_is_breadth_first(spark):
     got = [(r.depth, r.feed_seq) for r in FR.limit_pages(f, 12, already=2).orderBy("depth", "feed_seq").collect()]
     assert got == sorted((d, s) for _, d, s in rows)[:10]
     assert FR.limit_pages(f, 5, already=9).count() == 0
+
+
+def test_seen_set_merges_in_any_order_once(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from crawlframe.sources.seen_set import SeenSet
+    from crawlframe.sources.tables import read_table
+
+    feed = read_table(spark, sf0001, "url_feed")
+    parts = [feed.where(F.col("feed_seq") % 3 == k) for k in range(3)]
+    one = SeenSet.create(spark, str(tmp_path / "one"))
+    for k in (0, 1, 2):
+        assert one.merge(parts[k], f"part{k}")
+    two = SeenSet.create(spark, str(tmp_path / "two"))
+    for k in (2, 0, 1):
+        two.merge(parts[k], f"part{k}")
+    assert not two.merge(parts[0], "part0")
+    a, b = sorted(one.read().collect()), sorted(two.read().collect())
+    assert a == b
+    want = FR.seen_summary(feed).select("url", F.col("first_seq"), "first_at", "times")
+    assert a == sorted(want.collect())

@@ -114,3 +114,32 @@ def test_fetch_metric_streams_equal_batch(spark, sf001, tmp_path):
     run_available(FL.log_lines_writer(stream, f"{tmp_path}/lines"), f"{tmp_path}/ck2")
     lines = spark.read.parquet(f"{tmp_path}/lines")
     assert lines.count() == lines.select("attempt_id").distinct().count() == log.select("attempt_id").distinct().count()
+
+
+def test_pacing_restart_continues_from_state(spark, feed_files, tmp_path):
+    feed, folder = feed_files
+    frontier = FR.feed_frontier(feed).select(*FS.DEDUP_COLUMNS)
+    lo, hi = frontier.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+    mid = (lo + hi) // 2
+    src = str(tmp_path / "new")
+    schema = f"{FS.DEDUP_SCHEMA}, {BATCH_COLUMN} bigint"
+
+    def run(where, k):
+        frontier.where(where).withColumn(BATCH_COLUMN, F.lit(k).cast("long")).coalesce(1).write.parquet(
+            f"{src}/part={k}")
+        new = spark.readStream.schema(schema).parquet(src)
+        w = pace_stream(new, 0.5).writeStream.outputMode("append").format("parquet").option("path", f"{tmp_path}/out")
+        run_available(w, f"{tmp_path}/ck")
+
+    run(F.col("feed_seq") <= mid, 0)
+    run(F.col("feed_seq") > mid, 1)
+    got = spark.read.parquet(f"{tmp_path}/out")
+    assert got.count() == got.select("url").distinct().count() == frontier.count()
+    by_feed = {r.url: r.not_before for r in got.collect()}
+    rows = frontier.select("url", "host", "feed_seq", F.unix_micros("discovered_at").alias("a")).collect()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    last = {}
+    for r in sorted(rows, key=lambda r: r.feed_seq):
+        t = r.a if r.host not in last else max(r.a, last[r.host] + 500_000)
+        last[r.host] = t
+        assert (by_feed[r.url].replace(tzinfo=dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1) == t
