@@ -7,16 +7,18 @@ parent's ord plus its position in the parent's link list, so the order is
 total and reproducible without any global numbering. Of several parents the
 smallest ord wins.
 
-Every round is written under the work folder before the next starts: its
-results in `round=N/results` and the marker `round=N/_DONE`, and the URLs it
-admits into the seen-set table `seen`, bucketed by url and partitioned by
-depth, whose partition `depth=N` is the frontier of round N. Each depth
-partition is written by overwriting just that partition, so repeating a
-round after a failure rewrites the same rows. The Spark driver keeps only the
-round number and the attempt count. Reading back cuts the lineage once per
-round, and a restarted crawl continues after the last finished round with
-the same result. Fetching is a side effect: a live fetcher may repeat
-requests of a task that is retried (at-least-once).
+Every round is written under the work folder before the next starts, and
+nothing is ever overwritten or deleted. A round attempt has a unique id: it
+writes its results to `round=N/results-<id>`, appends the URLs it admits to
+the seen-set table `seen` (bucketed by url, partitioned by depth and
+attempt), and then commits by writing the id into `round=N/_DONE`. Only
+committed attempts are read, so a round repeated after a failure leaves the
+failed attempt's files unread beside the new ones. The frontier of round N
+is the committed `depth=N` partition. The Spark driver keeps only the round
+number, the committed ids and the attempt count. Reading back cuts the
+lineage once per round, and a restarted crawl continues after the last
+committed round with the same result. Fetching is a side effect: a live
+fetcher may repeat requests of a task that is retried (at-least-once).
 
 Because the seen set is bucketed by url, a round's anti-join against it
 shuffles only the round's candidate links, and a store bucketed the same way
@@ -44,7 +46,7 @@ from crawlframe.functions.ordering import row_index
 from crawlframe.functions.urls import url_host
 from crawlframe.operators.links import page_links
 from crawlframe.session import new_work_dir
-from crawlframe.sources.versioned import exists, touch
+from crawlframe.sources.versioned import exists, new_attempt, read_marker, write_marker
 
 RESULT_COLUMNS = ("url", "host", "depth", "ord", "status", "error", "duration", "links", "link_count")
 
@@ -59,6 +61,28 @@ def default_extract(responses: DataFrame) -> DataFrame:
     return page_links(responses)
 
 
+RESULTS_SCHEMA = (
+    "url string, host string, depth int, ord array<int>, status int, error string, duration double, "
+    "links array<string>, link_count int"
+)
+FRONTIER_SCHEMA = "url string, host string, depth int, ord array<int>"
+
+
+def _round_dir(work_dir: str, r: int) -> str:
+    return f"{work_dir}/round={r:06d}"
+
+
+def _finished_rounds(spark: SparkSession, work_dir: str) -> list[str]:
+    """Attempt ids of the committed rounds 0, 1, ... in order."""
+    done, r = [], 0
+    while True:
+        attempt = read_marker(spark, f"{_round_dir(work_dir, r)}/_DONE")
+        if attempt is None:
+            return done
+        done.append(attempt)
+        r += 1
+
+
 @dataclass
 class CrawlResult:
     work_dir: str
@@ -69,15 +93,25 @@ class CrawlResult:
     def results(self, spark: SparkSession) -> DataFrame:
         """Every attempt: url, host, depth, ord, status, error, duration,
         links, link_count."""
-        return spark.read.parquet(f"{self.work_dir}/round=*/results").select(*RESULT_COLUMNS)
+        done = _finished_rounds(spark, self.work_dir)
+        paths = [f"{_round_dir(self.work_dir, r)}/results-{a}" for r, a in enumerate(done)]
+        if not paths:
+            return spark.createDataFrame([], RESULTS_SCHEMA)
+        return spark.read.schema(RESULTS_SCHEMA).parquet(*paths).select(*RESULT_COLUMNS)
 
     def frontier(self, spark: SparkSession) -> DataFrame:
         """Admitted URLs that were not attempted."""
-        return spark.read.parquet(f"{self.work_dir}/remaining")
+        stopped = read_marker(spark, f"{self.work_dir}/_STOPPED")
+        if stopped is None:
+            return spark.createDataFrame([], FRONTIER_SCHEMA)
+        return spark.read.schema(FRONTIER_SCHEMA).parquet(f"{self.work_dir}/remaining-{stopped.split()[1]}")
 
     def seen(self, spark: SparkSession) -> DataFrame:
         """Every admitted URL with its depth."""
-        return spark.read.parquet(f"{self.work_dir}/seen").select("url", "depth")
+        seeded = read_marker(spark, f"{self.work_dir}/_SEEDED")
+        committed = [seeded] + _finished_rounds(spark, self.work_dir)
+        df = spark.read.parquet(f"{self.work_dir}/seen")
+        return df.where(F.col("attempt").isin(committed)).select("url", "depth")
 
 
 class Crawl:
@@ -98,41 +132,46 @@ class Crawl:
         self.max_pages = max_pages
         self.max_depth = max_depth
         self.work_dir = (work_dir or new_work_dir(spark, "crawl")).rstrip("/")
+        # Attempt id that committed each depth of the seen set.
+        self.depth_attempts: list[str] = []
         self._open_seen()
 
     def _dir(self, r: int) -> str:
-        return f"{self.work_dir}/round={r:06d}"
+        return _round_dir(self.work_dir, r)
 
     def _open_seen(self) -> None:
         """Registers the seen-set table over `work_dir/seen` (creating it on
-        a fresh start) and picks up the depth partitions already written."""
+        a fresh start) and picks up the partitions already written."""
         self.seen_table = "crawlframe_seen_" + hashlib.sha1(self.work_dir.encode()).hexdigest()[:16]
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         location = f"{self.work_dir}/seen".replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.seen_table} (url STRING, host STRING, ord ARRAY<INT>, depth INT) "
-            f"USING parquet PARTITIONED BY (depth) CLUSTERED BY (url) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {self.seen_table} "
+            "(url STRING, host STRING, ord ARRAY<INT>, depth INT, attempt STRING) USING parquet "
+            f"PARTITIONED BY (depth, attempt) CLUSTERED BY (url) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         if exists(self.spark, f"{self.work_dir}/seen"):
             self.spark.sql(f"ALTER TABLE {self.seen_table} RECOVER PARTITIONS")
 
-    def _admit(self, frontier: DataFrame) -> None:
-        """Writes (url, host, ord, depth) rows as their depth partitions of
-        the seen set, replacing only those partitions."""
-        conf = self.spark.conf
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = conf.get(key)
-        conf.set(key, "dynamic")
-        try:
-            frontier.select("url", "host", "ord", "depth").write.insertInto(self.seen_table, overwrite=True)
-        finally:
-            conf.set(key, before)
+    def _admit(self, frontier: DataFrame, attempt: str) -> None:
+        """Appends (url, host, ord, depth) rows to the seen set in the
+        partitions of `attempt`, which count once the attempt commits."""
+        rows = frontier.select("url", "host", "ord", "depth", F.lit(attempt).alias("attempt"))
+        rows.write.insertInto(self.seen_table)
 
     def _read_frontier(self, r: int) -> DataFrame:
-        return self.spark.table(self.seen_table).where(F.col("depth") == r).select("url", "host", "depth", "ord")
+        t = self.spark.table(self.seen_table)
+        if r >= len(self.depth_attempts):
+            return t.where(F.lit(False)).select("url", "host", "depth", "ord")
+        return t.where((F.col("depth") == r) & (F.col("attempt") == self.depth_attempts[r])).select(
+            "url", "host", "depth", "ord"
+        )
 
     def _seen(self, upto: int) -> DataFrame:
-        return self.spark.table(self.seen_table).where(F.col("depth") <= upto).select("url")
+        committed = self.depth_attempts[: upto + 1]
+        return self.spark.table(self.seen_table).where(
+            (F.col("depth") <= upto) & F.col("attempt").isin(committed)
+        ).select("url")
 
     def seed(self, seeds: DataFrame) -> None:
         """Writes round 0's frontier from (url, pos) rows: the first of
@@ -141,15 +180,9 @@ class Crawl:
         frontier = first.select(
             "url", url_host("url").alias("host"), F.lit(0).alias("depth"), F.array(F.col("pos").cast("int")).alias("ord")
         )
-        self._admit(frontier)
-        touch(self.spark, f"{self.work_dir}/_SEEDED")
-
-    def _finished_rounds(self) -> list[int]:
-        done, r = [], 0
-        while exists(self.spark, f"{self._dir(r)}/_DONE"):
-            done.append(r)
-            r += 1
-        return done
+        attempt = new_attempt()
+        self._admit(frontier, attempt)
+        write_marker(self.spark, f"{self.work_dir}/_SEEDED", attempt)
 
     def run(self, seeds: DataFrame | None = None) -> CrawlResult:
         """Runs (or resumes) the crawl; `seeds` is needed only on a fresh start.
@@ -157,19 +190,21 @@ class Crawl:
         A round costs three Spark jobs: counting its frontier, writing its
         results and writing the next frontier."""
         spark = self.spark
-        done = self._finished_rounds()
-        if not done and not exists(spark, f"{self.work_dir}/_SEEDED"):
+        if read_marker(spark, f"{self.work_dir}/_SEEDED") is None:
             if seeds is None:
                 raise ValueError("a fresh crawl needs seeds")
             self.seed(seeds)
+        done = _finished_rounds(spark, self.work_dir)
+        self.depth_attempts = [read_marker(spark, f"{self.work_dir}/_SEEDED")] + done
         attempts = 0
         if done:
-            attempts = spark.read.parquet(*[f"{self._dir(r)}/results" for r in done]).count()
+            attempts = spark.read.parquet(*[f"{self._dir(r)}/results-{a}" for r, a in enumerate(done)]).count()
         r = len(done)
         stopped_by = "empty"
         while True:
-            if exists(spark, f"{self.work_dir}/_STOPPED"):
-                stopped_by = spark.read.text(f"{self.work_dir}/_STOPPED").first()[0]
+            stopped = read_marker(spark, f"{self.work_dir}/_STOPPED")
+            if stopped is not None:
+                stopped_by = stopped.split()[0]
                 break
             frontier = self._read_frontier(r)
             size = frontier.count()
@@ -206,17 +241,17 @@ class Crawl:
         return CrawlResult(self.work_dir, r, attempts, stopped_by)
 
     def _finish(self, remaining: DataFrame, why: str) -> None:
-        remaining.select("url", "host", "depth", "ord").write.mode("overwrite").parquet(f"{self.work_dir}/remaining")
-        self.spark.createDataFrame([(why,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.work_dir}/_STOPPED"
-        )
+        attempt = new_attempt()
+        remaining.select("url", "host", "depth", "ord").write.parquet(f"{self.work_dir}/remaining-{attempt}")
+        write_marker(self.spark, f"{self.work_dir}/_STOPPED", f"{why} {attempt}")
 
     def _round(self, r: int, frontier: DataFrame) -> None:
         spark = self.spark
+        attempt = new_attempt()
+        path = f"{self._dir(r)}/results-{attempt}"
         responses = self.extract(self.fetch(frontier))
-        results = responses.select(*RESULT_COLUMNS)
-        results.write.mode("overwrite").parquet(f"{self._dir(r)}/results")
-        results = spark.read.parquet(f"{self._dir(r)}/results")
+        responses.select(*RESULT_COLUMNS).write.parquet(path)
+        results = spark.read.parquet(path)
         links = results.where(F.col("link_count") > 0).select(
             "ord", F.posexplode("links").alias("link_pos", "url")
         )
@@ -224,10 +259,11 @@ class Crawl:
         new = cand.join(self._seen(r), "url", "left_anti").select(
             "url", url_host("url").alias("host"), F.lit(r + 1).alias("depth"), "ord"
         )
-        self._admit(new)
+        self._admit(new, attempt)
         if self.on_results is not None:
             self.on_results(r, results)
-        touch(spark, f"{self._dir(r)}/_DONE")
+        write_marker(spark, f"{self._dir(r)}/_DONE", attempt)
+        self.depth_attempts = self.depth_attempts[: r + 1] + [read_marker(spark, f"{self._dir(r)}/_DONE")]
 
 
 def snapshot_fetcher(parsed_store: DataFrame) -> Fetch:
@@ -266,7 +302,8 @@ def parsed_store(spark: SparkSession, table_dir: str, work_dir: str) -> DataFram
     from crawlframe.sources.tables import read_table
 
     parsed = S.parsed_store(read_table(spark, table_dir, "page_snapshots"))
-    return write_bucketed(parsed.select("url", "status", "error", "duration", "links"), f"{work_dir}/store", "url")
+    folder = f"{work_dir}/store-{new_attempt()}"
+    return write_bucketed(parsed.select("url", "status", "error", "duration", "links"), folder, "url")
 
 
 def default_run(spark: SparkSession, table_dir: str, collector: bool = False) -> int:
@@ -371,7 +408,7 @@ def collect_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _save(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 

@@ -116,7 +116,7 @@ def bloom_build_job(spark: SparkSession, table_dir: str) -> DataFrame:
     urls = read_table(spark, table_dir, "url_feed").select("url").distinct()
     bloom = B.build_filter(urls, m, k)
     path = f"{new_work_dir(spark, 'bloom')}/filter"
-    bloom.write.mode("overwrite").parquet(path)
+    bloom.write.parquet(path)
     return spark.read.parquet(path).select(
         "word", "bits", F.lit(m).cast("long").alias("m"), F.lit(k).alias("k"), F.lit(n).cast("long").alias("capacity"),
         F.lit(p).alias("error_rate"),
@@ -129,7 +129,7 @@ def bloom_dedup_job(spark: SparkSession, table_dir: str) -> DataFrame:
     feed = read_table(spark, table_dir, "url_feed").select("url", "feed_seq")
     admitted, bloom, refused = B.bloom_dedup(feed, 100_000, 0.01, batches=8)
     work = new_work_dir(spark, "bloom-dedup")
-    bloom.write.mode("overwrite").parquet(f"{work}/filter")
+    bloom.write.parquet(f"{work}/filter")
     return admitted.select("url", "feed_seq", F.lit(refused).cast("long").alias("dropped"))
 
 

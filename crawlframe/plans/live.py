@@ -15,7 +15,7 @@ from crawlframe.operators.frontier import start_frontier
 from crawlframe.plans.crawl import Crawl, CrawlResult, run_config
 from crawlframe.session import new_work_dir
 from crawlframe.sources.tables import read_table
-from crawlframe.sources.versioned import exists
+from crawlframe.sources.versioned import new_attempt
 
 
 def live_run(spark: SparkSession, table_dir: str) -> int:
@@ -50,19 +50,18 @@ class LiveFetcher:
         self.max_per_host = max_per_host
         self.delay = delay
         self.calls = 0
-
-    def _state(self, k: int) -> str:
-        return f"{self.work_dir}/host_state/call={k:06d}"
+        self.state: str | None = None
 
     def __call__(self, frontier: DataFrame) -> DataFrame:
-        k = self.calls
-        if k > 0 and exists(self.spark, self._state(k - 1)):
-            frontier = frontier.join(self.spark.read.parquet(self._state(k - 1)), "host", "left")
+        if self.state is not None:
+            frontier = frontier.join(self.spark.read.parquet(self.state), "host", "left")
         responses = fetch_urls(frontier, self.transport, self.timeout, self.max_per_host, self.delay)
-        path = f"{self.work_dir}/responses/call={k:06d}"
-        responses.write.mode("overwrite").parquet(path)
+        call = f"call={self.calls:06d}-{new_attempt()}"
+        path = f"{self.work_dir}/responses/{call}"
+        responses.write.parquet(path)
         fetched = self.spark.read.parquet(path)
-        last_starts(fetched, self.delay).write.mode("overwrite").parquet(self._state(k))
+        last_starts(fetched, self.delay).write.parquet(f"{self.work_dir}/host_state/{call}")
+        self.state = f"{self.work_dir}/host_state/{call}"
         self.calls += 1
         return fetched
 

@@ -5,6 +5,10 @@ UTF-8 JSON line by one task, so it suits pools whose paths fit in one task's
 memory; larger pools stay as Parquet rows (host, pos, path), which every
 pool operator reads as well. `write_pool_document` refuses pools above
 `max_paths` rather than funnel them through one task.
+
+Writing to a target folder replaces its document without deleting anything:
+each write is a new committed version under the target (see `versioned`),
+and readers take the newest. A plain document file is read as it is.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crawlframe.sources.versioned import VersionedTable
+
 DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("total", T.LongType()),
@@ -43,7 +49,10 @@ def write_pool_document(rows: DataFrame, path: str, max_paths: int = MAX_DOCUMEN
     n = rows.where(F.col("path").isNotNull()).count()
     if n > max_paths:
         raise ValueError(f"pool has {n} paths, more than {max_paths} for one document; keep it as Parquet rows")
-    pool_document(rows).coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    versions = VersionedTable(rows.sparkSession, path)
+    target = versions.begin()
+    pool_document(rows).coalesce(1).write.option("encoding", "UTF-8").json(f"{target}/document")
+    versions.commit(target)
 
 
 def check_document_sizes(pools: DataFrame, max_paths: int = MAX_DOCUMENT_PATHS) -> None:
@@ -54,17 +63,29 @@ def check_document_sizes(pools: DataFrame, max_paths: int = MAX_DOCUMENT_PATHS)
         raise ValueError(f"a pool has {biggest} paths, more than {max_paths} for one document; keep it as Parquet rows")
 
 
-def write_pool_documents(docs: DataFrame, path: str) -> None:
-    """Writes one document per pool_name (folder pool_name=...) at `path`."""
-    docs.select("pool_name", "total", "hosts", "urls_by_host").repartition("pool_name").write.mode(
-        "overwrite"
-    ).partitionBy("pool_name").option("encoding", "UTF-8").json(path)
+def write_pool_documents(docs: DataFrame, path: str) -> str:
+    """Writes one document per pool_name as a new version under `path`;
+    returns the folder holding the `pool_name=...` documents."""
+    versions = VersionedTable(docs.sparkSession, path)
+    target = versions.begin()
+    docs.select("pool_name", "total", "hosts", "urls_by_host").repartition("pool_name").write.partitionBy(
+        "pool_name"
+    ).option("encoding", "UTF-8").json(f"{target}/documents")
+    versions.commit(target)
+    return f"{target}/documents"
+
+
+def current_document(spark: SparkSession, path: str) -> str:
+    """The newest committed document under `path`, or `path` itself when it
+    holds no versions."""
+    folder = VersionedTable(spark, path).folder()
+    return path if folder is None else f"{folder}/document"
 
 
 def read_pool_document(spark: SparkSession, path: str) -> DataFrame:
     """(host, pos, path, total) rows of a pool document. A missing document,
     or one without hosts, is an error. total is trusted as stated."""
-    doc = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).json(path)
+    doc = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).json(current_document(spark, path))
     if doc.where(F.size(F.coalesce("urls_by_host", F.create_map())) > 0).isEmpty():
         raise ValueError(f"URL pool document {path!r} has no hosts")
     hosts = doc.select(F.coalesce("total", F.lit(0)).alias("total"), F.explode("urls_by_host").alias("host", "paths"))

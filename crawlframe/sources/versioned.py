@@ -1,14 +1,20 @@
-"""Versioned Parquet tables on any Hadoop file system.
+"""Write-new-then-commit storage on any Hadoop file system.
 
-Each write goes to a new folder `v=000001`, `v=000002`, ... under the table's
-base folder and becomes current only when its `_COMMITTED` marker exists, so
-a job that dies mid-write leaves the previous version readable, and readers
-never see the folder they are replacing. Next to the data, a version records
-the ids of the batches merged into it, which makes re-running a batch a no-op.
+Nothing here deletes or overwrites data. Every write goes to a fresh folder
+whose name carries a unique attempt id, and becomes visible only through a
+small commit marker: a job that dies mid-write leaves its partial folder
+behind unread, and a retry writes a new folder beside it.
+
+`VersionedTable` keeps numbered versions `v=000001-<attempt>`, ... under a
+base folder; a version is current once its `_COMMITTED` marker exists. Next
+to the data, a version records the ids of the batches merged into it, which
+makes re-running a batch a no-op.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_COMMITTED"
@@ -31,8 +37,47 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    write_marker(spark, path, "")
+
+
+def new_attempt() -> str:
+    """A unique id for one attempt at writing something."""
+    return uuid.uuid4().hex[:16]
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Creates the small file `path` holding `text`; an existing marker is
+    left as it is (the first commit wins)."""
     fs, p, _ = _fs(spark, path)
-    fs.create(p, True).close()
+    if fs.exists(p):
+        return
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of marker `path`, or None if it does not exist."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def committed_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob `pattern` that hold a `_SUCCESS` file, the
+    mark Spark's file commit leaves on a completed write; sorted by path."""
+    fs, p, jvm = _fs(spark, f"{pattern.rstrip('/')}/_SUCCESS")
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(str(st.getPath().getParent().toString()) for st in found)
 
 
 class VersionedTable:
@@ -40,50 +85,62 @@ class VersionedTable:
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def _committed(self) -> dict[int, str]:
         fs, p, _ = _fs(self.spark, self.base)
         if not fs.exists(p):
-            return []
-        out = []
+            return {}
+        out: dict[int, str] = {}
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if name.startswith("v=") and fs.exists(st.getPath().suffix(f"/{_MARKER}")):
-                out.append(int(name[2:]))
-        return sorted(out)
+                number = int(name[2:].split("-", 1)[0])
+                path = f"{self.base}/{name}"
+                out[number] = min(out.get(number, path), path)
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(self._committed())
 
     def current(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def _dir(self, version: int) -> str:
-        return f"{self.base}/v={version:06d}"
+    def folder(self, version: int | None = None) -> str | None:
+        """The folder of a committed version (the current one by default)."""
+        committed = self._committed()
+        if not committed:
+            return None
+        return committed[max(committed) if version is None else version]
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.current() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self._dir(version)}/data")
+        folder = self.folder(version)
+        return None if folder is None else self.spark.read.parquet(f"{folder}/data")
 
     def batches(self, version: int | None = None) -> set[str]:
-        version = self.current() if version is None else version
-        if version is None:
+        folder = self.folder(version)
+        if folder is None or not exists(self.spark, f"{folder}/batches"):
             return set()
-        path = f"{self._dir(version)}/batches"
-        if not exists(self.spark, path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(path).collect()}
+        return {r[0] for r in self.spark.read.parquet(f"{folder}/batches").collect()}
+
+    def begin(self) -> str:
+        """A new folder for the next version; it counts once `commit` marks it."""
+        return f"{self.base}/v={(self.current() or 0) + 1:06d}-{new_attempt()}"
+
+    def commit(self, folder: str) -> None:
+        touch(self.spark, f"{folder}/{_MARKER}")
 
     def write(self, df: DataFrame, batches: set[str] | None = None, partition_by: list[str] | None = None) -> int:
-        """Writes `df` as the next version and commits it; returns its number."""
-        version = (self.current() or 0) + 1
-        target = self._dir(version)
-        writer = df.write.mode("overwrite")
+        """Writes `df` as the next version in a new folder and commits it;
+        returns its number."""
+        target = self.begin()
+        version = int(target.rsplit("/v=", 1)[1].split("-", 1)[0])
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{target}/data")
         if batches:
-            self.spark.createDataFrame([(b,) for b in sorted(batches)], "batch string").coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(f"{target}/batches")
-        touch(self.spark, f"{target}/{_MARKER}")
+            self.spark.createDataFrame([(b,) for b in sorted(batches)], "batch string").coalesce(1).write.parquet(
+                f"{target}/batches"
+            )
+        self.commit(target)
         return version

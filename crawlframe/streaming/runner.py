@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crawlframe.sources.tables import SCHEMAS
+from crawlframe.sources.versioned import committed_dirs, new_attempt
 
 # Name of the folder level that holds one micro-batch's output in a sink.
 BATCH_COLUMN = "batch_id"
@@ -34,29 +35,36 @@ def batch_folder(sink: str, batch_id: int) -> str:
 
 
 def per_batch_writer(sink: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that writes `shape(batch)` to the batch's own
-    folder under `sink`, replacing it. A micro-batch replayed after a failure
-    carries the same rows and id, so it rewrites the same folder: the sink
-    stays exactly-once without a transaction log of its own."""
+    """A foreachBatch function that writes `shape(batch)` to a new attempt
+    folder inside the batch's folder under `sink`. A micro-batch replayed
+    after a failure carries the same rows and id: if an attempt of it was
+    already committed, the replay writes nothing, so the sink stays
+    exactly-once without deleting anything."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+        folder = batch_folder(sink, batch_id)
+        if committed_dirs(batch.sparkSession, f"{folder}/attempt=*"):
+            return
+        shape(batch).write.parquet(f"{folder}/attempt={new_attempt()}")
 
     return write
 
 
 def read_sink(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
-    """All batches of a per-batch sink, with the `batch_id` column.
+    """All batches of a per-batch sink, one committed attempt each, with the
+    `batch_id` column.
 
     A sink that has no batch yet reads as an empty table of `schema`."""
-    from crawlframe.sources.versioned import exists
-
-    if not exists(spark, sink):
+    chosen: dict[str, str] = {}
+    for path in committed_dirs(spark, f"{sink.rstrip('/')}/{BATCH_COLUMN}=*/attempt=*"):
+        batch = path.rstrip("/").rsplit("/", 2)[-2]
+        chosen.setdefault(batch, path)
+    if not chosen:
         if schema is None:
             raise FileNotFoundError(sink)
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
-    df = spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/{BATCH_COLUMN}=*")
-    return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    df = spark.read.option("basePath", sink).parquet(*sorted(chosen.values()))
+    return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")).drop("attempt")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:

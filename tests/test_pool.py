@@ -34,8 +34,7 @@ def test_bad_documents_fail(spark, tmp_path):
 
 def test_save_then_load_round_trip(spark, sf001, tmp_path):
     pools = read_table(spark, sf001, "url_pools")
-    target = str(tmp_path / "docs")
-    PF.write_pool_documents(P.pool_documents(pools), target)
+    target = PF.write_pool_documents(P.pool_documents(pools), str(tmp_path / "docs"))
     names = [r.pool_name for r in pools.select("pool_name").distinct().collect()]
     for name in names[:3]:
         back = PF.read_pool_document(spark, f"{target}/pool_name={name}")
@@ -51,6 +50,17 @@ def test_save_then_load_round_trip(spark, sf001, tmp_path):
             assert {(r.host, r.path) for r in got_rows} == {(r.host, r.path) for r in want_rows}
 
 
+def test_rewriting_a_document_keeps_the_old_one(spark, tmp_path):
+    rows = spark.createDataFrame([("a.test", 0, "/x")], "host string, pos int, path string")
+    target = str(tmp_path / "pool")
+    PF.write_pool_document(rows, target)
+    first = PF.current_document(spark, target)
+    PF.write_pool_document(rows.unionByName(spark.createDataFrame([("b.test", 0, "/y")], rows.schema)), target)
+    assert PF.current_document(spark, target) != first
+    assert sorted(r.host for r in PF.read_pool_document(spark, target).collect()) == ["a.test", "b.test"]
+    assert spark.read.json(first).count() == 1
+
+
 def test_missing_pool_fails(spark, sf001):
     with pytest.raises(ValueError):
         P.pool_rows(read_table(spark, sf001, "url_pools"), "no such pool")
