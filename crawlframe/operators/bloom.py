@@ -64,20 +64,20 @@ def merge_filters(*filters: DataFrame) -> DataFrame:
 
 
 def probe(candidates: DataFrame, bloom: DataFrame, m: int, k: int) -> DataFrame:
-    """Adds `present`: whether the filter reports each candidate url.
-
-    The filter is broadcast when its word count (known from m) is small,
-    which keeps the candidates' partitioning, so the per-url `bool_and`
-    needs no second shuffle."""
-    exploded = candidates.select("url", F.explode(positions(F.col("url"), m, k)).alias("pos")).select(
-        "url", F.floor(F.col("pos") / 64).cast("long").alias("word"),
-        _mask().alias("mask"),
+    """Adds `present`: whether the filter reports each candidate row's url.
+
+    Each row's k positions are looked up and folded back per row with
+    `bool_and`, grouping by the candidate's own columns, so no join back is
+    needed. The filter is broadcast when its word count (known from m) is
+    small; otherwise it is joined by word."""
+    cols = candidates.columns
+    exploded = candidates.select(*cols, F.explode(positions(F.col("url"), m, k)).alias("pos")).select(
+        *cols, F.floor(F.col("pos") / 64).cast("long").alias("word"), _mask().alias("mask")
     )
     side = F.broadcast(bloom) if (m + 63) // 64 <= BROADCAST_MAX_WORDS else bloom
     j = exploded.join(side, "word", "left")
     hit = F.coalesce((F.col("bits").bitwiseAND(F.col("mask"))) != 0, F.lit(False))
-    present = j.groupBy("url").agg(F.bool_and(hit).alias("present"))
-    return candidates.join(present, "url")
+    return j.groupBy(*cols).agg(F.bool_and(hit).alias("present"))
 
 
 def bloom_dedup(
