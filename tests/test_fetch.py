@@ -56,3 +56,40 @@ def test_next_round_waits_for_the_delay(spark):
     gap = second.select(F.unix_micros("started_at").alias("s")).first().s - first.select(
         F.unix_micros("started_at").alias("s")).first().s
     assert gap >= 1_000_000 - 1_000
+
+
+# A made-up web of six pages on two hosts, with a cycle, a missing page and a
+# server error.
+FAKE_WEB = {
+    "https://a.test/": (200, '<a href="/1">1</a><a href="https://b.test/x">x</a><a href="/missing">m</a>'),
+    "https://a.test/1": (200, '<a href="/2">2</a><a href="/">home</a>'),
+    "https://a.test/2": (500, '<a href="/3">never followed</a>'),
+    "https://b.test/x": (200, '<a href="/y">y</a><a href="https://a.test/1">back</a>'),
+    "https://b.test/y": (200, ""),
+}
+
+
+def fake_web(url: str, timeout: float):
+    """Serves FAKE_WEB; unknown pages are 404."""
+    return FAKE_WEB.get(url, (404, "not found"))
+
+
+def test_live_crawl_over_a_fake_web(spark, tmp_path):
+    from crawlframe.plans.crawl import Crawl
+    from crawlframe.plans.live import LiveFetcher
+
+    fetch = LiveFetcher(spark, str(tmp_path / "fetch"), fake_web, timeout=1.0, max_per_host=2, delay=0.2)
+    seeds = spark.createDataFrame([("https://a.test/", 0)], "url string, pos int")
+    result = Crawl(spark, fetch, work_dir=str(tmp_path / "crawl")).run(seeds)
+    got = {r.url: (r.depth, r.status, r.link_count) for r in result.results(spark).collect()}
+    assert got == {
+        "https://a.test/": (0, 200, 3),
+        "https://a.test/1": (1, 200, 2),
+        "https://b.test/x": (1, 200, 2),
+        "https://a.test/missing": (1, 404, 0),
+        "https://a.test/2": (2, 500, 0),
+        "https://b.test/y": (2, 200, 0),
+    }
+    responses = spark.read.parquet(str(tmp_path / "fetch" / "responses" / "*")).where("host = 'a.test'")
+    starts = sorted(r.s for r in responses.select(F.unix_micros("started_at").alias("s")).collect())
+    assert all(b - a >= 200_000 - 1_000 for a, b in zip(starts, starts[1:]))
