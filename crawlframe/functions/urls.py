@@ -59,20 +59,11 @@ def url_path_key(url: Column | str) -> Column:
     return F.when(query == "", path).otherwise(F.concat(path, F.lit("?"), query))
 
 
-def url_scheme(url: Column | str) -> Column:
-    return F.lower(F.regexp_extract(clean_url(url), URL_PARTS, 1))
-
-
 def dns_name(host: Column | str) -> Column:
     """The name a resolver is asked for: no 'userinfo@' prefix, no ':port'."""
     return F.regexp_replace(F.regexp_replace(_col(host), r"^.*@", ""), r":[0-9]*$", "")
 
 
-def strip_fragment(url: Column | str) -> Column:
-    """Everything before the first '#'."""
-    return F.substring_index(_col(url), "#", 1)
-
-
 def with_url_keys(df, url_col: str = "url"):
     """Adds `host`, `pool_host` and `path` computed from `url_col`."""
     return df.withColumns(

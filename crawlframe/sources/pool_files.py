@@ -44,8 +44,8 @@ def pool_document(rows: DataFrame) -> DataFrame:
 
 
 def write_pool_document(rows: DataFrame, path: str, max_paths: int = MAX_DOCUMENT_PATHS) -> None:
-    """Writes the pool of (host, pos, path) rows as one document at `path`,
-    replacing what was there."""
+    """Writes the pool of (host, pos, path) rows as one document, the new
+    current version under `path`; earlier versions stay, unread."""
     n = rows.where(F.col("path").isNotNull()).count()
     if n > max_paths:
         raise ValueError(f"pool has {n} paths, more than {max_paths} for one document; keep it as Parquet rows")

@@ -58,11 +58,3 @@ def table_path(table_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read one crawl table of `table_dir` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
-
-
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or file) of Parquet files of table `name` as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)

@@ -10,12 +10,12 @@ Counters use epoch-aligned 15-second tumbling windows of finished_at in
 update mode. Each micro-batch writes the windows it changed, with their full
 totals, to its own sink folder; the current value of a window is its row in
 the latest batch folder, so late lines update old windows instead of being
-dropped, and replays rewrite the same folder.
+dropped; a replayed micro-batch finds its committed folder and writes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -56,12 +56,6 @@ def current_windows(batches: DataFrame) -> DataFrame:
     return latest.select(*WINDOW_KEY, *[F.col(f"__c.{c}").alias(c) for c in COUNTER_COLUMNS])
 
 
-def with_running_totals(windows: DataFrame) -> DataFrame:
-    """Adds cum_pages and cum_successes per label set in window order."""
-    w = Window.partitionBy(*LABELS).orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return windows.withColumns({"cum_pages": F.sum("pages").over(w), "cum_successes": F.sum("successes").over(w)})
-
-
 def log_lines_stream(log: DataFrame) -> DataFrame:
     """attempt_id, run_id and the console line of each distinct attempt."""
     ship_package(log.sparkSession)
