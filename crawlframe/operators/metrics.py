@@ -236,6 +236,27 @@ def host_fetch_stats(att: DataFrame) -> DataFrame:
     )
 
 
+# Width of the windows a host's failure share is judged over: five minutes.
+BACKOFF_WINDOW_US = 300_000_000
+
+
+def backoff_candidates(att: DataFrame, min_attempts: int = 5, min_failure_share: float = 0.5) -> DataFrame:
+    """(run_id, host, 5-minute window of started_at) cells where a host had
+    at least `min_attempts` attempts and at least `min_failure_share` of
+    them failed: hosts a crawler should slow down or pause. Partial
+    aggregation keeps a hot host's rows combined on every mapper, and its
+    rows spread over its windows."""
+    ok = is_success()
+    window = F.timestamp_micros(floor_to(_us("started_at"), BACKOFF_WINDOW_US)).alias("window_start")
+    per = att.groupBy("run_id", "host", window).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(~ok).alias("failures"),
+        F.avg("duration").alias("mean_duration"),
+    )
+    per = per.withColumn("failure_share", F.col("failures") / F.col("attempts"))
+    return per.where((F.col("attempts") >= F.lit(int(min_attempts))) & (F.col("failure_share") >= F.lit(float(min_failure_share))))
+
+
 def duration_percentiles(att: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90, p99 (rank error about 1/accuracy) per label set."""
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], accuracy)

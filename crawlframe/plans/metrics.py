@@ -112,6 +112,18 @@ FROM win WINDOW w AS (PARTITION BY mode, dns_cache, workers ORDER BY window_star
 # SQL of the result: 15-second windows per label set (the streaming result).
 WINDOW_COUNTERS_SQL = f"WITH {_ATT}, {_WINDOWS} SELECT * FROM win"
 
+# SQL of the result: run, host and 5-minute windows where most attempts failed.
+HOST_BACKOFF_CANDIDATES_SQL = f"""
+WITH {_ATT},
+w AS (
+  SELECT run_id, host, {_TS.format("(epoch_us(started_at) // 300000000) * 300000000")} AS window_start,
+         count(*) AS attempts, count(*) FILTER (WHERE NOT {_OK}) AS failures, avg(duration) AS mean_duration
+  FROM att GROUP BY ALL
+)
+SELECT run_id, host, window_start, attempts, failures, mean_duration, failures / attempts AS failure_share
+FROM w WHERE attempts >= 5 AND failures / attempts >= 0.5
+"""
+
 # SQL of the result: failed attempts per run, status and error text.
 ERROR_BREAKDOWN_SQL = f"""
 WITH {_ATT}
@@ -230,6 +242,14 @@ def host_fetch_stats_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.host_fetch_stats(_att(spark, table_dir))
 
 
+def host_backoff_candidates_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Run, host and 5-minute windows with at least 5 attempts of which at
+    least half failed: where a crawler should have backed off."""
+    return M.backoff_candidates(_att(spark, table_dir)).select(
+        "run_id", "host", "window_start", "attempts", "failures", "mean_duration", "failure_share"
+    )
+
+
 def duration_percentiles_approx_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 request duration per label set."""
     return M.duration_percentiles(_att(spark, table_dir))

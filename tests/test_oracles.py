@@ -43,6 +43,7 @@ CASES = {
     "crawl_metrics_report": (metrics.crawl_metrics_report_job, metrics.CRAWL_METRICS_REPORT_SQL),
     "fetch_metrics_windows": (metrics.fetch_metrics_windows_job, metrics.FETCH_METRICS_WINDOWS_SQL),
     "error_breakdown": (metrics.error_breakdown_job, metrics.ERROR_BREAKDOWN_SQL),
+    "host_backoff_candidates": (metrics.host_backoff_candidates_job, metrics.HOST_BACKOFF_CANDIDATES_SQL),
     "host_fetch_stats": (metrics.host_fetch_stats_job, metrics.HOST_FETCH_STATS_SQL),
     "dedup_fetch_log": (metrics.dedup_fetch_log_job, metrics.DEDUP_FETCH_LOG_SQL),
     "politeness_gaps": (metrics.politeness_gaps_job, metrics.POLITENESS_GAPS_SQL),
