@@ -9,8 +9,9 @@ valueless href reads as "".
 Links are resolved with `urllib.parse.urljoin` against the page URL:
 hrefs starting exactly with 'javascript:', 'mailto:' or '#' are skipped,
 results whose scheme is not http(s) are dropped and the fragment is cut. An
-href the URL parser rejects ends the page: it and every later anchor give
-nothing, as a single try around the loop would.
+href the URL parser rejects ends the page by default: it and every later
+anchor give nothing, as a single try around the loop would. With
+`on_error="skip"` only that href is dropped.
 
 The helpers are small per-row Python functions; Spark calls them through
 Arrow-batched pandas UDFs in the operators of `crawlframe.operators.links`.
@@ -76,11 +77,13 @@ def resolve_href(href: str, base: str) -> str | None:
     return absolute.split("#", 1)[0]
 
 
-def resolved_anchors(body: str | None, base: str | None) -> list[str | None]:
+def resolved_anchors(body: str | None, base: str | None, on_error: str = "stop") -> list[str | None]:
     """One entry per anchor of `body`: its link, or None where it is dropped.
 
-    The list stops before the first href that cannot be parsed.
-    """
+    An href the URL parser rejects ends the list (`on_error="stop"`) or
+    gives None like any dropped href (`on_error="skip"`)."""
+    if on_error not in ("stop", "skip"):
+        raise ValueError(f"on_error must be 'stop' or 'skip', not {on_error!r}")
     hrefs = anchor_hrefs(body)
     out: list[str | None] = []
     if not hrefs:
@@ -90,13 +93,15 @@ def resolved_anchors(body: str | None, base: str | None) -> list[str | None]:
         try:
             out.append(resolve_href(href, base))
         except Exception:
-            break
+            if on_error == "stop":
+                break
+            out.append(None)
     return out
 
 
-def page_link_list(body: str | None, base: str | None) -> list[str]:
+def page_link_list(body: str | None, base: str | None, on_error: str = "stop") -> list[str]:
     """The ordered links of one page, duplicates and self-links kept."""
-    return [x for x in resolved_anchors(body, base) if x is not None]
+    return [x for x in resolved_anchors(body, base, on_error) if x is not None]
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -109,6 +114,26 @@ def resolved_anchors_udf(body: pd.Series, base: pd.Series) -> pd.Series:
     return pd.Series([resolved_anchors(b, u) for b, u in zip(body, base)], dtype=object)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def resolved_anchors_skip_udf(body: pd.Series, base: pd.Series) -> pd.Series:
+    return pd.Series([resolved_anchors(b, u, "skip") for b, u in zip(body, base)], dtype=object)
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def page_links_udf(body: pd.Series, base: pd.Series) -> pd.Series:
     return pd.Series([page_link_list(b, u) for b, u in zip(body, base)], dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def page_links_skip_udf(body: pd.Series, base: pd.Series) -> pd.Series:
+    return pd.Series([page_link_list(b, u, "skip") for b, u in zip(body, base)], dtype=object)
+
+
+def resolve_udf(on_error: str = "stop"):
+    """The UDF giving one entry per anchor (None where dropped)."""
+    return {"stop": resolved_anchors_udf, "skip": resolved_anchors_skip_udf}[on_error]
+
+
+def links_udf(on_error: str = "stop"):
+    """The UDF giving a page's ordered link list."""
+    return {"stop": page_links_udf, "skip": page_links_skip_udf}[on_error]

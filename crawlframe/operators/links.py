@@ -41,12 +41,15 @@ def extract_hrefs(pages: DataFrame, body: str = "body", keep: tuple[str, ...] =
     return parsed.select(*keep, F.posexplode("__hrefs").alias("pos", "href")).withColumn("pos", F.col("pos").cast("int"))
 
 
-def resolve_links(pages: DataFrame, body: str = "body", url: str = "url", key: str = "snap_id") -> DataFrame:
+def resolve_links(
+    pages: DataFrame, body: str = "body", url: str = "url", key: str = "snap_id", on_error: str = "stop"
+) -> DataFrame:
     """One row per resolved link: `key`, `src_url`, `pos` (the anchor's
-    position among the page's anchors) and `dst_url`."""
+    position among the page's anchors) and `dst_url`. An unparsable href
+    ends its page's links, or with `on_error="skip"` drops only itself."""
     ship_package(pages.sparkSession)
     parsed = spread(pages.select(key, url, body)).select(
-        key, F.col(url).alias("src_url"), html.resolved_anchors_udf(F.col(body), F.col(url)).alias("__links")
+        key, F.col(url).alias("src_url"), html.resolve_udf(on_error)(F.col(body), F.col(url)).alias("__links")
     )
     return (
         parsed.select(key, "src_url", F.posexplode("__links").alias("pos", "dst_url"))
@@ -55,15 +58,19 @@ def resolve_links(pages: DataFrame, body: str = "body", url: str = "url", key: s
     )
 
 
-def page_links(responses: DataFrame, body: str = "body", url: str = "url", drop_body: bool = True) -> DataFrame:
+def page_links(
+    responses: DataFrame, body: str = "body", url: str = "url", drop_body: bool = True, on_error: str = "stop"
+) -> DataFrame:
     """Adds `links` (ordered, duplicates kept, never null) and `link_count`.
 
     The parser's input is nulled for gated rows, so only clean 200 bodies are
     parsed: Python UDFs are evaluated on every row whatever `when` says.
+    `on_error` is as in `resolve_links`.
     """
     ship_package(responses.sparkSession)
     gated = F.when(links_gate(), F.col(body))
-    out = spread(responses).withColumn("links", F.coalesce(html.page_links_udf(gated, F.col(url)), F.array().cast("array<string>")))
+    parsed = html.links_udf(on_error)(gated, F.col(url))
+    out = spread(responses).withColumn("links", F.coalesce(parsed, F.array().cast("array<string>")))
     out = out.withColumn("link_count", F.size("links").cast("int"))
     return out.drop(body) if drop_body else out
 

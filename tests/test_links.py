@@ -55,6 +55,17 @@ def test_bad_href_ends_the_page():
     assert html.page_link_list(body, BASE) == ["https://a.test/one"]
 
 
+def test_bad_href_can_be_skipped(spark):
+    body = '<a href="/one"></a><a href="http://[bad"></a><a href="/three"></a>'
+    assert html.page_link_list(body, BASE, "skip") == ["https://a.test/one", "https://a.test/three"]
+    pages = spark.createDataFrame([(1, BASE, 200, None, body)], "snap_id long, url string, status int, error string, "
+                                                                "body string")
+    got = [(r.pos, r.dst_url) for r in L.resolve_links(pages, on_error="skip").orderBy("pos").collect()]
+    assert got == [(0, "https://a.test/one"), (2, "https://a.test/three")]
+    assert L.page_links(pages, on_error="skip").first().links == ["https://a.test/one", "https://a.test/three"]
+    assert L.page_links(pages).first().links == ["https://a.test/one"]
+
+
 def test_anchor_forms():
     # Made-up page mixing the tag forms a tolerant tokenizer must handle.
     body = (
