@@ -143,7 +143,10 @@ class Crawl:
         """Registers the seen-set table over `work_dir/seen` (creating it on
         a fresh start) and picks up the partitions already written."""
         self.seen_table = "crawlframe_seen_" + hashlib.sha1(self.work_dir.encode()).hexdigest()[:16]
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # The bucket count is fixed when the crawl starts and read back on a
+        # resume, whatever the resuming session's shuffle partitions are.
+        write_marker(self.spark, f"{self.work_dir}/_BUCKETS", self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = int(read_marker(self.spark, f"{self.work_dir}/_BUCKETS"))
         location = f"{self.work_dir}/seen".replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.seen_table} "
