@@ -14,6 +14,11 @@ from crawlframe.sources.versioned import committed_dirs, new_attempt
 
 # Name of the folder level that holds one micro-batch's output in a sink.
 BATCH_COLUMN = "batch_id"
+# State store for the queries: the seen-URL and attempt-id states never
+# expire, so they live in RocksDB on local disk (with changelogs in the
+# checkpoint) rather than on the JVM heap.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(
@@ -70,9 +75,19 @@ def read_sink(spark: SparkSession, sink: str, schema: str | None = None) -> Data
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
     """Runs a query over all data its source holds now, then stops.
 
-    The checkpoint folder makes a second call continue after the last
-    committed micro-batch."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    The query keeps its state in RocksDB (a checkpoint started with another
+    store keeps that one). The checkpoint folder makes a second call
+    continue after the last committed micro-batch."""
+    conf = SparkSession.getActiveSession().conf
+    before = conf.get(STATE_STORE_KEY, None)
+    conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE_KEY)
+        else:
+            conf.set(STATE_STORE_KEY, before)
     finished = q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
     if timeout_s and not finished:
         q.stop()
