@@ -21,12 +21,14 @@ pass an in-process fake.
 from __future__ import annotations
 
 import functools
+import http.client
 import threading
 import time
 import urllib.error
 import urllib.request
 from collections import OrderedDict, deque
 from collections.abc import Callable, Iterator
+from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -63,6 +65,96 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
         return int(e.code), body.decode("utf-8")
 
 
+# Statuses whose Location header is followed.
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+
+
+def _http_connection(scheme: str, authority: str, timeout: float):
+    if scheme == "https":
+        return http.client.HTTPSConnection(authority, timeout=timeout)
+    return http.client.HTTPConnection(authority, timeout=timeout)
+
+
+class PooledTransport:
+    """GET over connections kept open per (scheme, authority) and thread.
+
+    A fetch task gets its own copy of the transport, so each task holds at
+    most one open connection per host and thread, and requests to one host
+    reuse it (keep-alive). Redirects are followed up to `max_redirects`
+    within the one `timeout` for the whole request; the body is decoded as
+    UTF-8 strictly. A kept-alive connection the server has closed is
+    replaced once. `connect` makes connections (scheme, authority, timeout)
+    and can be swapped for tests.
+    """
+
+    def __init__(self, max_redirects: int = 10, connect=_http_connection):
+        self.max_redirects = max_redirects
+        self.connect = connect
+        self._local = threading.local()
+
+    def __getstate__(self):
+        return {"max_redirects": self.max_redirects, "connect": self.connect}
+
+    def __setstate__(self, state):
+        self.max_redirects = state["max_redirects"]
+        self.connect = state["connect"]
+        self._local = threading.local()
+
+    def _pool(self) -> dict:
+        if not hasattr(self._local, "conns"):
+            self._local.conns = {}
+        return self._local.conns
+
+    def _get(self, scheme: str, authority: str, target: str, timeout: float):
+        pool = self._pool()
+        key = (scheme, authority)
+        for fresh in (False, True):
+            conn = pool.get(key)
+            if conn is None or fresh:
+                if conn is not None:
+                    conn.close()
+                conn = pool[key] = self.connect(scheme, authority, timeout)
+                fresh = True
+            conn.timeout = timeout
+            if getattr(conn, "sock", None) is not None:
+                conn.sock.settimeout(timeout)
+            try:
+                conn.request("GET", target, headers={"User-Agent": USER_AGENT})
+                resp = conn.getresponse()
+                body = resp.read()
+            except (http.client.RemoteDisconnected, BrokenPipeError, ConnectionResetError):
+                pool.pop(key, None).close()
+                if fresh:
+                    raise
+                continue
+            except Exception:
+                pool.pop(key, None).close()
+                raise
+            if resp.will_close:
+                pool.pop(key, None).close()
+            return resp, body
+        raise ConnectionError(f"could not reach {authority}")
+
+    def __call__(self, url: str, timeout: float) -> tuple[int, str]:
+        deadline = time.monotonic() + timeout
+        for _ in range(self.max_redirects + 1):
+            parts = urlsplit(url)
+            scheme = parts.scheme.lower()
+            if scheme not in ("http", "https") or not parts.netloc:
+                raise ValueError(f"cannot fetch {url!r}")
+            left = deadline - time.monotonic()
+            if left <= 0:
+                raise TimeoutError(f"no response within {timeout} s")
+            target = urlunsplit(("", "", parts.path or "/", parts.query, ""))
+            resp, body = self._get(scheme, parts.netloc, target, left)
+            location = resp.getheader("Location")
+            if resp.status in REDIRECT_STATUSES and location:
+                url = urljoin(url, location)
+                continue
+            return int(resp.status), body.decode("utf-8")
+        raise ConnectionError(f"more than {self.max_redirects} redirects")
+
+
 class _HostScheduler:
     """Hands out (row, url) work so that each host keeps its cap and delay."""
 

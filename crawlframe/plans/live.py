@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.fetch import Transport, fetch_urls, last_starts, urllib_transport
+from crawlframe.operators.fetch import PooledTransport, Transport, fetch_urls, last_starts
 from crawlframe.operators.frontier import start_frontier
 from crawlframe.plans.crawl import Crawl, CrawlResult, run_config
 from crawlframe.session import new_work_dir
@@ -41,11 +41,11 @@ class LiveFetcher:
     once (so no later stage repeats a request) and records each host's
     earliest next start, which the next call joins onto its frontier."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, transport: Transport = urllib_transport,
+    def __init__(self, spark: SparkSession, work_dir: str, transport: Transport | None = None,
                  timeout: float = 10.0, max_per_host: int = 10, delay: float = 0.5):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
-        self.transport = transport
+        self.transport = transport if transport is not None else PooledTransport()
         self.timeout = timeout
         self.max_per_host = max_per_host
         self.delay = delay
@@ -67,7 +67,7 @@ class LiveFetcher:
 
 
 def fetcher_for_run(spark: SparkSession, table_dir: str, run_id: int, work_dir: str,
-                    transport: Transport = urllib_transport) -> LiveFetcher:
+                    transport: Transport | None = None) -> LiveFetcher:
     cfg = run_config(spark, table_dir, run_id)
     return LiveFetcher(spark, work_dir, transport, timeout=float(cfg["request_timeout"]),
                        max_per_host=int(cfg["max_per_host"]), delay=float(cfg["delay_per_host"]))
@@ -87,7 +87,7 @@ def live_fetch_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def live_crawl(spark: SparkSession, table_dir: str, run_id: int, transport: Transport = urllib_transport,
+def live_crawl(spark: SparkSession, table_dir: str, run_id: int, transport: Transport | None = None,
                max_depth: int | None = None, work_dir: str | None = None) -> CrawlResult:
     """Breadth-first crawl of live sites from the run's start list, under
     its page budget and politeness limits; resumes `work_dir`."""

@@ -93,3 +93,69 @@ def test_live_crawl_over_a_fake_web(spark, tmp_path):
     responses = spark.read.parquet(str(tmp_path / "fetch" / "responses" / "*")).where("host = 'a.test'")
     starts = sorted(r.s for r in responses.select(F.unix_micros("started_at").alias("s")).collect())
     assert all(b - a >= 200_000 - 1_000 for a, b in zip(starts, starts[1:]))
+
+
+class FakeResponse:
+    def __init__(self, status, body, location=None, will_close=False):
+        self.status, self._body, self._location, self.will_close = status, body, location, will_close
+
+    def read(self):
+        return self._body
+
+    def getheader(self, name):
+        return self._location if name == "Location" else None
+
+
+class FakeConnection:
+    """A made-up server per authority: paths map to responses."""
+
+    opened: list = []
+    routes = {
+        ("https", "a.test"): {"/": (301, b"", "/home"), "/home": (200, "café".encode(), None), "/x": (404, b"no", None)},
+        ("http", "b.test"): {"/": (302, b"", "https://a.test/home"), "/bad": (200, b"\xff\xfe", None)},
+    }
+
+    def __init__(self, scheme, authority, timeout):
+        self.key = (scheme, authority)
+        self.sock = None
+        FakeConnection.opened.append(self.key)
+        self.pending = None
+
+    def request(self, method, target, headers=None):
+        if self.key not in self.routes:
+            raise OSError("name does not resolve")
+        self.pending = self.routes[self.key].get(target, (404, b"", None))
+
+    def getresponse(self):
+        status, body, location = self.pending
+        return FakeResponse(status, body, location)
+
+    def close(self):
+        pass
+
+
+def test_pooled_transport_reuses_connections_and_follows_redirects():
+    from crawlframe.operators.fetch import PooledTransport
+
+    FakeConnection.opened = []
+    t = PooledTransport(connect=FakeConnection)
+    assert t("https://a.test/", 5.0) == (200, "café")
+    assert t("https://a.test/x", 5.0) == (404, "no")
+    assert t("http://b.test/", 5.0) == (200, "café")
+    assert FakeConnection.opened == [("https", "a.test"), ("http", "b.test")]
+    for bad in ("http://b.test/bad", "https://nowhere.test/", "ftp://a.test/"):
+        try:
+            t(bad, 5.0)
+        except (ValueError, OSError):
+            continue
+        raise AssertionError(f"{bad} should fail")
+
+
+def test_pooled_transport_in_a_fetch_job(spark):
+    from crawlframe.operators.fetch import PooledTransport
+
+    df = spark.createDataFrame([("https://a.test/", "a.test"), ("https://a.test/x", "a.test"),
+                                ("https://c.test/", "c.test")], "url string, host string")
+    got = {r.url: (r.status, r.error is None) for r in
+           fetch_urls(df, PooledTransport(connect=FakeConnection), delay=0.0, partitions=2).collect()}
+    assert got == {"https://a.test/": (200, True), "https://a.test/x": (404, True), "https://c.test/": (0, False)}
