@@ -14,8 +14,9 @@ Fetching is a side effect: a retried or speculative task repeats its
 requests. Callers write the responses out at once (the crawl does) so that
 later stages never recompute them, and should keep speculation off.
 
-The transport is a plain function `(url, timeout) -> (status, body)`; tests
-pass an in-process fake.
+The transport is any callable `(url, timeout) -> (status, body)`.
+`PooledTransport` keeps connections open per host within a task (keep-alive),
+`urllib_transport` opens one per request, and tests pass in-process fakes.
 """
 
 from __future__ import annotations
