@@ -121,3 +121,39 @@ def test_attempt_table_ingest_is_idempotent(spark, sf0001, tmp_path):
     raw.limit(5).write.parquet(str(extra))
     table.ingest([str(extra)])
     assert sum(r.dup_copies + 1 for r in table.read().collect()) == raw.count() + 5
+
+
+def test_percentiles_are_within_one_percent_of_rank(spark, data_root):
+    import os
+
+    from crawlframe.plans.metrics import duration_percentiles_approx_job
+
+    sf = os.path.join(data_root, "sf0.1")
+    att = M.attempts(spark.read.parquet(os.path.join(sf, "fetch_log.parquet")))
+    durations = {}
+    for r in att.select("mode", "dns_cache", "workers", "duration").collect():
+        durations.setdefault((r.mode, r.dns_cache, r.workers), []).append(r.duration)
+    for r in duration_percentiles_approx_job(spark, sf).collect():
+        values = sorted(durations[(r.mode, r.dns_cache, r.workers)])
+        n = len(values)
+        assert r["count"] == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            below = sum(1 for x in values if x < v)
+            upto = sum(1 for x in values if x <= v)
+            # Some rank held by v lies within 1% of count of the exact rank.
+            assert below - 0.01 * n <= q * n <= upto + 0.01 * n
+
+
+def test_distinct_url_estimates(spark, data_root):
+    import os
+
+    from crawlframe.plans.frontier import distinct_urls_approx_job
+
+    sf = os.path.join(data_root, "sf0.1")
+    feed = spark.read.parquet(os.path.join(sf, "url_feed.parquet"))
+    exact = {r.host: (r.rows, r.n) for r in feed.groupBy("host").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("url").alias("n")).collect()}
+    for r in distinct_urls_approx_job(spark, sf).collect():
+        rows, n = exact[r.host]
+        assert r.rows == rows
+        assert abs(r.distinct_urls - n) <= max(0.05 * n, 1)
