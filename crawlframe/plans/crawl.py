@@ -39,7 +39,7 @@ import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.ordering import row_index
@@ -132,8 +132,10 @@ class Crawl:
         self.max_pages = max_pages
         self.max_depth = max_depth
         self.work_dir = (work_dir or new_work_dir(spark, "crawl")).rstrip("/")
-        # Attempt id that committed each depth of the seen set.
+        # Attempt id that committed each depth of the seen set, and the row
+        # counts of depths admitted in this run (counted while writing).
         self.depth_attempts: list[str] = []
+        self.admitted: dict[int, int] = {}
         self._open_seen()
 
     def _dir(self, r: int) -> str:
@@ -156,11 +158,14 @@ class Crawl:
         if exists(self.spark, f"{self.work_dir}/seen"):
             self.spark.sql(f"ALTER TABLE {self.seen_table} RECOVER PARTITIONS")
 
-    def _admit(self, frontier: DataFrame, attempt: str) -> None:
+    def _admit(self, frontier: DataFrame, attempt: str) -> int:
         """Appends (url, host, ord, depth) rows to the seen set in the
-        partitions of `attempt`, which count once the attempt commits."""
+        partitions of `attempt`, which count once the attempt commits;
+        returns the number of rows, counted while writing them."""
+        seen = Observation()
         rows = frontier.select("url", "host", "ord", "depth", F.lit(attempt).alias("attempt"))
-        rows.write.insertInto(self.seen_table)
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(self.seen_table)
+        return int(seen.get["rows"])
 
     def _read_frontier(self, r: int) -> DataFrame:
         t = self.spark.table(self.seen_table)
@@ -190,8 +195,8 @@ class Crawl:
     def run(self, seeds: DataFrame | None = None) -> CrawlResult:
         """Runs (or resumes) the crawl; `seeds` is needed only on a fresh start.
 
-        A round costs three Spark jobs: counting its frontier, writing its
-        results and writing the next frontier."""
+        A round costs two Spark jobs, writing its results and writing the
+        next frontier; the frontier's size is counted during that write."""
         spark = self.spark
         if read_marker(spark, f"{self.work_dir}/_SEEDED") is None:
             if seeds is None:
@@ -210,7 +215,9 @@ class Crawl:
                 stopped_by = stopped.split()[0]
                 break
             frontier = self._read_frontier(r)
-            size = frontier.count()
+            size = self.admitted.pop(r, None)
+            if size is None:
+                size = frontier.count()
             if size == 0:
                 self._finish(frontier, "empty")
                 break
@@ -262,11 +269,14 @@ class Crawl:
         new = cand.join(self._seen(r), "url", "left_anti").select(
             "url", url_host("url").alias("host"), F.lit(r + 1).alias("depth"), "ord"
         )
-        self._admit(new, attempt)
+        admitted = self._admit(new, attempt)
         if self.on_results is not None:
             self.on_results(r, results)
         write_marker(spark, f"{self._dir(r)}/_DONE", attempt)
-        self.depth_attempts = self.depth_attempts[: r + 1] + [read_marker(spark, f"{self._dir(r)}/_DONE")]
+        committed = read_marker(spark, f"{self._dir(r)}/_DONE")
+        self.depth_attempts = self.depth_attempts[: r + 1] + [committed]
+        if committed == attempt:
+            self.admitted[r + 1] = admitted
 
 
 def snapshot_fetcher(parsed_store: DataFrame) -> Fetch:
