@@ -76,7 +76,7 @@ def source_stream(spark: SparkSession, table_dir: str, name: str, max_files_per_
 def dedup_new_urls(spark: SparkSession, table_dir: str, work: str) -> str:
     """Runs the dedup stream of the feed into `work`/new_urls; returns the sink."""
     sink = f"{work}/new_urls"
-    run_available(FS.dedup_urls_writer(source_stream(spark, table_dir, "url_feed"), sink), f"{work}/checkpoints/new_urls")
+    run_available(spark, FS.dedup_urls_writer(source_stream(spark, table_dir, "url_feed"), sink), f"{work}/checkpoints/new_urls")
     return sink
 
 
@@ -95,7 +95,7 @@ def stream_pace_by_host_job(spark: SparkSession, table_dir: str) -> DataFrame:
     new_urls = spark.readStream.schema(f"{FS.DEDUP_SCHEMA}, {BATCH_COLUMN} bigint").parquet(new_sink)
     sink = f"{work}/paced"
     writer = pace_stream(new_urls, PACE_DELAY_S).writeStream.outputMode("append").format("parquet").option("path", sink)
-    run_available(writer, f"{work}/checkpoints/paced")
+    run_available(spark, writer, f"{work}/checkpoints/paced")
     return spark.read.parquet(sink).select("url", "host", "not_before")
 
 
@@ -103,7 +103,7 @@ def stream_fetch_metrics_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Counters per 15-second window and label set over the fetch log stream."""
     work = new_work_dir(spark, "stream-metrics")
     sink = f"{work}/windows"
-    run_available(FL.window_counters_writer(source_stream(spark, table_dir, "fetch_log"), sink), f"{work}/checkpoints/windows")
+    run_available(spark, FL.window_counters_writer(source_stream(spark, table_dir, "fetch_log"), sink), f"{work}/checkpoints/windows")
     return FL.current_windows(read_sink(spark, sink))
 
 
@@ -111,7 +111,7 @@ def stream_crawl_log_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Console lines of the fetch log, one per distinct attempt."""
     work = new_work_dir(spark, "stream-log")
     sink = f"{work}/lines"
-    run_available(FL.log_lines_writer(source_stream(spark, table_dir, "fetch_log"), sink), f"{work}/checkpoints/lines")
+    run_available(spark, FL.log_lines_writer(source_stream(spark, table_dir, "fetch_log"), sink), f"{work}/checkpoints/lines")
     return spark.read.parquet(sink).select("attempt_id", "run_id", "line")
 
 
@@ -119,5 +119,5 @@ def stream_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pool keys grown from the discovery feed stream."""
     work = new_work_dir(spark, "stream-pool")
     sink = f"{work}/pool"
-    run_available(FS.url_pool_writer(source_stream(spark, table_dir, "url_feed"), sink), f"{work}/checkpoints/pool")
+    run_available(spark, FS.url_pool_writer(source_stream(spark, table_dir, "url_feed"), sink), f"{work}/checkpoints/pool")
     return read_sink(spark, sink, FS.POOL_SCHEMA).select("pool_host", "path", F.col("first_seq"))

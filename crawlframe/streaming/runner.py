@@ -72,13 +72,15 @@ def read_sink(spark: SparkSession, sink: str, schema: str | None = None) -> Data
     return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")).drop("attempt")
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
+def run_available(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None
+) -> None:
     """Runs a query over all data its source holds now, then stops.
 
     The query keeps its state in RocksDB (a checkpoint started with another
     store keeps that one). The checkpoint folder makes a second call
     continue after the last committed micro-batch."""
-    conf = SparkSession.getActiveSession().conf
+    conf = spark.conf
     before = conf.get(STATE_STORE_KEY, None)
     conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     try:

@@ -44,12 +44,12 @@ def feed_files(spark, sf001, tmp_path_factory):
 def test_dedup_and_pool_streams_equal_batch(spark, feed_files, tmp_path):
     feed, folder = feed_files
     stream = table_stream(spark, folder, "url_feed", max_files_per_trigger=1)
-    run_available(FS.dedup_urls_writer(stream, f"{tmp_path}/dedup"), f"{tmp_path}/ck1")
+    run_available(spark, FS.dedup_urls_writer(stream, f"{tmp_path}/dedup"), f"{tmp_path}/ck1")
     got = read_sink(spark, f"{tmp_path}/dedup")
     assert got.select(BATCH_COLUMN).distinct().count() > 1
     want = FR.feed_frontier(feed).select(*FS.DEDUP_COLUMNS)
     assert sorted(got.select(*FS.DEDUP_COLUMNS).collect()) == sorted(want.collect())
-    run_available(FS.url_pool_writer(stream, f"{tmp_path}/pool"), f"{tmp_path}/ck2")
+    run_available(spark, FS.url_pool_writer(stream, f"{tmp_path}/pool"), f"{tmp_path}/ck2")
     pool = read_sink(spark, f"{tmp_path}/pool").select("pool_host", "path", "first_seq")
     assert sorted(pool.collect()) == sorted(P.build_url_pool(feed).select("pool_host", "path", "first_seq").collect())
 
@@ -61,11 +61,11 @@ def test_dedup_restart_does_not_repeat(spark, sf001, tmp_path):
     mid = (lo + hi) // 2
     feed.where(F.col("feed_seq") <= mid).coalesce(1).write.parquet(f"{src}/part=a")
     stream = table_stream(spark, src, "url_feed")
-    run_available(FS.dedup_urls_writer(stream, f"{tmp_path}/sink"), f"{tmp_path}/ck")
+    run_available(spark, FS.dedup_urls_writer(stream, f"{tmp_path}/sink"), f"{tmp_path}/ck")
     time.sleep(0.05)
     feed.where(F.col("feed_seq") > mid).coalesce(1).write.parquet(f"{src}/part=b")
     stream = table_stream(spark, src, "url_feed")
-    run_available(FS.dedup_urls_writer(stream, f"{tmp_path}/sink"), f"{tmp_path}/ck")
+    run_available(spark, FS.dedup_urls_writer(stream, f"{tmp_path}/sink"), f"{tmp_path}/ck")
     got = read_sink(spark, f"{tmp_path}/sink")
     assert got.count() == got.select("url").distinct().count() == feed.select("url").distinct().count()
     want = FR.feed_frontier(feed).select("url", "feed_seq")
@@ -86,7 +86,7 @@ def test_pacing_stream_equals_batch(spark, feed_files, tmp_path):
     new = spark.readStream.schema(f"{FS.DEDUP_SCHEMA}, {BATCH_COLUMN} bigint").option("maxFilesPerTrigger", 1) \
         .parquet(src)
     w = pace_stream(new, 0.5).writeStream.outputMode("append").format("parquet").option("path", f"{tmp_path}/paced")
-    run_available(w, f"{tmp_path}/ck")
+    run_available(spark, w, f"{tmp_path}/ck")
     got = {r.url: r.not_before for r in spark.read.parquet(f"{tmp_path}/paced").collect()}
     rows = frontier.select("url", "host", "feed_seq", F.unix_micros("discovered_at").alias("a")).collect()
     assert len(got) == len(rows)
@@ -107,11 +107,11 @@ def test_fetch_metric_streams_equal_batch(spark, sf001, tmp_path):
     folder = str(tmp_path / "log")
     split_into_files(log, "attempt_id", 3, folder)
     stream = table_stream(spark, folder, "fetch_log", max_files_per_trigger=1)
-    run_available(FL.window_counters_writer(stream, f"{tmp_path}/win"), f"{tmp_path}/ck1")
+    run_available(spark, FL.window_counters_writer(stream, f"{tmp_path}/win"), f"{tmp_path}/ck1")
     got = FL.current_windows(read_sink(spark, f"{tmp_path}/win"))
     want = window_counters(attempts(log)).select(*got.columns)
     assert sorted(got.collect()) == sorted(want.collect())
-    run_available(FL.log_lines_writer(stream, f"{tmp_path}/lines"), f"{tmp_path}/ck2")
+    run_available(spark, FL.log_lines_writer(stream, f"{tmp_path}/lines"), f"{tmp_path}/ck2")
     lines = spark.read.parquet(f"{tmp_path}/lines")
     assert lines.count() == lines.select("attempt_id").distinct().count() == log.select("attempt_id").distinct().count()
 
@@ -129,7 +129,7 @@ def test_pacing_restart_continues_from_state(spark, feed_files, tmp_path):
             f"{src}/part={k}")
         new = spark.readStream.schema(schema).parquet(src)
         w = pace_stream(new, 0.5).writeStream.outputMode("append").format("parquet").option("path", f"{tmp_path}/out")
-        run_available(w, f"{tmp_path}/ck")
+        run_available(spark, w, f"{tmp_path}/ck")
 
     run(F.col("feed_seq") <= mid, 0)
     run(F.col("feed_seq") > mid, 1)
