@@ -143,3 +143,34 @@ def test_pacing_restart_continues_from_state(spark, feed_files, tmp_path):
         t = r.a if r.host not in last else max(r.a, last[r.host] + 500_000)
         last[r.host] = t
         assert (by_feed[r.url].replace(tzinfo=dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1) == t
+
+
+def test_metric_log_and_pool_streams_restart(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "fetch_log")
+    feed = read_table(spark, sf001, "url_feed")
+    src_log, src_feed = str(tmp_path / "log"), str(tmp_path / "feed")
+    lo, hi = log.agg(F.min("attempt_id"), F.max("attempt_id")).first()
+    flo, fhi = feed.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+
+    def run_all():
+        logs = table_stream(spark, src_log, "fetch_log")
+        run_available(spark, FL.window_counters_writer(logs, f"{tmp_path}/win"), f"{tmp_path}/ck_win")
+        run_available(spark, FL.log_lines_writer(table_stream(spark, src_log, "fetch_log"), f"{tmp_path}/lines"),
+                      f"{tmp_path}/ck_lines")
+        run_available(spark, FS.url_pool_writer(table_stream(spark, src_feed, "url_feed"), f"{tmp_path}/pool"),
+                      f"{tmp_path}/ck_pool")
+
+    log.where(F.col("attempt_id") <= (lo + hi) // 2).coalesce(1).write.parquet(f"{src_log}/part=a")
+    feed.where(F.col("feed_seq") <= (flo + fhi) // 2).coalesce(1).write.parquet(f"{src_feed}/part=a")
+    run_all()
+    time.sleep(0.05)
+    log.where(F.col("attempt_id") > (lo + hi) // 2).coalesce(1).write.parquet(f"{src_log}/part=b")
+    feed.where(F.col("feed_seq") > (flo + fhi) // 2).coalesce(1).write.parquet(f"{src_feed}/part=b")
+    run_all()
+    got = FL.current_windows(read_sink(spark, f"{tmp_path}/win"))
+    want = window_counters(attempts(log)).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    assert lines.count() == lines.select("attempt_id").distinct().count() == log.select("attempt_id").distinct().count()
+    pool = read_sink(spark, f"{tmp_path}/pool").select("pool_host", "path", "first_seq")
+    assert sorted(pool.collect()) == sorted(P.build_url_pool(feed).select("pool_host", "path", "first_seq").collect())
