@@ -413,7 +413,10 @@ def collect_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
     pool = first_discovery(pool_keys(links).select("pool_host", "path", "depth", "ord", "link_pos"),
                            ["depth", "ord", "link_pos"])
     pool = spark.read.parquet(_save(pool.select("pool_host", "pos", "path"), f"{work_dir}/pool_rows"))
-    write_pool_document(pool.withColumnRenamed("pool_host", "host"), f"{work_dir}/url_pool.json")
+    from crawlframe.session import output_dir
+
+    target = output_dir(spark, f"collected-pool-{run_id}", table_dir)
+    write_pool_document(pool.withColumnRenamed("pool_host", "host"), target)
     total, hosts = pool.agg(F.count(F.lit(1)), F.countDistinct("pool_host")).first()
     return pool.select(
         "pool_host", "pos", "path", F.lit(total).cast("long").alias("total"), F.lit(hosts).cast("long").alias("hosts")

@@ -102,14 +102,14 @@ def fetch_snapshot_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def url_pool_from_snapshots_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pool of distinct discovered paths per host over the current store,
-    saved as a pool document under a new work folder."""
-    from crawlframe.session import new_work_dir
+    saved as the new version of this input's pool document."""
+    from crawlframe.session import new_work_dir, output_dir
     from crawlframe.sources.pool_files import write_pool_document
 
     work = new_work_dir(spark, "store-pool")
     P.pool_from_edges(S.store_edges(parsed(spark, table_dir))).write.parquet(f"{work}/pool_rows")
     pool = spark.read.parquet(f"{work}/pool_rows")
-    write_pool_document(pool.withColumnRenamed("pool_host", "host"), f"{work}/url_pool.json")
+    write_pool_document(pool.withColumnRenamed("pool_host", "host"), output_dir(spark, "store-pool", table_dir))
     return pool.select("pool_host", "pos", "path")
 
 

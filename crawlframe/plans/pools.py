@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators import pool as P
-from crawlframe.session import new_work_dir
+from crawlframe.session import output_dir
 from crawlframe.sources.pool_files import check_document_sizes, write_pool_documents
 from crawlframe.sources.tables import read_table
 
@@ -69,12 +69,11 @@ def load_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def save_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every pool as one document {total, hosts, urls_by_host}, written as
-    JSON per pool under a new work folder."""
+    JSON per pool, as the new version of this input's pool documents."""
     pools = _pools(spark, table_dir)
     check_document_sizes(pools)
     docs = P.pool_documents(pools)
-    target = f"{new_work_dir(spark, 'pools')}/documents"
-    write_pool_documents(docs, target)
+    write_pool_documents(docs, output_dir(spark, "pool-documents", table_dir))
     return docs.select("pool_name", "total", "hosts", "urls_by_host")
 
 

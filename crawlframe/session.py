@@ -3,6 +3,7 @@ workers, and per-job work folders under the cluster's checkpoint folder."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -77,6 +78,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A stable folder under the checkpoint root for output `name` derived
+    from the input folder `source`: a job run again on the same input writes
+    a new version there instead of a new folder."""
+    # Spark adds a per-application folder under the configured one; stable
+    # outputs live beside those, in the configured folder itself.
+    base = checkpoint_root(spark).rsplit("/", 1)[0]
+    return f"{base}/crawlframe-outputs/{name}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def materialize(df):
     """`df` computed once and written to the checkpoint folder, with its
     lineage cut: for an intermediate that several branches of a plan read,

@@ -117,3 +117,18 @@ def test_simulated_link_counts(spark, data_root):
     assert rows["n"] >= 10_000
     assert abs(rows["mean"] - rows["mid"]) <= 0.02 * rows["mid"]
     assert rows["out"] == 0 and rows["too_many"] == 0
+
+
+def test_pool_document_is_replaced_by_a_rerun(spark, sf0001):
+    from crawlframe.session import output_dir
+    from crawlframe.sources import pool_files as PF
+    from crawlframe.sources.versioned import VersionedTable
+
+    target = output_dir(spark, "store-pool", sf0001)
+    before = VersionedTable(spark, target).current() or 0
+    rows = LJ.url_pool_from_snapshots_job(spark, sf0001).collect()
+    LJ.url_pool_from_snapshots_job(spark, sf0001)
+    assert VersionedTable(spark, target).current() == before + 2
+    doc = PF.read_pool_document(spark, target).collect()
+    assert sorted((r.host, r.pos, r.path) for r in doc) == sorted((r.pool_host, r.pos, r.path) for r in rows)
+    assert {r.total for r in doc} == {len(rows)}
