@@ -414,8 +414,9 @@ def collect_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
                            ["depth", "ord", "link_pos"])
     pool = spark.read.parquet(_save(pool.select("pool_host", "pos", "path"), f"{work_dir}/pool_rows"))
     from crawlframe.session import output_dir
+    from crawlframe.sources.tables import table_path
 
-    target = output_dir(spark, f"collected-pool-{run_id}", table_dir)
+    target = output_dir(spark, f"collected-pool-{run_id}", table_path(table_dir, "page_snapshots"))
     write_pool_document(pool.withColumnRenamed("pool_host", "host"), target)
     total, hosts = pool.agg(F.count(F.lit(1)), F.countDistinct("pool_host")).first()
     return pool.select(

@@ -189,12 +189,15 @@ def distinct_urls_approx_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def merge_seen_set_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The seen set after merging the feed in four feed_seq batches."""
+    """The seen set after merging the feed in four feed_seq batches; a
+    rerun on the same input finds its batches applied and changes nothing."""
+    from crawlframe.session import output_dir
     from crawlframe.sources.seen_set import SeenSet
+    from crawlframe.sources.tables import table_path
 
     feed = _feed(spark, table_dir)
     lo, hi = feed.agg(F.min("feed_seq"), F.max("feed_seq")).first()
-    seen = SeenSet.create(spark)
+    seen = SeenSet.create(spark, output_dir(spark, "seen-set", table_path(table_dir, "url_feed")))
     if lo is not None:
         step = (hi - lo) // 4 + 1
         for k in range(4):

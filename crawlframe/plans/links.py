@@ -11,7 +11,7 @@ from crawlframe.functions.urls import sql_host, sql_path_key, sql_pool_host, url
 from crawlframe.operators import links as L
 from crawlframe.operators import pool as P
 from crawlframe.operators import store as S
-from crawlframe.sources.tables import read_table
+from crawlframe.sources.tables import read_table, table_path
 
 # SQL of the result: URL keys of every feed row.
 URL_KEYS_SQL = f"""
@@ -77,12 +77,13 @@ STORE_BATCHES = 4
 
 def upsert_latest_snapshots_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The page store: one current response per URL, built by merging the
-    snapshots in snap_id batches into a versioned store table."""
-    from crawlframe.session import new_work_dir
+    snapshots in snap_id batches into a versioned store table; a rerun on
+    the same input finds its batches applied and changes nothing."""
+    from crawlframe.session import output_dir
     from crawlframe.sources.page_store import PageStore
 
     snaps = read_table(spark, table_dir, "page_snapshots")
-    page_store = PageStore(spark, new_work_dir(spark, "page-store"))
+    page_store = PageStore(spark, output_dir(spark, "page-store", table_path(table_dir, "page_snapshots")))
     lo, hi = snaps.agg(F.min("snap_id"), F.max("snap_id")).first()
     if lo is None:
         return store(spark, table_dir).select(*S.STORE_COLUMNS)
@@ -109,7 +110,7 @@ def url_pool_from_snapshots_job(spark: SparkSession, table_dir: str) -> DataFram
     work = new_work_dir(spark, "store-pool")
     P.pool_from_edges(S.store_edges(parsed(spark, table_dir))).write.parquet(f"{work}/pool_rows")
     pool = spark.read.parquet(f"{work}/pool_rows")
-    write_pool_document(pool.withColumnRenamed("pool_host", "host"), output_dir(spark, "store-pool", table_dir))
+    write_pool_document(pool.withColumnRenamed("pool_host", "host"), output_dir(spark, "store-pool", table_path(table_dir, "page_snapshots")))
     return pool.select("pool_host", "pos", "path")
 
 

@@ -286,13 +286,14 @@ FROM fetch_log GROUP BY ALL
 
 
 def dedup_fetch_log_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Ingests the fetch log into a new clean attempt table (partitioned by
-    run_id, copies folded into dup_copies) and returns the table."""
-    from crawlframe.session import new_work_dir
+    """Ingests the fetch log into the clean attempt table of this input
+    (partitioned by run_id, copies folded into dup_copies) and returns the
+    table; ingesting the same file again adds nothing."""
+    from crawlframe.session import output_dir
     from crawlframe.sources.attempts import AttemptTable
     from crawlframe.sources.tables import table_path
 
-    table = AttemptTable(spark, new_work_dir(spark, "attempts"))
+    table = AttemptTable(spark, output_dir(spark, "attempts", table_path(table_dir, "fetch_log")))
     table.ingest([table_path(table_dir, "fetch_log")])
     return table.read().select(
         "attempt_id", "run_id", "url", "host", "status", "error", "duration", "link_count", "started_at", "finished_at",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe.operators import pool as P
 from crawlframe.session import output_dir
 from crawlframe.sources.pool_files import check_document_sizes, write_pool_documents
-from crawlframe.sources.tables import read_table
+from crawlframe.sources.tables import read_table, table_path
 
 # Seed and draw count of the registered sampling jobs.
 SAMPLE_SEED = 42
@@ -73,7 +73,7 @@ def save_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
     pools = _pools(spark, table_dir)
     check_document_sizes(pools)
     docs = P.pool_documents(pools)
-    write_pool_documents(docs, output_dir(spark, "pool-documents", table_dir))
+    write_pool_documents(docs, output_dir(spark, "pool-documents", table_path(table_dir, "url_pools")))
     return docs.select("pool_name", "total", "hosts", "urls_by_host")
 
 

@@ -80,12 +80,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def output_dir(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder under the checkpoint root for output `name` derived
-    from the input folder `source`: a job run again on the same input writes
-    a new version there instead of a new folder."""
+    from the input file or folder `source`: a job run again on the same,
+    unchanged input writes there again (a new version, or nothing when its
+    batches were applied already). The input's size and modification time
+    are part of the key, so a changed input gets a new folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    key = f"{fs.makeQualified(p).toString()}|{status.getLen()}|{status.getModificationTime()}"
     # Spark adds a per-application folder under the configured one; stable
     # outputs live beside those, in the configured folder itself.
     base = checkpoint_root(spark).rsplit("/", 1)[0]
-    return f"{base}/crawlframe-outputs/{name}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{base}/crawlframe-outputs/{name}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def materialize(df):
