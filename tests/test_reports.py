@@ -124,7 +124,9 @@ def test_pool_document_is_replaced_by_a_rerun(spark, sf0001):
     from crawlframe.sources import pool_files as PF
     from crawlframe.sources.versioned import VersionedTable
 
-    target = output_dir(spark, "store-pool", sf0001)
+    from crawlframe.sources.tables import table_path
+
+    target = output_dir(spark, "store-pool", table_path(sf0001, "page_snapshots"))
     before = VersionedTable(spark, target).current() or 0
     rows = LJ.url_pool_from_snapshots_job(spark, sf0001).collect()
     LJ.url_pool_from_snapshots_job(spark, sf0001)
