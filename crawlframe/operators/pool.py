@@ -134,17 +134,22 @@ def draw_from_entries(draws: DataFrame, entries: DataFrame, seed: int, draw_cols
     `draws` has `pool_name` and the key columns `draw_cols`; `entries` comes
     from `indexed_entries`. A draw landing on a host without paths yields no
     row. Returns draw_cols, host and url ('https://' + host + path).
+
+    Paths are exploded once into (pool, entry, position) rows and each draw
+    is matched to its path by an equi-join, so a host holding most of a
+    pool's paths never has its path list copied per draw.
     """
     keys = [F.col(c) for c in draw_cols]
     n_hosts = entries.select("pool_name", "n_hosts").distinct()
+    sizes = entries.select("pool_name", "host_idx", "host", F.size("paths").alias("n_paths"))
     picked = draws.join(n_hosts, "pool_name").withColumn(
         "host_idx", F.pmod(unit_hash(seed, F.lit("host"), *keys), F.col("n_hosts"))
     )
-    hit = picked.join(entries.drop("n_hosts"), ["pool_name", "host_idx"])
-    hit = hit.where(F.size("paths") > 0).withColumn(
-        "path", F.element_at("paths", (F.pmod(unit_hash(seed, F.lit("path"), *keys), F.size("paths")) + 1).cast("int"))
-    )
-    return hit.select(*draw_cols, "host", F.concat(F.lit("https://"), F.col("host"), F.col("path")).alias("url"))
+    hit = picked.join(sizes, ["pool_name", "host_idx"]).where(F.col("n_paths") > 0)
+    hit = hit.withColumn("path_idx", F.pmod(unit_hash(seed, F.lit("path"), *keys), F.col("n_paths")).cast("int"))
+    paths = entries.select("pool_name", "host_idx", F.posexplode("paths").alias("path_idx", "path"))
+    got = hit.join(paths, ["pool_name", "host_idx", "path_idx"])
+    return got.select(*draw_cols, "host", F.concat(F.lit("https://"), F.col("host"), F.col("path")).alias("url"))
 
 
 def sample_links(pools: DataFrame, pool_name: str, count: int, seed: int) -> DataFrame:
