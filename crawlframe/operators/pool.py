@@ -119,36 +119,50 @@ def host_path_rank(seed: int | Column) -> Column:
     return unit_hash(seed, F.col("host"), F.col("path"))
 
 
+def _one_pool(pools: DataFrame, pool_name: str | None) -> DataFrame:
+    return pools if pool_name is None else pools.where(F.col("pool_name") == pool_name)
+
+
 def indexed_entries(pools: DataFrame, pool_name: str | None = None) -> DataFrame:
-    """Pool entries numbered 0..n-1 by entry_id within their pool, with `n`."""
-    one = pools if pool_name is None else pools.where(F.col("pool_name") == pool_name)
-    one = one.select("pool_name", "entry_id", "host", "paths")
+    """Pool entries numbered 0..n-1 by entry_id within their pool: pool_name,
+    entry_id, host, n_paths, host_idx and n_hosts. Path lists stay behind,
+    so the ranking never moves them."""
+    one = _one_pool(pools, pool_name).select("pool_name", "entry_id", "host", F.size("paths").alias("n_paths"))
     ranked = row_index(one, ["pool_name"], ["entry_id"], out="host_idx")
     counts = one.groupBy("pool_name").agg(F.count(F.lit(1)).alias("n_hosts"))
     return ranked.join(counts, "pool_name")
 
 
-def draw_from_entries(draws: DataFrame, entries: DataFrame, seed: int, draw_cols: list[str]) -> DataFrame:
+def entry_paths(pools: DataFrame, pool_name: str | None = None) -> DataFrame:
+    """One row per path element: pool_name, entry_id, path_idx (0-based), path."""
+    return _one_pool(pools, pool_name).select(
+        "pool_name", "entry_id", F.posexplode("paths").alias("path_idx", "path")
+    ).withColumn("path_idx", F.col("path_idx").cast("int"))
+
+
+def draw_from_entries(
+    draws: DataFrame, entries: DataFrame, paths: DataFrame, seed: int, draw_cols: list[str]
+) -> DataFrame:
     """Each draw row picks a uniform entry, then a uniform path of it.
 
     `draws` has `pool_name` and the key columns `draw_cols`; `entries` comes
-    from `indexed_entries`. A draw landing on a host without paths yields no
-    row. Returns draw_cols, host and url ('https://' + host + path).
+    from `indexed_entries` and `paths` from `entry_paths`. A draw landing on
+    a host without paths yields no row. Returns draw_cols, host and url
+    ('https://' + host + path).
 
-    Paths are exploded once into (pool, entry, position) rows and each draw
-    is matched to its path by an equi-join, so a host holding most of a
-    pool's paths never has its path list copied per draw.
+    Each draw is matched to its path by an equi-join on (pool, entry,
+    position), so a host holding most of a pool's paths never has its path
+    list copied per draw.
     """
     keys = [F.col(c) for c in draw_cols]
     n_hosts = entries.select("pool_name", "n_hosts").distinct()
-    sizes = entries.select("pool_name", "host_idx", "host", F.size("paths").alias("n_paths"))
+    sizes = entries.select("pool_name", "host_idx", "entry_id", "host", "n_paths")
     picked = draws.join(n_hosts, "pool_name").withColumn(
         "host_idx", F.pmod(unit_hash(seed, F.lit("host"), *keys), F.col("n_hosts"))
     )
     hit = picked.join(sizes, ["pool_name", "host_idx"]).where(F.col("n_paths") > 0)
     hit = hit.withColumn("path_idx", F.pmod(unit_hash(seed, F.lit("path"), *keys), F.col("n_paths")).cast("int"))
-    paths = entries.select("pool_name", "host_idx", F.posexplode("paths").alias("path_idx", "path"))
-    got = hit.join(paths, ["pool_name", "host_idx", "path_idx"])
+    got = hit.join(paths, ["pool_name", "entry_id", "path_idx"])
     return got.select(*draw_cols, "host", F.concat(F.lit("https://"), F.col("host"), F.col("path")).alias("url"))
 
 
@@ -156,8 +170,9 @@ def sample_links(pools: DataFrame, pool_name: str, count: int, seed: int) -> Dat
     """`count` host-balanced draws with replacement from one pool."""
     spark = pools.sparkSession
     entries = indexed_entries(pools, pool_name)
+    paths = entry_paths(pools, pool_name)
     draws = spark.range(count).select(F.col("id").alias("draw"), F.lit(pool_name).alias("pool_name"))
-    return draw_from_entries(draws, entries, seed, ["draw"]).select("draw", "host", "url")
+    return draw_from_entries(draws, entries, paths, seed, ["draw"]).select("draw", "host", "url")
 
 
 def sample_host_links(pools: DataFrame, pool_name: str, hosts: DataFrame | Iterable[str], count: int, seed: int) -> DataFrame:
@@ -201,7 +216,7 @@ def simulated_page_links(attempts: DataFrame, runs: DataFrame, pools: DataFrame,
         "attempt_id", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"), F.lit(pool_name).alias("pool_name")
     )
     entries = indexed_entries(pools, pool_name)
-    got = draw_from_entries(draws, entries, seed, ["attempt_id", "j"])
+    got = draw_from_entries(draws, entries, entry_paths(pools, pool_name), seed, ["attempt_id", "j"])
     lists = got.groupBy("attempt_id").agg(F.array_sort(F.collect_list(F.struct("j", "url"))).alias("__l"))
     out = sized.select("attempt_id", "n").join(lists, "attempt_id", "left")
     return out.select(
