@@ -185,8 +185,8 @@ def sample_host_links(pools: DataFrame, pool_name: str, hosts: DataFrame | Itera
     if not isinstance(hosts, DataFrame):
         hosts = spark.createDataFrame([(h,) for h in hosts], "host string")
     wanted = hosts.select("host").distinct()
-    one = pools.where(F.col("pool_name") == pool_name).join(wanted, "host", "left_semi")
-    paths = one.select("host", F.explode("paths").alias("path")).distinct()
+    exploded = pools.where(F.col("pool_name") == pool_name).select("host", F.explode("paths").alias("path"))
+    paths = exploded.join(wanted, "host", "left_semi").distinct()
     paths = paths.withColumn("__h", host_path_rank(seed))
     w = Window.partitionBy("host").orderBy("__h", "path")
     top = paths.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= F.lit(int(count)))
