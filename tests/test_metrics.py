@@ -86,6 +86,7 @@ def test_peaks_match_a_sweep(log):
 
 
 def test_classification_cases(spark):
+    # Made-up attempts, one per response case.
     cases = spark.createDataFrame(
         [(1, 200, None), (2, 204, None), (3, 404, None), (4, 0, "reset"), (5, 0, "")],
         "attempt_id long, status int, error string",
@@ -96,6 +97,7 @@ def test_classification_cases(spark):
 
 
 def test_log_line_format(spark):
+    # Made-up attempts covering each line form and two-decimal rounding.
     rows = spark.createDataFrame(
         [(1, 1, "https://a.test/x", 200, None, 0.25, 7, 1), (2, 1, "https://a.test/é", 0, "", 0.125, 0, 2),
          (3, 1, "https://a.test/y", 0, "reset", 10.0, 0, 3), (4, 1, "https://a.test/z", 404, None, 0.145, 0, 4)],
