@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from crawlframe.functions.sizing import broadcast_if_small
 from crawlframe.session import checkpoint_root
 
+# Rows one task may merge for a top-k: a smaller k x partitions uses Spark's
+# top-k, a larger one ranks by range instead.
+TOP_K_MERGE_ROWS = 2_000_000
 # Widest piece: one hour of microseconds.
 PIECE_US = 3_600_000_000
 # Rows a piece should hold at most, so one task's sort stays small.
@@ -69,6 +72,18 @@ def row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Col
     return joined.withColumn(out, F.col("__off") + F.col("__oid") - F.col("__first")).drop("__oid", "__part", "__first", "__off")
 
 
+def first_rows(df: DataFrame, order_cols: Sequence[Column | str], k: int) -> DataFrame:
+    """The first `k` rows of `df` in the given order.
+
+    When k times the partition count is at most `TOP_K_MERGE_ROWS`, Spark's
+    top-k runs (each task keeps its best k and one task merges them);
+    otherwise rows are ranked with `row_index`, so no task gathers them."""
+    k = max(0, int(k))
+    if k * df.rdd.getNumPartitions() <= TOP_K_MERGE_ROWS:
+        return df.orderBy(*order_cols).limit(k)
+    return row_index(df, [], order_cols, out="__first_rank").where(F.col("__first_rank") < F.lit(k)).drop("__first_rank")
+
+
 def with_pieces(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.functions.ordering import row_index, running_max, running_sum, with_pieces
+from crawlframe.functions.ordering import first_rows, row_index, running_max, running_sum, with_pieces
 from crawlframe.functions.urls import url_host
 from crawlframe.session import materialize
 
@@ -182,13 +182,11 @@ def pace_by_host(frontier: DataFrame, host_state: DataFrame | None = None, delay
 
 
 def limit_pages(frontier: DataFrame, max_pages: int, already: int = 0) -> DataFrame:
-    """The first max(0, max_pages - already) rows by (depth, feed_seq).
-
-    Ranked with `row_index` over a range-sorted copy, so no single task
-    gathers the budget's rows."""
+    """The first max(0, max_pages - already) rows by (depth, feed_seq): a
+    top-k for modest budgets, a range-ranked cut for large ones (see
+    `first_rows`), so no task gathers more than a bounded number of rows."""
     k = max(0, int(max_pages) - int(already))
-    ranked = row_index(frontier.select("url", "depth", "feed_seq"), [], ["depth", "feed_seq"], out="__r")
-    return ranked.where(F.col("__r") < F.lit(k)).select("url", "depth", "feed_seq")
+    return first_rows(frontier.select("url", "depth", "feed_seq"), ["depth", "feed_seq"], k)
 
 
 def unfetched_discoveries(feed: DataFrame, log: DataFrame) -> DataFrame:

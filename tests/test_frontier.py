@@ -101,12 +101,18 @@ def test_dedup_is_idempotent_and_partition_free(spark):
         assert again.count() == 0
 
 
-def test_limit_pages_is_breadth_first(spark):
+def test_limit_pages_is_breadth_first(spark, monkeypatch):
+    from crawlframe.functions import ordering
+
     rows = [(f"u{i}", i % 3, 100 - i) for i in range(30)]
-    f = spark.createDataFrame(rows, "url string, depth int, feed_seq long")
-    got = [(r.depth, r.feed_seq) for r in FR.limit_pages(f, 12, already=2).orderBy("depth", "feed_seq").collect()]
-    assert got == sorted((d, s) for _, d, s in rows)[:10]
-    assert FR.limit_pages(f, 5, already=9).count() == 0
+    f = spark.createDataFrame(rows, "url string, depth int, feed_seq long").repartition(3)
+    want = sorted((d, s) for _, d, s in rows)[:10]
+    for merge_rows in (ordering.TOP_K_MERGE_ROWS, 0):
+        # Both the top-k path and the range-ranked path for large budgets.
+        monkeypatch.setattr(ordering, "TOP_K_MERGE_ROWS", merge_rows)
+        got = [(r.depth, r.feed_seq) for r in FR.limit_pages(f, 12, already=2).orderBy("depth", "feed_seq").collect()]
+        assert got == want
+        assert FR.limit_pages(f, 5, already=9).count() == 0
 
 
 def test_seen_set_merges_in_any_order_once(spark, sf0001, tmp_path):

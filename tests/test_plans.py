@@ -76,3 +76,7 @@ def test_crawl_anti_join_reads_the_bucketed_seen_set(spark, sf0001, tmp_path):
         assert len(exchange_inputs(text)) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_modest_budget_is_a_top_k(spark, sf001):
+    assert "TakeOrderedAndProject" in plan(FJ.limit_pages_job(spark, sf001))
