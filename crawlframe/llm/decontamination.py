@@ -32,11 +32,14 @@ UNITS = (
 
 def _templates(text: Column) -> tuple[Column, Column]:
     """The words of `text` and, in step, their templates."""
-    text = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x20]+", " "))
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x1F]+", " ")
+    text = F.trim(F.regexp_replace(text, " {2,}", " "))
     # A capitalised word that follows a lower-case word or comma is a name.
-    marked = F.regexp_replace(text, r"(?<=\p{Ll},? )\p{Lu}\p{Ll}[\p{L}'’-]*", NAME)
-    marked = F.regexp_replace(marked, r"(?<![^ (\[$€£-])[0-9][0-9.,:/]*", NUMBER)
-    marked = F.regexp_replace(marked, rf"(?<={NUMBER} )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
+    # What stands before a match is looked at after its first character, which
+    # rules out most places at once.
+    marked = F.regexp_replace(text, r"\p{Lu}(?<=\p{Ll},? .)\p{Ll}[\p{L}'’-]*", NAME)
+    marked = F.regexp_replace(marked, r"[0-9](?<![^ (\[$€£-].)[0-9.,:/]*", NUMBER)
+    marked = F.regexp_replace(marked, rf"{NUMBER} (?:{UNITS})(?![\p{{L}}\p{{N}}])", f"{NUMBER} {UNIT}")
     plain = F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NUMBER}{NAME}{UNIT} ]+", "")
     return F.split(text, " "), F.split(plain, " ")
 
@@ -45,9 +48,15 @@ def _windows(rows: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, at, hash, words, templates) for every window of `text`."""
     words, templates = _templates(F.col("text"))
     rows = rows.select(*keys, words.alias("words"), templates.alias("templates"))
-    starts = F.sequence(F.lit(1), F.size("templates") - (WIDTH - 1))
-    hashes = F.when(F.size("templates") >= WIDTH, F.transform(starts, lambda i: F.xxhash64(F.slice("templates", i, WIDTH))))
-    return rows.select(*keys, "words", "templates", F.posexplode(hashes).alias("at", "hash"))
+    rows = rows.select("*", F.transform("templates", lambda t: F.xxhash64(t)).alias("hashes"))
+    starts = F.sequence(F.lit(1), F.size("hashes") - (WIDTH - 1))
+    hashes = F.when(F.size("hashes") >= WIDTH, F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WIDTH))))
+    # Not posexplode: Spark would infer a filter from it that computes every
+    # template once more. The row left for a short text has a null hash.
+    # The hashes are a column of their own first, so that rows are generated
+    # and joined in compiled code, which copies no array for an unmatched row.
+    rows = rows.select(*keys, "words", "templates", hashes.alias("hashes"))
+    return rows.select(*keys, "words", "templates", F.posexplode_outer("hashes").alias("at", "hash"))
 
 
 def _slots(at: Column) -> Column:
