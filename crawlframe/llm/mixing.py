@@ -41,7 +41,7 @@ def source_targets(sources: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
     order = all_rows.orderBy("__full_at", F.col("source").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     rest = F.sum("source_size").over(all_rows) - F.coalesce(F.sum("__cap").over(before), F.lit(0.0))
-    rows = rows.withColumn("__level", rest / F.sum("__w").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    rows = rows.withColumn("__level", F.try_divide(rest, F.sum("__w").over(order.rowsBetween(0, Window.unboundedFollowing))))
     level = F.max(F.when(F.col("__full_at") > F.col("__level"), F.col("__level"))).over(all_rows)
     target = F.when(F.col("__full_at") > F.col("__level"), level * F.col("__w")).otherwise(F.col("__cap"))
     return rows.withColumn("target", F.coalesce(target, F.lit(0.0))).drop("__w", "__cap", "__full_at", "__level")
@@ -52,7 +52,7 @@ def _time_of(share: Column) -> Column:
     inverse of the integral of its weight line, from 0 to 1."""
     start, end = F.col("start"), F.col("end")
     root = start + F.sqrt(F.greatest(start * start + share * (end * end - start * start), F.lit(0.0)))
-    return F.least(F.lit(1.0), F.coalesce(share * (start + end) / F.nullif(root, F.lit(0.0)), F.lit(0.0)))
+    return F.least(F.lit(1.0), F.coalesce(F.try_divide(share * (start + end), root), F.lit(0.0)))
 
 
 def default_schedule(sources: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def mix(docs: DataFrame, schedule: DataFrame | None = None, max_passes: int = MA
     def one_pass(p: Column) -> Column:
         begin = p * F.col("source_size") + F.col("__end") - F.col("size")
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - begin))
-        return F.struct(_time_of((begin + words / 2) / F.col("target")).alias("position"), words.alias("words"))
+        return F.struct(_time_of(F.try_divide(begin + words / 2, F.col("target"))).alias("position"), words.alias("words"))
 
     passes = F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda p: one_pass(p.cast("long")))
     rows = rows.withColumn("passes", F.filter(passes, lambda x: x["words"] > 0))
