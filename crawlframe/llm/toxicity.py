@@ -90,7 +90,7 @@ def _fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int) -> tuple[np.ndar
     mean, square = np.zeros(len(w) + grades - 1), np.zeros(len(w) + grades - 1)
     for step in range(1, STEPS + 1):
         # Chances that the grade is at most k, with 0 before the first grade.
-        most = np.column_stack([np.zeros(len(x)), _logistic(thresholds - (x @ w)[:, None]), np.ones(len(x))])
+        most = np.column_stack([np.zeros(len(x)), _logistic(thresholds - (x @ w.astype(x.dtype))[:, None]), np.ones(len(x))])
         high, low = most[rows, grade + 1], most[rows, grade]
         chance = np.maximum(high - low, 1e-9)
         by_row = 1 - high - low
@@ -98,7 +98,7 @@ def _fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int) -> tuple[np.ndar
             (np.where(grade == k, -high * (1 - high), 0) + np.where(grade == k + 1, low * (1 - low), 0)) @ (1 / chance)
             for k in range(grades - 1)
         ])
-        slope = np.concatenate([x.T @ by_row, by_threshold]) / len(x)
+        slope = np.concatenate([by_row.astype(x.dtype) @ x, by_threshold]) / len(x)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
         w = w - move[: len(w)]
