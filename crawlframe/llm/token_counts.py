@@ -142,24 +142,35 @@ def edited_tree(text: Column, tree: Column, edits: Column, ranks: bytes) -> Colu
     return apply(text, tree, edits)
 
 
-def edits_of(old: Column, new: Column, replaced: Column) -> Column:
-    """Where `new` differs from `old`, given the replaced values in order as
-    (value, pseudonym), as edits for `edited_tree`."""
+def edits_between(old: str, new: str, replaced: list[dict]) -> list[dict]:
+    """Where `new` differs from `old`, given the replaced values in order."""
+    edits, at, shift = [], 0, 0
+    for change in replaced:
+        value, other = change["value"], change["pseudonym"]
+        at = old.index(value, at)
+        while not new.startswith(other, at + shift):
+            at = old.index(value, at + 1)
+        edits.append({"start": at, "end": at + len(value), "new": other})
+        at, shift = at + len(value), shift + len(other) - len(value)
+    return edits
+
+
+def recounted(old: Column, new: Column, replaced: Column, ranks: bytes) -> Column:
+    """Tokens of `old` and, through its tree, of `new`, which came from it by
+    replacing values. For texts that are edited as they are first counted; one
+    pass then needs no tree column. See `edited_tree` for `encoded`."""
     ship_package(SparkSession.active())
 
-    @F.pandas_udf("array<struct<start: int, end: int, new: string>>")
-    def locate(olds: pd.Series, news: pd.Series, pairs: pd.Series) -> pd.Series:
-        rows = []
-        for old, new, changes in zip(olds, news, pairs):
-            edits, at, shift = [], 0, 0
-            for change in changes:
-                value, other = change["value"], change["pseudonym"]
-                at = old.index(value, at)
-                while not new.startswith(other, at + shift):
-                    at = old.index(value, at + 1)
-                edits.append({"start": at, "end": at + len(value), "new": other})
-                at, shift = at + len(value), shift + len(other) - len(value)
-            rows.append(edits)
-        return pd.Series(rows)
-
-    return locate(old, new, replaced)
+    @F.pandas_udf("struct<tokens: long, tokens_after: long, encoded: long>")
+    def recount(olds: pd.Series, news: pd.Series, changes: pd.Series) -> pd.DataFrame:
+        count, rows = counter(ranks), []
+        for old, new, replaced in zip(olds, news, changes):
+            tree = TokenTree.of(old or "", count)
+            before, text, encoded = int(tree.counts[1]), old or "", 0
+            for edit in reversed(edits_between(text, new or "", replaced)):
+                text, more = tree.edit(text, edit["start"], edit["end"], edit["new"], count)
+                encoded += more
+            rows.append((before, int(tree.counts[1]), encoded))
+        return pd.DataFrame(rows, columns=["tokens", "tokens_after", "encoded"])
+
+    return recount(old, new, replaced)
