@@ -24,9 +24,13 @@ Because the seen set is bucketed by url, a round's anti-join against it
 shuffles only the round's candidate links, and a store bucketed the same way
 (`parsed_store`) answers the frontier without any shuffle.
 
-The loop stops when a round admits nothing (the last frontier is written
-empty), when the page budget is used up (exactly `max_pages` attempts,
-failures included; the rest stays in the frontier) or after `max_depth`.
+A run stops when nothing is left to fetch, when the page budget is used up
+(exactly `max_pages` attempts, failures included) or after `max_depth`. The
+remaining frontier is not kept apart: it is what committed rounds admitted and
+none attempted, so it is right after a crash at any point. Running again on the
+same folder with a larger budget or depth continues from there. A budget can
+end inside a depth; the next round then takes the rest of that depth, and the
+whole crawl is the same as one that never stopped.
 
 Hooks: `fetch(frontier) -> responses` adds status, error, duration and body
 (or links); `extract(responses) -> responses` adds links and link_count;
@@ -39,7 +43,7 @@ import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.ordering import row_index
@@ -65,22 +69,38 @@ RESULTS_SCHEMA = (
     "url string, host string, depth int, ord array<int>, status int, error string, duration double, "
     "links array<string>, link_count int"
 )
-FRONTIER_SCHEMA = "url string, host string, depth int, ord array<int>"
+SEEN_SCHEMA = "url string, host string, ord array<int>, depth int, attempt string"
 
 
 def _round_dir(work_dir: str, r: int) -> str:
     return f"{work_dir}/round={r:06d}"
 
 
-def _finished_rounds(spark: SparkSession, work_dir: str) -> list[str]:
-    """Attempt ids of the committed rounds 0, 1, ... in order."""
-    done, r = [], 0
-    while True:
-        attempt = read_marker(spark, f"{_round_dir(work_dir, r)}/_DONE")
-        if attempt is None:
-            return done
-        done.append(attempt)
-        r += 1
+@dataclass(frozen=True)
+class Round:
+    """A committed round: its attempt id, the depth it fetched, and whether
+    the page budget cut it short of that depth's end."""
+
+    attempt: str
+    depth: int
+    cut: bool
+
+
+def _finished_rounds(spark: SparkSession, work_dir: str) -> list[Round]:
+    """The committed rounds 0, 1, ... in order."""
+    done: list[Round] = []
+    while (text := read_marker(spark, f"{_round_dir(work_dir, len(done))}/_DONE")) is not None:
+        attempt, depth, cut = text.split()
+        done.append(Round(attempt, int(depth), cut == "cut"))
+    return done
+
+
+def _results(spark: SparkSession, work_dir: str, done: list[Round], depth: int | None = None) -> DataFrame:
+    """What the committed rounds fetched, of one depth if asked."""
+    paths = [f"{_round_dir(work_dir, r)}/results-{x.attempt}" for r, x in enumerate(done) if depth in (None, x.depth)]
+    if not paths:
+        return spark.createDataFrame([], RESULTS_SCHEMA)
+    return spark.read.schema(RESULTS_SCHEMA).parquet(*paths).select(*RESULT_COLUMNS)
 
 
 @dataclass
@@ -93,25 +113,27 @@ class CrawlResult:
     def results(self, spark: SparkSession) -> DataFrame:
         """Every attempt: url, host, depth, ord, status, error, duration,
         links, link_count."""
-        done = _finished_rounds(spark, self.work_dir)
-        paths = [f"{_round_dir(self.work_dir, r)}/results-{a}" for r, a in enumerate(done)]
-        if not paths:
-            return spark.createDataFrame([], RESULTS_SCHEMA)
-        return spark.read.schema(RESULTS_SCHEMA).parquet(*paths).select(*RESULT_COLUMNS)
+        return _results(spark, self.work_dir, _finished_rounds(spark, self.work_dir))
+
+    def _admitted(self, spark: SparkSession) -> DataFrame:
+        seeded = read_marker(spark, f"{self.work_dir}/_SEEDED")
+        committed = [seeded] + [x.attempt for x in _finished_rounds(spark, self.work_dir)]
+        df = spark.read.schema(SEEN_SCHEMA).parquet(f"{self.work_dir}/seen")
+        return df.where(F.col("attempt").isin(committed))
 
     def frontier(self, spark: SparkSession) -> DataFrame:
-        """Admitted URLs that were not attempted."""
-        stopped = read_marker(spark, f"{self.work_dir}/_STOPPED")
-        if stopped is None:
-            return spark.createDataFrame([], FRONTIER_SCHEMA)
-        return spark.read.schema(FRONTIER_SCHEMA).parquet(f"{self.work_dir}/remaining-{stopped.split()[1]}")
+        """Admitted URLs that were not attempted: all that are deeper than the
+        last round, and those of its depth that it did not reach."""
+        done = _finished_rounds(spark, self.work_dir)
+        reached = done[-1].depth if done else 0
+        left = self._admitted(spark).where(F.col("depth") >= reached)
+        return left.join(_results(spark, self.work_dir, done, reached).select("url"), "url", "left_anti").select(
+            "url", "host", "depth", "ord"
+        )
 
     def seen(self, spark: SparkSession) -> DataFrame:
         """Every admitted URL with its depth."""
-        seeded = read_marker(spark, f"{self.work_dir}/_SEEDED")
-        committed = [seeded] + _finished_rounds(spark, self.work_dir)
-        df = spark.read.parquet(f"{self.work_dir}/seen")
-        return df.where(F.col("attempt").isin(committed)).select("url", "depth")
+        return self._admitted(spark).select("url", "depth")
 
 
 class Crawl:
@@ -132,8 +154,8 @@ class Crawl:
         self.max_pages = max_pages
         self.max_depth = max_depth
         self.work_dir = (work_dir or new_work_dir(spark, "crawl")).rstrip("/")
-        # Attempt id that committed each depth of the seen set, and the row
-        # counts of depths admitted in this run (counted while writing).
+        # Attempt ids whose admissions count, and the row counts of depths
+        # admitted in this run (counted while writing).
         self.depth_attempts: list[str] = []
         self.admitted: dict[int, int] = {}
         self._open_seen()
@@ -167,19 +189,15 @@ class Crawl:
         rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(self.seen_table)
         return int(seen.get["rows"])
 
-    def _read_frontier(self, r: int) -> DataFrame:
-        t = self.spark.table(self.seen_table)
-        if r >= len(self.depth_attempts):
-            return t.where(F.lit(False)).select("url", "host", "depth", "ord")
-        return t.where((F.col("depth") == r) & (F.col("attempt") == self.depth_attempts[r])).select(
-            "url", "host", "depth", "ord"
-        )
+    def _seen(self) -> DataFrame:
+        return self.spark.table(self.seen_table).where(F.col("attempt").isin(self.depth_attempts))
 
-    def _seen(self, upto: int) -> DataFrame:
-        committed = self.depth_attempts[: upto + 1]
-        return self.spark.table(self.seen_table).where(
-            (F.col("depth") <= upto) & F.col("attempt").isin(committed)
-        ).select("url")
+    def _read_frontier(self, depth: int, done: list[Round]) -> DataFrame:
+        """Admitted URLs of `depth` that no committed round attempted."""
+        frontier = self._seen().where(F.col("depth") == depth).select("url", "host", "depth", "ord")
+        if any(x.depth == depth for x in done):
+            frontier = frontier.join(_results(self.spark, self.work_dir, done, depth).select("url"), "url", "left_anti")
+        return frontier
 
     def seed(self, seeds: DataFrame) -> None:
         """Writes round 0's frontier from (url, pos) rows: the first of
@@ -203,59 +221,37 @@ class Crawl:
                 raise ValueError("a fresh crawl needs seeds")
             self.seed(seeds)
         done = _finished_rounds(spark, self.work_dir)
-        self.depth_attempts = [read_marker(spark, f"{self.work_dir}/_SEEDED")] + done
-        attempts = 0
-        if done:
-            attempts = spark.read.parquet(*[f"{self._dir(r)}/results-{a}" for r, a in enumerate(done)]).count()
-        r = len(done)
-        stopped_by = "empty"
+        self.depth_attempts = [read_marker(spark, f"{self.work_dir}/_SEEDED")] + [x.attempt for x in done]
+        attempts = _results(spark, self.work_dir, done).count() if done else 0
+        depth = done[-1].depth + (not done[-1].cut) if done else 0
         while True:
-            stopped = read_marker(spark, f"{self.work_dir}/_STOPPED")
-            if stopped is not None:
-                stopped_by = stopped.split()[0]
+            if self.max_depth is not None and depth > self.max_depth:
+                stopped_by = "depth"
                 break
-            frontier = self._read_frontier(r)
-            size = self.admitted.pop(r, None)
+            left = None if self.max_pages is None else self.max_pages - attempts
+            frontier = self._read_frontier(depth, done)
+            size = self.admitted.pop(depth, None)
             if size is None:
                 size = frontier.count()
             if size == 0:
-                self._finish(frontier, "empty")
+                stopped_by = "empty"
                 break
-            if self.max_depth is not None and r > self.max_depth:
-                self._finish(frontier, "depth")
-                stopped_by = "depth"
-                break
-            if self.max_pages is not None and attempts >= self.max_pages:
-                self._finish(frontier, "budget")
+            if left is not None and left <= 0:
                 stopped_by = "budget"
                 break
-            todo, rest = frontier, None
-            if self.max_pages is not None and size > self.max_pages - attempts:
+            cut = left is not None and size > left
+            if cut:
                 # Only the round that crosses the budget is cut, to exactly
-                # the first `remaining` URLs in (depth, ord) order, ranked by
-                # range so no task gathers the budget.
-                remaining = self.max_pages - attempts
-                ranked = row_index(frontier, [], ["ord"], out="__r")
-                todo = ranked.where(F.col("__r") < remaining).drop("__r")
-                rest = ranked.where(F.col("__r") >= remaining).drop("__r")
-                size = remaining
-            self._round(r, todo)
+                # the first `left` URLs in (depth, ord) order, ranked by range
+                # so no task gathers the budget.
+                frontier = row_index(frontier, [], ["ord"], out="__r").where(F.col("__r") < left).drop("__r")
+                size = left
+            done.append(self._round(len(done), depth, frontier, cut))
             attempts += size
-            if rest is not None:
-                leftover = rest.unionByName(self._read_frontier(r + 1))
-                self._finish(leftover, "budget")
-                stopped_by = "budget"
-                r += 1
-                break
-            r += 1
-        return CrawlResult(self.work_dir, r, attempts, stopped_by)
-
-    def _finish(self, remaining: DataFrame, why: str) -> None:
-        attempt = new_attempt()
-        remaining.select("url", "host", "depth", "ord").write.parquet(f"{self.work_dir}/remaining-{attempt}")
-        write_marker(self.spark, f"{self.work_dir}/_STOPPED", f"{why} {attempt}")
+            depth += not cut
+        return CrawlResult(self.work_dir, len(done), attempts, stopped_by)
 
-    def _round(self, r: int, frontier: DataFrame) -> None:
+    def _round(self, r: int, depth: int, frontier: DataFrame, cut: bool) -> Round:
         spark = self.spark
         attempt = new_attempt()
         path = f"{self._dir(r)}/results-{attempt}"
@@ -266,17 +262,20 @@ class Crawl:
             "ord", F.posexplode("links").alias("link_pos", "url")
         )
         cand = links.groupBy("url").agg(F.min(F.concat("ord", F.array(F.col("link_pos").cast("int")))).alias("ord"))
-        new = cand.join(self._seen(r), "url", "left_anti").select(
-            "url", url_host("url").alias("host"), F.lit(r + 1).alias("depth"), "ord"
+        new = cand.join(self._seen().select("url"), "url", "left_anti").select(
+            "url", url_host("url").alias("host"), F.lit(depth + 1).alias("depth"), "ord"
         )
         admitted = self._admit(new, attempt)
         if self.on_results is not None:
             self.on_results(r, results)
-        write_marker(spark, f"{self._dir(r)}/_DONE", attempt)
-        committed = read_marker(spark, f"{self._dir(r)}/_DONE")
-        self.depth_attempts = self.depth_attempts[: r + 1] + [committed]
-        if committed == attempt:
-            self.admitted[r + 1] = admitted
+        write_marker(spark, f"{self._dir(r)}/_DONE", f"{attempt} {depth} {'cut' if cut else 'whole'}")
+        rounds = _finished_rounds(spark, self.work_dir)
+        committed = rounds[r]
+        first = all(x.depth != depth for x in rounds[:r])
+        self.depth_attempts.append(committed.attempt)
+        if committed.attempt == attempt and first and not cut:
+            self.admitted[depth + 1] = admitted
+        return committed
 
 
 def snapshot_fetcher(parsed_store: DataFrame) -> Fetch:
@@ -370,16 +369,12 @@ def crawl_stored_pages_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return result.results(spark).select("url", "host", "depth", "status", "error", "link_count")
 
 
-# Depth bound of the budgeted crawl when it runs as a registered job.
-BUDGETED_MAX_DEPTH = 3
-
-
-def crawl_budgeted_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The first run's crawl under its page budget and a depth bound of 3:
-    attempts and the remaining frontier."""
+def crawl_budgeted_job(spark: SparkSession, table_dir: str, max_depth: int | None = None) -> DataFrame:
+    """The first run's crawl under its page budget, and a depth bound if
+    given: attempts and the remaining frontier."""
     run_id = default_run(spark, table_dir)
     cfg = run_config(spark, table_dir, run_id)
-    result = crawl_stored(spark, table_dir, run_id, max_pages=cfg["max_pages"], max_depth=BUDGETED_MAX_DEPTH)
+    result = crawl_stored(spark, table_dir, run_id, max_pages=cfg["max_pages"], max_depth=max_depth)
     attempts = result.results(spark).select(
         "url", F.lit("attempt").alias("kind"), "depth", "ord", "status", "link_count"
     )
@@ -390,6 +385,42 @@ def crawl_budgeted_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return attempts.unionByName(rest)
 
 
+def crawl_in_sessions_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The first collector run's crawl in sessions of its page budget, each
+    continuing from what the last one left in the work folder: every attempt
+    with its session and its place in the whole crawl."""
+    run_id = default_run(spark, table_dir, collector=True)
+    budget = run_config(spark, table_dir, run_id)["max_pages"]
+    work_dir = new_work_dir(spark, f"sessions-{run_id}")
+    fetch, session = snapshot_fetcher(parsed_store(spark, table_dir, work_dir)), 1
+    while True:
+        crawl = Crawl(spark, fetch, max_pages=session * budget, work_dir=work_dir)
+        result = crawl.run(run_seeds(spark, table_dir, run_id))
+        if result.stopped_by == "empty":
+            break
+        session += 1
+    rows = row_index(result.results(spark), [], ["depth", "ord"], out="__r")
+    return rows.select(
+        "url", (F.floor(F.col("__r") / budget) + 1).cast("int").alias("session"), (F.col("__r") + 1).cast("long").alias("seq"),
+        "depth", "status", "link_count",
+    )
+
+
+def crawl_round_stats_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where a full crawl grows or stalls: per round the URLs waiting and
+    fetched, the links found, the URLs first admitted and all admitted so far."""
+    result = crawl_stored(spark, table_dir)
+    fetched = result.results(spark).groupBy(F.col("depth").alias("round")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.sum("link_count").cast("long").alias("links")
+    )
+    admitted = result.seen(spark).groupBy((F.col("depth") - 1).alias("round")).agg(F.count(F.lit(1)).alias("admitted"))
+    # One row per round, so a single window partition is small.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    rows = admitted.join(fetched, "round", "full").withColumn("admitted", F.coalesce("admitted", F.lit(0)))
+    rows = rows.withColumn("seen", F.sum("admitted").over(so_far)).where("round >= 0")
+    return rows.select("round", F.col("attempts").alias("frontier"), "attempts", "links", "admitted", "seen")
+
+
 def crawl_depth_profile_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Attempts, links and hosts per depth and status of the full crawl."""
     rows = crawl_stored_pages_job(spark, table_dir)

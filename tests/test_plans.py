@@ -71,7 +71,7 @@ def test_crawl_anti_join_reads_the_bucketed_seen_set(spark, sf0001, tmp_path):
         crawl.depth_attempts = [read_marker(spark, str(tmp_path / "crawl" / "_SEEDED"))]
         cand = spark.range(50).select(F.concat(F.lit("https://x.test/"), F.col("id").cast("string")).alias("url"))
         cand = cand.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
-        text = plan(cand.join(crawl._seen(0), "url", "left_anti"))
+        text = plan(cand.join(crawl._seen().select("url"), "url", "left_anti"))
         assert "Bucketed: true" in text
         assert len(exchange_inputs(text)) == 1
     finally:
