@@ -1,10 +1,9 @@
-"""URL pool documents: one JSON document {total, hosts, urls_by_host}.
+"""URL pool documents: JSON objects {total, hosts, urls_by_host}.
 
-The document is the exchange format of a pool and is written as a single
-UTF-8 JSON line by one task, so it suits pools whose paths fit in one task's
-memory; larger pools stay as Parquet rows (host, pos, path), which every
-pool operator reads as well. `write_pool_document` refuses pools above
-`max_paths` rather than funnel them through one task.
+A pool is written as one object, or, if it is large, as JSON lines that each
+hold a slice of it: some hosts, and of their paths those from position `first`
+on. `total` and `hosts` always count the whole pool. Slices are written by many
+tasks and merged again on reading, so a pool may have any size.
 
 Writing to a target folder replaces its document without deleting anything:
 each write is a new committed version under the target (see `versioned`),
@@ -23,46 +22,38 @@ DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("total", T.LongType()),
         T.StructField("hosts", T.LongType()),
+        T.StructField("first", T.LongType()),
         T.StructField("urls_by_host", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
 )
-# Largest pool written as one document.
-MAX_DOCUMENT_PATHS = 5_000_000
-
-
-def pool_document(rows: DataFrame) -> DataFrame:
-    """(host, pos, path) rows -> one row {total, hosts, urls_by_host}.
-    Hosts with no paths (null path) keep an empty list."""
-    per_host = rows.groupBy("host").agg(
+# Paths that a slice holds, about, and most positions of one host in it.
+SLICE_PATHS = 200_000
+
+
+def pool_slices(rows: DataFrame, slice_paths: int = SLICE_PATHS) -> DataFrame:
+    """(host, pos, path) rows -> rows {total, hosts, first, urls_by_host}, a
+    single one for a pool of up to `slice_paths` paths. Hosts with no paths
+    (null path) keep an empty list."""
+    size = rows.agg(F.count("path").alias("total"), F.countDistinct("host").alias("hosts")).first()
+    first = F.coalesce(F.col("pos") - F.col("pos") % slice_paths, F.lit(0)).cast("long")
+    part = F.pmod(F.xxhash64("host"), F.lit(size["total"] // slice_paths + 1))
+    per_host = rows.groupBy(part.alias("part"), first.alias("first"), "host").agg(
         F.array_sort(F.collect_list(F.when(F.col("path").isNotNull(), F.struct("pos", "path")))).alias("__p")
-    ).select("host", F.transform("__p", lambda e: e["path"]).alias("paths"))
-    return per_host.agg(
-        F.sum(F.size("paths")).cast("long").alias("total"),
-        F.count(F.lit(1)).alias("hosts"),
-        F.map_from_entries(F.collect_list(F.struct("host", "paths"))).alias("urls_by_host"),
     )
+    entry = F.struct("host", F.transform("__p", lambda e: e["path"]).alias("paths"))
+    slices = per_host.groupBy("part", "first").agg(F.map_from_entries(F.collect_list(entry)).alias("urls_by_host"))
+    return slices.select(F.lit(size["total"]).alias("total"), F.lit(size["hosts"]).alias("hosts"), "first", "urls_by_host")
 
 
-def write_pool_document(rows: DataFrame, path: str, max_paths: int = MAX_DOCUMENT_PATHS) -> None:
-    """Writes the pool of (host, pos, path) rows as one document, the new
-    current version under `path`; earlier versions stay, unread."""
-    n = rows.where(F.col("path").isNotNull()).count()
-    if n > max_paths:
-        raise ValueError(f"pool has {n} paths, more than {max_paths} for one document; keep it as Parquet rows")
+def write_pool_document(rows: DataFrame, path: str, slice_paths: int = SLICE_PATHS) -> None:
+    """Writes the pool of (host, pos, path) rows as the new current version
+    under `path`; earlier versions stay, unread."""
     versions = VersionedTable(rows.sparkSession, path)
     target = versions.begin()
-    pool_document(rows).coalesce(1).write.option("encoding", "UTF-8").json(f"{target}/document")
+    pool_slices(rows, slice_paths).write.option("encoding", "UTF-8").json(f"{target}/document")
     versions.commit(target)
 
 
-def check_document_sizes(pools: DataFrame, max_paths: int = MAX_DOCUMENT_PATHS) -> None:
-    """Raises if any pool of `url_pools` rows has more than `max_paths`
-    paths: its document would be built by one task."""
-    biggest = pools.groupBy("pool_name").agg(F.sum(F.size("paths")).alias("n")).agg(F.max("n")).first()[0]
-    if biggest is not None and biggest > max_paths:
-        raise ValueError(f"a pool has {biggest} paths, more than {max_paths} for one document; keep it as Parquet rows")
-
-
 def write_pool_documents(docs: DataFrame, path: str) -> str:
     """Writes one document per pool_name as a new version under `path`;
     returns the folder holding the `pool_name=...` documents."""
@@ -85,10 +76,11 @@ def current_document(spark: SparkSession, path: str) -> str:
 def read_pool_document(spark: SparkSession, path: str) -> DataFrame:
     """(host, pos, path, total) rows of a pool document. A missing document,
     or one without hosts, is an error. total is trusted as stated."""
-    doc = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).json(current_document(spark, path))
+    # Written slices are JSON lines; a file from elsewhere may span lines.
+    found = current_document(spark, path)
+    doc = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", found == path).json(found)
     if doc.where(F.size(F.coalesce("urls_by_host", F.create_map())) > 0).isEmpty():
         raise ValueError(f"URL pool document {path!r} has no hosts")
-    hosts = doc.select(F.coalesce("total", F.lit(0)).alias("total"), F.explode("urls_by_host").alias("host", "paths"))
-    return hosts.select("host", F.posexplode_outer("paths").alias("pos", "path"), "total").withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    hosts = doc.select(F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("first", F.lit(0)).alias("first"), F.explode("urls_by_host").alias("host", "paths"))
+    rows = hosts.select("host", "first", F.posexplode_outer("paths").alias("pos", "path"), "total")
+    return rows.select("host", (F.col("first") + F.col("pos")).cast("int").alias("pos"), "path", "total")

@@ -111,3 +111,13 @@ def test_host_path_rank_is_uniform_over_seeds(spark):
     counts = [r["count"] for r in top.groupBy("path").count().collect()]
     expected = 4000 * 3 / 10
     assert len(counts) == 10 and all(abs(c - expected) <= 0.1 * expected for c in counts)
+
+
+def test_a_pool_in_slices_comes_back_in_order(spark, tmp_path):
+    paths = [("big.test", i, f"/{i}") for i in range(95)] + [(f"h{i}.test", 0, "/é") for i in range(30)] + [("none.test", None, None)]
+    rows = spark.createDataFrame(paths, "host string, pos int, path string")
+    PF.write_pool_document(rows, str(tmp_path / "pool"), slice_paths=10)
+    back = PF.read_pool_document(spark, str(tmp_path / "pool")).collect()
+    assert sorted(map(str, ((r.host, r.pos, r.path) for r in back))) == sorted(map(str, paths))
+    assert {r.total for r in back} == {125}
+    assert PF.pool_slices(rows).count() == 1
