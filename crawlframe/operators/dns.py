@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import socket
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -125,6 +126,8 @@ def resolve_hosts(
 
 
 Resolver = Callable[[str], list[str]]
+# Names that one task looks up at the same time.
+LOOKUPS_AT_ONCE = 16
 
 
 def system_resolver(name: str) -> list[str]:
@@ -150,8 +153,9 @@ def refresh_cache(misses: DataFrame, resolver: Resolver = system_resolver, now:
     stamp = now or dt.datetime.now(dt.timezone.utc)
 
     def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"host": b["name"], "ips": [resolver(n) for n in b["name"]]})
+        with ThreadPoolExecutor(LOOKUPS_AT_ONCE) as pool:
+            for b in batches:
+                yield pd.DataFrame({"host": b["name"], "ips": list(pool.map(resolver, b["name"]))})
 
     answers = misses.select("name").mapInPandas(resolve, "host string, ips array<string>")
     return answers.withColumn("resolved_at", F.lit(stamp).cast("timestamp"))

@@ -3,14 +3,18 @@ discovery feed."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.ordering import row_index
 from crawlframe.functions.urls import sql_dns_name
 from crawlframe.operators import bloom as B
 from crawlframe.operators import dns as D
-from crawlframe.session import new_work_dir
-from crawlframe.sources.tables import read_table
+from crawlframe.session import materialize, new_work_dir, output_dir
+from crawlframe.sources.tables import read_table, table_path
+from crawlframe.sources.versioned import exists
 
 AS_OF = "2026-03-09T00:00:00Z"
 
@@ -79,26 +83,28 @@ def dns_stats_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def resolve_hosts_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def resolve_hosts_job(spark: SparkSession, table_dir: str, resolver: D.Resolver = D.system_resolver) -> DataFrame:
     """Distinct looked-up names with their fresh cached answers at the end
-    of the week. Each missed name is then resolved once (A records; a failed
-    lookup caches an empty list) and the answers are appended as new cache
-    entries under a new work folder; hits keep their entries."""
-    import datetime as dt
-
-    from crawlframe.functions.ordering import row_index
+    of the week.
 
+    Each missed name is then resolved once (A records; a failed lookup caches
+    an empty list), and the answers are appended to this cache's additions,
+    where the next run finds them; hits keep their entries."""
     resolutions = read_table(spark, table_dir, "dns_resolutions")
-    work = new_work_dir(spark, "resolve")
-    D.resolve_hosts(read_table(spark, table_dir, "dns_lookups"), resolutions, AS_OF).write.parquet(f"{work}/answers")
-    answered = spark.read.parquet(f"{work}/answers")
+    answered = materialize(D.resolve_hosts(read_table(spark, table_dir, "dns_lookups"), resolutions, AS_OF))
+    cache = output_dir(spark, "dns-additions", table_path(table_dir, "dns_resolutions"))
+    misses, kept = answered.where(~F.col("hit")).select("name"), resolutions
+    if exists(spark, f"{cache}/_SUCCESS"):
+        additions = spark.read.schema(resolutions.schema).parquet(cache)
+        kept = resolutions.unionByName(additions)
+        again = D.resolve_hosts(misses.withColumnRenamed("name", "host"), additions, AS_OF)
+        misses = again.where(~F.col("hit")).select("name")
     now = dt.datetime.fromisoformat(AS_OF.replace("Z", "+00:00"))
-    fresh = D.refresh_cache(answered.where(~F.col("hit")).select("name"), D.system_resolver, now=now)
-    first_id = (resolutions.agg(F.max("resolution_id")).first()[0] or 0) + 1
+    # Written before anything else reads them, so that no name is asked twice.
+    fresh = materialize(D.refresh_cache(misses, resolver, now=now))
+    first_id = (kept.agg(F.max("resolution_id")).first()[0] or 0) + 1
     ranked = row_index(fresh, [], ["host"], out="__r")
-    ranked.select((F.lit(first_id) + F.col("__r")).alias("resolution_id"), "host", "ips", "resolved_at").write.parquet(
-        f"{work}/cache_additions"
-    )
+    ranked.select((F.lit(first_id) + F.col("__r")).alias("resolution_id"), "host", "ips", "resolved_at").write.mode("append").parquet(cache)
     return answered.select("name", "hit", "ips", "resolved_at")
 
 

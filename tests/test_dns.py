@@ -61,3 +61,21 @@ def test_refresh_resolves_each_miss_once(spark):
     assert sorted((r.host, tuple(r.ips)) for r in new) == [("B.test", ("192.0.2.9",)), ("b.test", ("192.0.2.9",)),
                                                            ("bad.test", ())]
     assert [r.name for r in answered.where("hit").collect()] == ["a.test"]
+
+
+def test_missed_names_are_resolved_once_and_kept(spark, sf0001, tmp_path):
+    from crawlframe.plans.dns import resolve_hosts_job
+
+    log = str(tmp_path / "asked")
+
+    def resolver(name):
+        with open(log, "a") as f:
+            f.write(f"{name}\n")
+        return ["192.0.2.1"]
+
+    open(log, "w").close()
+    first = resolve_hosts_job(spark, sf0001, resolver).collect()
+    asked = open(log).read().splitlines()
+    assert len(asked) == len(set(asked)) and set(asked) <= {r.name for r in first if not r.hit}
+    assert sorted(resolve_hosts_job(spark, sf0001, resolver).collect(), key=str) == sorted(first, key=str)
+    assert open(log).read().splitlines() == asked
