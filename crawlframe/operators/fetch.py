@@ -23,19 +23,21 @@ from __future__ import annotations
 
 import functools
 import http.client
+import string
 import threading
 import time
 import urllib.error
 import urllib.request
 from collections import OrderedDict, deque
 from collections.abc import Callable, Iterator
-from urllib.parse import urljoin, urlsplit, urlunsplit
+from urllib.parse import quote, urljoin, urlsplit, urlunsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crawlframe.functions.charsets import charset_of
 from crawlframe.session import ship_package
 
 Transport = Callable[[str, float], tuple[int, str]]
@@ -82,8 +84,8 @@ class PooledTransport:
     A fetch task gets its own copy of the transport, so each task holds at
     most one open connection per host and thread, and requests to one host
     reuse it (keep-alive). Redirects are followed up to `max_redirects`
-    within the one `timeout` for the whole request; the body is decoded as
-    UTF-8 strictly. A kept-alive connection the server has closed is
+    within the one `timeout` for the whole request; the body is decoded
+    strictly, by its declared charset or as UTF-8. A kept-alive connection the server has closed is
     replaced once. `connect` makes connections (scheme, authority, timeout)
     and can be swapped for tests.
     """
@@ -146,13 +148,14 @@ class PooledTransport:
             left = deadline - time.monotonic()
             if left <= 0:
                 raise TimeoutError(f"no response within {timeout} s")
-            target = urlunsplit(("", "", parts.path or "/", parts.query, ""))
+            # Blanks and letters outside ASCII are escaped for the request only.
+            target = quote(urlunsplit(("", "", parts.path or "/", parts.query, "")), safe=string.punctuation)
             resp, body = self._get(scheme, parts.netloc, target, left)
             location = resp.getheader("Location")
             if resp.status in REDIRECT_STATUSES and location:
                 url = urljoin(url, location)
                 continue
-            return int(resp.status), body.decode("utf-8")
+            return int(resp.status), body.decode(charset_of(resp.getheader("Content-Type")))
         raise ConnectionError(f"more than {self.max_redirects} redirects")
 
 

@@ -15,7 +15,7 @@ from crawlframe.operators.frontier import start_frontier
 from crawlframe.plans.crawl import Crawl, CrawlResult, run_config
 from crawlframe.session import new_work_dir
 from crawlframe.sources.tables import read_table
-from crawlframe.sources.versioned import new_attempt
+from crawlframe.sources.versioned import committed_dirs, new_attempt
 
 
 def live_run(spark: SparkSession, table_dir: str) -> int:
@@ -49,8 +49,10 @@ class LiveFetcher:
         self.timeout = timeout
         self.max_per_host = max_per_host
         self.delay = delay
-        self.calls = 0
-        self.state: str | None = None
+        # Host state outlives the process: a resumed crawl goes on from it.
+        saved = committed_dirs(spark, f"{self.work_dir}/host_state/*")
+        self.calls = len(saved)
+        self.state = saved[-1] if saved else None
 
     def __call__(self, frontier: DataFrame) -> DataFrame:
         if self.state is not None:
@@ -60,7 +62,10 @@ class LiveFetcher:
         path = f"{self.work_dir}/responses/{call}"
         responses.write.parquet(path)
         fetched = self.spark.read.parquet(path)
-        last_starts(fetched, self.delay).write.parquet(f"{self.work_dir}/host_state/{call}")
+        state = last_starts(fetched, self.delay)
+        if self.state is not None:
+            state = state.unionByName(self.spark.read.parquet(self.state))
+        state.groupBy("host").agg(F.max("not_before").alias("not_before")).write.parquet(f"{self.work_dir}/host_state/{call}")
         self.state = f"{self.work_dir}/host_state/{call}"
         self.calls += 1
         return fetched

@@ -9,7 +9,7 @@ import time
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from crawlframe.operators.fetch import fetch_urls, last_starts
+from crawlframe.operators.fetch import PooledTransport, fetch_urls, last_starts
 
 # Python workers cannot import this test module, so its functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -112,6 +112,7 @@ class FakeConnection:
     opened: list = []
     routes = {
         ("https", "a.test"): {"/": (301, b"", "/home"), "/home": (200, "café".encode(), None), "/x": (404, b"no", None)},
+        ("http", "c.test"): {"/caf%C3%A9%20a?q=%20b&c=%41": (200, b"found", None)},
         ("http", "b.test"): {"/": (302, b"", "https://a.test/home"), "/bad": (200, b"\xff\xfe", None)},
     }
 
@@ -135,14 +136,13 @@ class FakeConnection:
 
 
 def test_pooled_transport_reuses_connections_and_follows_redirects():
-    from crawlframe.operators.fetch import PooledTransport
-
     FakeConnection.opened = []
     t = PooledTransport(connect=FakeConnection)
     assert t("https://a.test/", 5.0) == (200, "café")
     assert t("https://a.test/x", 5.0) == (404, "no")
     assert t("http://b.test/", 5.0) == (200, "café")
     assert FakeConnection.opened == [("https", "a.test"), ("http", "b.test")]
+    assert t("http://c.test/café a?q= b&c=%41", 5.0) == (200, "found")
     for bad in ("http://b.test/bad", "https://nowhere.test/", "ftp://a.test/"):
         try:
             t(bad, 5.0)
@@ -152,10 +152,25 @@ def test_pooled_transport_reuses_connections_and_follows_redirects():
 
 
 def test_pooled_transport_in_a_fetch_job(spark):
-    from crawlframe.operators.fetch import PooledTransport
-
     df = spark.createDataFrame([("https://a.test/", "a.test"), ("https://a.test/x", "a.test"),
                                 ("https://c.test/", "c.test")], "url string, host string")
     got = {r.url: (r.status, r.error is None) for r in
            fetch_urls(df, PooledTransport(connect=FakeConnection), delay=0.0, partitions=2).collect()}
     assert got == {"https://a.test/": (200, True), "https://a.test/x": (404, True), "https://c.test/": (0, False)}
+
+
+def test_host_state_covers_skipped_rounds_and_restarts(spark, tmp_path):
+    from crawlframe.plans.live import LiveFetcher
+
+    def frontier(*hosts):
+        return spark.createDataFrame([(f"https://{h}/", h) for h in hosts], "url string, host string")
+
+    def fetcher():
+        return LiveFetcher(spark, str(tmp_path / "fetch"), PooledTransport(connect=FakeConnection), delay=30.0)
+
+    first = fetcher()
+    first(frontier("a.test"))
+    first(frontier("b.test"))
+    again = fetcher()
+    assert again.calls == 2
+    assert {r.host for r in spark.read.parquet(again.state).collect()} == {"a.test", "b.test"}
