@@ -46,6 +46,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("entry_id", _L), ("pool_name", _S), ("host", _S), ("paths", T.ArrayType(_S, True)),
         ("declared_total", _L),
     ),
+    "http_exchanges": _schema(
+        ("exchange_id", _L), ("fetch_id", _L), ("hop", _I), ("url", _S), ("status", _I), ("location", _S),
+        ("content_type", _S), ("body", T.BinaryType()), ("error", _S), ("sent_at", _TS), ("duration", _D),
+    ),
 }
 
 TABLES = tuple(SCHEMAS)
