@@ -293,7 +293,7 @@ def dedup_fetch_log_job(spark: SparkSession, table_dir: str) -> DataFrame:
     from crawlframe.sources.attempts import AttemptTable
     from crawlframe.sources.tables import table_path
 
-    table = AttemptTable(spark, output_dir(spark, "attempts", table_path(table_dir, "fetch_log")))
+    table = AttemptTable(spark, output_dir(spark, "attempts", table_path(table_dir, "fetch_log"), growing=True))
     table.ingest([table_path(table_dir, "fetch_log")])
     return table.read().select(
         "attempt_id", "run_id", "url", "host", "status", "error", "duration", "link_count", "started_at", "finished_at",

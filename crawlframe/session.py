@@ -78,17 +78,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def output_dir(spark: SparkSession, name: str, source: str) -> str:
+def output_dir(spark: SparkSession, name: str, source: str, growing: bool = False) -> str:
     """A stable folder under the checkpoint root for output `name` derived
     from the input file or folder `source`: a job run again on the same,
     unchanged input writes there again (a new version, or nothing when its
-    batches were applied already). The input's size and modification time
-    are part of the key, so a changed input gets a new folder."""
+    batches were applied already).
+
+    The key covers every data file of the input, so an input that gained or
+    changed a file anywhere gets a new folder. With `growing`, the folder
+    stays: for outputs that keep track of the files they took in."""
+    from crawlframe.sources.versioned import data_files
+
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(source)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    key = f"{fs.makeQualified(p).toString()}|{status.getLen()}|{status.getModificationTime()}"
+    key = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    if not growing:
+        key += "|".join(f"{f}|{mark}" for f, mark in sorted(data_files(spark, source).items()))
     # Spark adds a per-application folder under the configured one; stable
     # outputs live beside those, in the configured folder itself.
     base = checkpoint_root(spark).rsplit("/", 1)[0]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.metrics import ATTEMPT_COLUMNS, dedup_attempts, merge_attempts
 from crawlframe.sources.tables import SCHEMAS
-from crawlframe.sources.versioned import VersionedTable
+from crawlframe.sources.versioned import VersionedTable, data_files
 
 
 class AttemptTable:
@@ -25,14 +25,16 @@ class AttemptTable:
         df = self.table.read()
         return None if df is None else df.select(*ATTEMPT_COLUMNS, "dup_copies")
 
-    def ingest(self, files: list[str]) -> int:
-        """Merges the log files not ingested before; returns how many were new."""
+    def ingest(self, paths: list[str]) -> int:
+        """Merges the log files at `paths`, files or folders, that were not
+        ingested before; returns how many were new."""
+        files = {f"{f}|{mark}": f for p in paths for f, mark in data_files(self.spark, p).items()}
         done = self.table.batches()
-        todo = [f for f in files if f not in done]
+        todo = files.keys() - done
         if not todo:
             return 0
-        lines = self.spark.read.schema(SCHEMAS["fetch_log"]).parquet(*todo)
+        lines = self.spark.read.schema(SCHEMAS["fetch_log"]).parquet(*sorted(files[f] for f in todo))
         current = self.read()
         merged = dedup_attempts(lines) if current is None else merge_attempts(current, lines)
-        self.table.write(merged, done | set(todo), partition_by=["run_id"])
+        self.table.write(merged, done | todo, partition_by=["run_id"])
         return len(todo)

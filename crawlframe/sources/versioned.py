@@ -36,6 +36,18 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data file of a table, nested folders included, with a mark that
+    changes when the file is replaced: its size and modification time."""
+    fs, p, _ = _fs(spark, path)
+    found, files = fs.listFiles(p, True), {}
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files[status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return files
+
+
 def touch(spark: SparkSession, path: str) -> None:
     write_marker(spark, path, "")
 
