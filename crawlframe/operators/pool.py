@@ -55,9 +55,11 @@ def pool_from_edges(edges: DataFrame) -> DataFrame:
     return firsts.select("pool_host", "pos", "path", "links")
 
 
-def host_url_counts(pool: DataFrame) -> DataFrame:
-    """Hosts ranked by distinct paths (desc), then pool_host (binary asc)."""
-    per_host = pool.groupBy("pool_host").agg(F.count(F.lit(1)).alias("paths"), F.sum("links").alias("links"))
+def host_url_counts(edges: DataFrame) -> DataFrame:
+    """Hosts ranked by distinct pool paths that `edges` lead to (desc), then
+    pool_host (binary asc). Paths are counted, not ordered."""
+    keys = pool_keys(edges).groupBy("pool_host", "path").agg(F.count(F.lit(1)).alias("links"))
+    per_host = keys.groupBy("pool_host").agg(F.count(F.lit(1)).alias("paths"), F.sum("links").alias("links"))
     ranked = row_index(per_host, [], [F.col("paths").desc(), F.col("pool_host").asc()], out="rank")
     return ranked.select("pool_host", "paths", F.col("links").cast("long"), (F.col("rank") + 1).cast("int").alias("rank"))
 

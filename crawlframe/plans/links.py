@@ -116,7 +116,7 @@ def url_pool_from_snapshots_job(spark: SparkSession, table_dir: str) -> DataFram
 
 def host_url_counts_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hosts ranked by distinct discovered pool paths across stored pages."""
-    return P.host_url_counts(P.pool_from_edges(S.store_edges(parsed(spark, table_dir))))
+    return P.host_url_counts(S.store_edges(parsed(spark, table_dir)))
 
 
 def host_link_graph_job(spark: SparkSession, table_dir: str) -> DataFrame:
