@@ -75,11 +75,11 @@ def row_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Col
 def first_rows(df: DataFrame, order_cols: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of `df` in the given order.
 
-    When k times the partition count is at most `TOP_K_MERGE_ROWS`, Spark's
+    When k times the shuffle partition count is at most `TOP_K_MERGE_ROWS`, Spark's
     top-k runs (each task keeps its best k and one task merges them);
     otherwise rows are ranked with `row_index`, so no task gathers them."""
     k = max(0, int(k))
-    if k * df.rdd.getNumPartitions() <= TOP_K_MERGE_ROWS:
+    if k * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= TOP_K_MERGE_ROWS:
         return df.orderBy(*order_cols).limit(k)
     return row_index(df, [], order_cols, out="__first_rank").where(F.col("__first_rank") < F.lit(k)).drop("__first_rank")
 

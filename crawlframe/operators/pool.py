@@ -157,7 +157,7 @@ def draw_from_entries(
     list copied per draw.
     """
     keys = [F.col(c) for c in draw_cols]
-    n_hosts = entries.select("pool_name", "n_hosts").distinct()
+    n_hosts = broadcast_if_small(entries.select("pool_name", "n_hosts").distinct(), derived=True)
     sizes = entries.select("pool_name", "host_idx", "entry_id", "host", "n_paths")
     picked = draws.join(n_hosts, "pool_name").withColumn(
         "host_idx", F.pmod(unit_hash(seed, F.lit("host"), *keys), F.col("n_hosts"))

@@ -85,14 +85,22 @@ def store_edges(parsed: DataFrame) -> DataFrame:
 def dangling_links(parsed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Link targets with no stored response at all: inlinks (occurrences),
     sources (distinct source pages) and host."""
-    edges = store_edges(parsed)
-    known = snapshots.select(F.col("url").alias("dst_url")).distinct()
-    missing = edges.join(known, "dst_url", "left_anti")
-    return (
-        missing.groupBy(F.col("dst_url").alias("url"))
-        .agg(F.count(F.lit(1)).alias("inlinks"), F.countDistinct("src_url").alias("sources"))
-        .withColumn("host", url_host("url"))
-        .select("url", "host", "inlinks", "sources")
+    # Counted first, so a target that most pages link to joins as one row.
+    targets = store_edges(parsed).groupBy(F.col("dst_url").alias("url")).agg(
+        F.count(F.lit(1)).alias("inlinks"), F.countDistinct("src_url").alias("sources")
+    )
+    missing = targets.join(snapshots.select("url").distinct(), "url", "left_anti")
+    return missing.select("url", url_host("url").alias("host"), "inlinks", "sources")
+
+
+def broken_links(parsed: DataFrame) -> DataFrame:
+    """Links between stored pages whose target's current response is a
+    failure: src_url, dst_url, the number of such links on the page, and the
+    target's status and error."""
+    failed = parsed.where(F.col("error").isNotNull() | ~F.col("status").between(200, 299))
+    links = store_edges(parsed).groupBy("src_url", "dst_url").agg(F.count(F.lit(1)).alias("links"))
+    return links.join(failed.select(F.col("url").alias("dst_url"), "status", "error"), "dst_url").select(
+        "src_url", "dst_url", "links", "status", "error"
     )
 
 

@@ -124,6 +124,11 @@ def host_link_graph_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return S.host_link_graph(parsed(spark, table_dir)).select("src_host", "dst_host", "links", "distinct_targets", "pages")
 
 
+def broken_links_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Links to pages that failed when last fetched, with the page to mend."""
+    return S.broken_links(parsed(spark, table_dir))
+
+
 def dangling_links_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Link targets of current pages that have no stored response."""
     snaps = read_table(spark, table_dir, "page_snapshots")

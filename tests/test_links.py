@@ -120,3 +120,17 @@ def test_dns_name(spark):
     con = duckdb.connect()
     got = con.execute(f"SELECT {U.sql_dns_name(repr('u:p@A.test:8443'))}").fetchone()[0]
     assert got == "A.test"
+
+
+def test_broken_links_match_a_plain_count(spark, sf0001):
+    from collections import Counter
+
+    from crawlframe.operators.store import parsed_store
+    from crawlframe.plans.links import broken_links_job
+    from crawlframe.sources.tables import read_table
+
+    pages = {r.url: r for r in parsed_store(read_table(spark, sf0001, "page_snapshots")).collect()}
+    links = Counter((p.url, dst) for p in pages.values() for dst in p.links or ())
+    bad = {u for u, p in pages.items() if p.error is not None or not 200 <= p.status <= 299}
+    expected = {(s, d, n, pages[d].status, pages[d].error) for (s, d), n in links.items() if d in bad}
+    assert expected and {tuple(r) for r in broken_links_job(spark, sf0001).collect()} == expected
