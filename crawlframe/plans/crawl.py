@@ -385,6 +385,38 @@ def crawl_budgeted_job(spark: SparkSession, table_dir: str, max_depth: int | Non
     return attempts.unionByName(rest)
 
 
+def log_rows(results: DataFrame, cfg) -> DataFrame:
+    """A crawl's attempts as rows of the fetch log, so that every metric job
+    reads them. `cfg` is the run's configuration. Answers from a page store
+    take no time of their own: each starts with the run and ends after its
+    stored duration."""
+    start = F.lit(cfg["started_at"]).cast("timestamp")
+    end = F.timestamp_micros(F.unix_micros(start) + F.round(F.col("duration") * 1_000_000).cast("long"))
+    rows = row_index(results, [], ["depth", "ord"], out="attempt_id")
+    return rows.select(
+        "attempt_id", F.lit(cfg["run_id"]).alias("run_id"), F.pmod("attempt_id", F.lit(cfg["num_workers"])).cast("int").alias("worker_id"),
+        "url", "host", "depth", "status", "error", "duration", "link_count", start.alias("enqueued_at"), start.alias("started_at"),
+        end.alias("finished_at"), end.alias("logged_at"), F.lit(cfg["mode"]).alias("mode"), F.lit(cfg["dns_cache"]).alias("dns_cache"),
+        F.lit(str(cfg["num_workers"])).alias("workers"),
+    )
+
+
+def crawl_and_measure_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The first run's crawl under its page budget, and the metrics of that
+    crawl: its duration histogram beside its counters and what it left over."""
+    from crawlframe.operators.metrics import LABELS, duration_histogram, fetch_counters
+
+    run_id = default_run(spark, table_dir)
+    cfg = run_config(spark, table_dir, run_id)
+    result = crawl_stored(spark, table_dir, run_id, max_pages=cfg["max_pages"])
+    log = spark.read.parquet(_save(log_rows(result.results(spark), cfg), f"{result.work_dir}/log-{new_attempt()}"))
+    rows = duration_histogram(log).join(F.broadcast(fetch_counters(log)), list(LABELS))
+    return rows.select(
+        "le", "cumulative", "pages", "successes", "failures", F.col("sum").alias("duration_sum"),
+        F.lit(result.frontier(spark).count()).cast("long").alias("queued"), *LABELS,
+    )
+
+
 def crawl_in_sessions_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The first collector run's crawl in sessions of its page budget, each
     continuing from what the last one left in the work folder: every attempt
