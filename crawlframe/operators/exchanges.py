@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions import html
 from crawlframe.functions.charsets import charset_of
 from crawlframe.session import ship_package
 
@@ -66,3 +67,21 @@ def responses(exchanges: DataFrame) -> DataFrame:
         F.when(error.isNull(), F.col("decoded.text")).otherwise("").alias("body"), "duration", error.alias("error"),
         F.col("first.sent_at").alias("fetched_at"),
     )
+
+
+def misresolved_links(exchanges: DataFrame) -> DataFrame:
+    """Links of redirected pages that lead elsewhere from the requested URL
+    than from the one that was served: fetch_id, pos, href, requested_dst and
+    final_dst, null where that reading gives no link."""
+    served = redirect_targets(exchanges).where("status = 200").select("fetch_id", "final_url")
+    pages = responses(exchanges).where("status = 200 and error is null").select("fetch_id", "url", "body").join(served, "fetch_id")
+    resolve = html.resolve_udf()
+    pages = pages.select(
+        "fetch_id", html.anchor_hrefs_udf("body").alias("hrefs"), resolve(F.col("body"), F.col("url")).alias("requested"),
+        resolve(F.col("body"), F.col("final_url")).alias("final"),
+    )
+    links = pages.select("fetch_id", "requested", "final", F.posexplode("hrefs").alias("pos", "href"))
+    links = links.select(
+        "fetch_id", "pos", "href", F.get("requested", "pos").alias("requested_dst"), F.get("final", "pos").alias("final_dst")
+    )
+    return links.where(~F.col("requested_dst").eqNullSafe(F.col("final_dst")))

@@ -35,3 +35,9 @@ def import_http_exchanges_job(spark: SparkSession, table_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'imported-pages')}/pages"
     X.responses(read_table(spark, table_dir, "http_exchanges")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def misresolved_links_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Links of redirected pages that a crawler would follow to the wrong
+    place if it resolved them against the URL it asked for."""
+    return X.misresolved_links(read_table(spark, table_dir, "http_exchanges"))

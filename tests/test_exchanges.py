@@ -7,7 +7,7 @@ import os
 from compare import assert_same, duck
 
 from crawlframe.functions.charsets import charset_of
-from crawlframe.operators.exchanges import responses
+from crawlframe.operators.exchanges import misresolved_links, responses
 from crawlframe.plans import exchanges as XJ
 from crawlframe.sources.tables import SCHEMAS
 
@@ -42,3 +42,18 @@ def test_imported_pages_cover_every_fetch(spark, sf0001):
     pages = XJ.import_http_exchanges_job(spark, sf0001)
     fetches = spark.read.parquet(os.path.join(sf0001, "http_exchanges.parquet")).select("fetch_id").distinct()
     assert pages.count() == fetches.count() and pages.where("status = 0 and error is null").isEmpty()
+
+
+def test_links_are_resolved_against_both_urls(spark, sf0001):
+    body = b'<a href="x">1</a><a href="/y">2</a><a href="http://c.test/">3</a><a href="mailto:a">4</a><a href="x">5</a>'
+    rows = [
+        (1, 1, 0, "http://a.test/p/", 301, "http://b.test/q/", None, None, None, None, 0.5),
+        (2, 1, 1, "http://b.test/q/", 200, None, None, body, None, None, 0.25),
+        (3, 2, 0, "http://a.test/p/", 200, None, None, body, None, None, 0.25),
+    ]
+    got = misresolved_links(spark.createDataFrame(rows, SCHEMAS["http_exchanges"])).orderBy("pos").collect()
+    assert [tuple(r) for r in got] == [
+        (1, 0, "x", "http://a.test/p/x", "http://b.test/q/x"), (1, 1, "/y", "http://a.test/y", "http://b.test/y"),
+        (1, 4, "x", "http://a.test/p/x", "http://b.test/q/x"),
+    ]
+    assert XJ.misresolved_links_job(spark, sf0001).count() >= 0
