@@ -1,20 +1,25 @@
 """Near-duplicate embeddings by nearest-neighbour descent.
 
 1. Equal vectors of a label become one node with a count.
-2. Random projections put nodes into small cells, and comparing each cell
-   gives every node a first list of near neighbours.
-3. In each round, the neighbours of a node, in both directions, are compared
-   with each other, and every list keeps its nearest.
-4. A list can be saturated: all its entries are links, and there may be more.
-   So each comparison also names the smallest node linked, which ties large
-   groups together, and in the end a group's lists are enlarged to the whole
-   group: it is compared block by block, and all its links are counted.
-5. Before that, a fixed number of nodes is compared with all others. Rounds go
-   on until nearly all links found so lie within groups.
+2. Random projections put nodes into small cells, and the nodes of a cell are
+   compared with each other. There are as many tables of cells as it takes for
+   two linked nodes to share a cell in one of them, but for a chance of
+   `MISSED`. The first tables also give every node a list of near neighbours.
+3. The neighbours of a node, in both directions, are compared with each other,
+   which ties large groups together.
+4. Crowded cells are cut, so their nodes may have met too few others. These
+   nodes are compared block by block, except within a group found already.
+5. In the end each group is compared block by block, and all its links are
+   counted.
+
+Each comparison names the smallest node reached over the links it saw, so no
+link seen is lost, however many a node has.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +31,13 @@ from crawlframe.llm.shingles import mix
 from crawlframe.session import materialize, ship_package
 
 NEIGHBOURS = 8
-TABLES = 6
-# Most nodes that are compared with each other at once.
-CELL = 256
-# Nodes compared with all others to audit the groups; the share of their links
-# that must lie within groups; most rounds.
-AUDITED, RECALL, ROUNDS = 500, 0.995, 5
+# Tables whose cells are compared at a time.
+TABLES = 12
+# Most nodes of a cell, and about how many a block holds.
+CELL, BLOCK = 256, 1024
+# The chance that a link is missed, and how many more tables than that takes
+# there are, since some cells are cut.
+MISSED, SPARE = 1e-6, 1.25
 
 _LISTS = "node long, near array<struct<cosine: double, node: long>>, anchor long"
 _LISTS_ARROW = pa.schema([
@@ -57,16 +63,28 @@ def _nodes(vectors: DataFrame) -> DataFrame:
     return materialize(nodes.dropDuplicates(["node"]).select("node", "part", "vector", "copies"))
 
 
-def _compare(ids: np.ndarray, units: np.ndarray, threshold: float) -> list[tuple]:
-    """The neighbour list and smallest link of each node among those given."""
+def _reached(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest node that each node reaches over links, itself included."""
+    least, old = ids, None
+    while old is None or (least != old).any():
+        old, least = least, np.minimum(least, np.where(linked, least, np.iinfo(np.int64).max).min(axis=1))
+    return least
+
+
+def _compare(ids: np.ndarray, units: np.ndarray, threshold: float, neighbours: int) -> list[tuple]:
+    """The nearest `neighbours` of each node among those given and the smallest
+    node it reaches; without neighbours, only for nodes that reach one."""
     cosines = units @ units.T
     np.fill_diagonal(cosines, -2)
-    linked = np.where(cosines >= threshold, ids, np.iinfo(np.int64).max).min(axis=1)
-    k = min(NEIGHBOURS, len(ids) - 1)
+    linked = cosines >= threshold
+    least = _reached(ids, linked) if linked.any() else ids
+    if not neighbours:
+        return [(int(i), [], int(a)) for i, a in zip(ids, least) if a != i]
+    k = min(neighbours, len(ids) - 1)
     best = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k else np.empty((len(ids), 0), dtype=int)
     return [
-        (int(i), [{"cosine": float(c), "node": int(n)} for c, n in zip(row[b], ids[b])], int(min(i, a)))
-        for i, row, b, a in zip(ids, cosines, best, linked)
+        (int(i), [{"cosine": float(c), "node": int(n)} for c, n in zip(row[b], ids[b])], int(a))
+        for i, row, b, a in zip(ids, cosines, best, least)
     ]
 
 
@@ -75,36 +93,59 @@ def _as_lists(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, _LISTS_ARROW)], schema=_LISTS_ARROW)
 
 
-def _first_lists(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Neighbour lists from cells of random projections."""
+def _compared(rows: DataFrame, threshold: float, neighbours: int, groups: int) -> DataFrame:
+    """Neighbour lists from comparing the nodes of each cell in `rows` (cell,
+    node, vector). Cells share `groups` groups, so that a task handles few."""
+
+    def compare(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("cell")
+        ids, cell = bundle.column("node").to_numpy(), bundle.column("cell").to_numpy()
+        edges, out = np.flatnonzero(np.diff(cell)) + 1, []
+        for a, b in zip([0, *edges], [*edges, len(ids)]):
+            if neighbours or b - a > 1:
+                out += _compare(ids[a:b], _unit(bundle.column("vector").slice(a, b - a)), threshold, neighbours)
+        return _as_lists(out)
+
+    rows = rows.select(F.pmod("cell", F.lit(max(1, groups))).alias("bundle"), "cell", "node", "vector")
+    return rows.groupBy("bundle").applyInArrow(compare, _LISTS)
+
+
+def _cells(nodes: DataFrame, threshold: float) -> tuple[DataFrame, int, DataFrame]:
+    """(node, table, cell) for every table, the number of tables, and the nodes
+    for which cut cells leave a greater chance than `MISSED`."""
+    # How likely two vectors at the threshold lie on the same side of a plane.
+    side = 1 - float(np.arccos(np.clip(threshold, -1, 1)) / np.pi)
+    bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") * 2 / CELL))).cast("int")
+    parts = nodes.groupBy("part").agg(F.count("*").alias("n")).select("part", bits.alias("bits"))
+    parts = parts.withColumn("chance", F.least(F.pow(F.lit(side), F.col("bits")), F.lit(1 - 1e-9)))
+    parts = materialize(parts.withColumn("tables", F.ceil(SPARE * float(np.log(MISSED)) / F.log1p(-F.col("chance"))).cast("int")))
+    most, tables = (x or 1 for x in parts.agg(F.max("bits"), F.max("tables")).first())
 
     def project(batches):
         for batch in batches:
-            for size in set(np.asarray(pa.compute.list_value_length(batch.column(1)))):
-                own = batch.filter(pa.compute.equal(pa.compute.list_value_length(batch.column(1)), int(size)))
-                planes = mix(np.arange(TABLES * 16 * size, dtype=np.uint64) + np.uint64(1)).astype(np.float64).reshape(size, -1) / 2.0**63 - 1
-                bits = (_unit(pa.chunked_array([own.column(1)])) @ planes > 0).reshape(-1, TABLES, 16)
-                codes = (bits * (1 << np.arange(16))).sum(axis=2)
-                yield pa.RecordBatch.from_arrays([own.column(0), pa.array(list(codes), pa.list_(pa.int64()))], ["node", "codes"])
-
-    codes = nodes.select("node", "vector").mapInArrow(project, "node long, codes array<long>").withColumnRenamed("node", "__n")
-    sizes = nodes.groupBy("part").agg(F.count("*").alias("n"))
-    mask = F.pow(F.lit(2.0), F.least(F.lit(16), F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") * 2 / CELL))))).cast("long")
-    rows = nodes.join(codes, F.col("node") == F.col("__n")).join(broadcast_if_small(sizes, derived=True), "part")
-    rows = materialize(rows.select("node", "part", "vector", F.posexplode("codes").alias("table", "code"), mask.alias("mask")))
-    rows = rows.withColumn("code", F.col("code") % F.col("mask"))
-    key = ["part", "table", "code"]
-    crowded = rows.groupBy(*key).agg(F.ceil(F.count("*") / CELL).alias("cuts")).where("cuts > 1")
-    rows = rows.join(broadcast_if_small(crowded, derived=True), key, "left")
-    rows = rows.withColumn("cut", F.pmod(F.xxhash64("node", "table"), F.coalesce("cuts", F.lit(1))))
-
-    def compare(cell: pa.Table) -> pa.Table:
-        return _as_lists(_compare(cell.column("node").to_numpy(), _unit(cell.column("vector")), threshold))
-
-    return rows.select(*key, "cut", "node", "vector").groupBy(*key, "cut").applyInArrow(compare, _LISTS)
-
-
-def _next_lists(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+            sizes = pa.compute.list_value_length(batch.column(2))
+            for size in set(np.asarray(sizes)):
+                own = batch.filter(pa.compute.equal(sizes, int(size)))
+                planes = mix(np.arange(tables * most * size, dtype=np.uint64) + np.uint64(1)).astype(np.float64).reshape(size, -1) / 2.0**63 - 1
+                bits = (_unit(pa.chunked_array([own.column(2)])) @ planes > 0).reshape(len(own), tables, most)
+                codes = bits @ (1 << np.arange(most))
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pa.array(list(codes), pa.list_(pa.int64()))], ["node", "part", "codes"])
+
+    kind = nodes.schema["part"].dataType.simpleString()
+    codes = nodes.select("node", "part", "vector").mapInArrow(project, f"node long, part {kind}, codes array<long>")
+    rows = codes.join(broadcast_if_small(parts), "part")
+    rows = rows.select("node", "part", "bits", "chance", F.posexplode(F.slice("codes", F.lit(1), F.col("tables"))).alias("table", "code"))
+    code = F.col("code") % F.pow(F.lit(2.0), F.col("bits")).cast("long")
+    rows = materialize(rows.select("node", "table", "chance", F.xxhash64("part", "table", code).alias("cell")))
+    crowded = rows.groupBy("cell").agg(F.ceil(F.count("*") / CELL).alias("cuts")).where("cuts > 1")
+    rows = rows.join(broadcast_if_small(crowded, derived=True), "cell", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
+    missed = F.sum(F.log1p(-F.col("chance") / F.col("cuts")))
+    unsettled = rows.groupBy("node").agg(missed.alias("missed")).where(F.col("missed") > float(np.log(MISSED))).select("node")
+    cut = F.pmod(F.xxhash64("node", "table"), F.col("cuts"))
+    return rows.select("node", "table", F.xxhash64("cell", cut).alias("cell")), tables, materialize(unsettled)
+
+
+def _next_lists(nodes: DataFrame, lists: DataFrame, threshold: float, groups: int) -> DataFrame:
     """Neighbour lists from comparing the neighbours of each node."""
     pairs = lists.select(F.col("node").alias("a"), F.explode("near.node").alias("b"))
     around = pairs.select(F.col("a").alias("middle"), F.col("b").alias("member")).unionByName(
@@ -113,65 +154,40 @@ def _next_lists(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFra
     around = materialize(around.unionByName(lists.select(F.col("node").alias("middle"), F.col("node").alias("member"))).distinct())
     crowded = around.groupBy("middle").agg(F.ceil(F.count("*") / CELL).alias("cuts")).where("cuts > 1")
     around = around.join(broadcast_if_small(crowded, derived=True), "middle", "left")
-    around = around.withColumn("cut", F.pmod(F.xxhash64("member"), F.coalesce("cuts", F.lit(1))))
-    rows = around.join(nodes.select("node", "vector"), F.col("member") == F.col("node")).select("middle", "cut", "node", "vector")
-    # Small neighbourhoods share a group, so that a task handles few groups.
-    groups = max(1, nodes.count() // CELL)
-    rows = rows.withColumn("bundle", F.pmod(F.xxhash64("middle", "cut"), F.lit(groups)))
-
-    def compare(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by([("middle", "ascending"), ("cut", "ascending")])
-        ids, middle, cut = (bundle.column(c).to_numpy() for c in ("node", "middle", "cut"))
-        units = _unit(bundle.column("vector")) if len(set(pa.compute.list_value_length(bundle.column("vector")).to_pylist())) == 1 else None
-        edges = np.flatnonzero((np.diff(middle) != 0) | (np.diff(cut) != 0)) + 1
-        out = []
-        for a, b in zip([0, *edges], [*edges, len(ids)]):
-            own = units[a:b] if units is not None else _unit(bundle.column("vector").slice(a, b - a))
-            out += _compare(ids[a:b], own, threshold)
-        return _as_lists(out)
-
-    return rows.groupBy("bundle").applyInArrow(compare, _LISTS)
+    cut = F.pmod(F.xxhash64("member"), F.coalesce("cuts", F.lit(1)))
+    around = around.select(F.xxhash64("middle", cut).alias("cell"), F.col("member").alias("node"))
+    return _compared(around.join(nodes.select("node", "vector"), "node"), threshold, 0, groups)
 
 
 def _merged(lists: DataFrame) -> DataFrame:
     """One list of the nearest per node, from all that comparisons gave."""
     near = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False), 1, NEIGHBOURS)
-    return materialize(lists.groupBy("node").agg(near.alias("near"), F.collect_set("anchor").alias("anchors")))
+    return materialize(lists.groupBy("node").agg(near.alias("near")))
 
 
-def _groups(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
-    """`nodes` with the group that their links so far put them in."""
-    near = lists.select(F.col("node").alias("a"), F.explode("near").alias("n")).where(F.col("n.cosine") >= threshold).select("a", F.col("n.node").alias("b"))
-    links = near.unionByName(lists.select(F.col("node").alias("a"), F.explode("anchors").alias("b")))
-    found = connected_components(links).withColumnRenamed("node", "__n")
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """`nodes` with the group that `links` (node, anchor) put them in."""
+    found = connected_components(links.select(F.col("node").alias("a"), F.col("anchor").alias("b"))).withColumnRenamed("node", "__n")
     found = broadcast_if_small(found, derived=True)
     return materialize(nodes.join(found, F.col("node") == F.col("__n"), "left").drop("__n").withColumn("component", F.coalesce("component", "node")))
 
 
-def _recall(grouped: DataFrame, threshold: float) -> float:
-    """Of the links of `AUDITED` nodes, found by comparing them with all, the
-    share that lies within groups."""
-    asked = grouped.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "part", "vector", "component").toArrow()
-    parts = [str(p) for p in asked.column("part").to_pylist()]
-    queries = {}
-    for part in set(parts):
-        own = asked.filter(pa.array([p == part for p in parts]))
-        queries[part] = own.column("node").to_numpy(), own.column("component").to_numpy(), _unit(own.column("vector"))
-
-    def count(batches):
-        for batch in batches:
-            there, total, inside = np.array([str(p) for p in batch.column("part").to_pylist()]), 0, 0
-            for part in set(there) & queries.keys():
-                own = batch.filter(pa.array(there == part))
-                ids, components, units = queries[part]
-                linked = _unit(pa.chunked_array([own.column("vector")])) @ units.T >= threshold
-                linked &= np.asarray(own.column("node"))[:, None] != ids
-                total += int(linked.sum())
-                inside += int((linked & (np.asarray(own.column("component"))[:, None] == components)).sum())
-            yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([inside])], ["total", "inside"])
-
-    total, inside = grouped.mapInArrow(count, "total long, inside long").agg(F.sum("total"), F.sum("inside")).first()
-    return inside / total if total else 1.0
+def _links_between(grouped: DataFrame, unsettled: DataFrame, threshold: float) -> DataFrame:
+    """(node, anchor) from comparing all `unsettled` nodes of a part with each
+    other, except those of the same large group."""
+    rows = grouped.join(unsettled, "node", "left_semi").select("node", "part", "vector", "component")
+    large = rows.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= CELL).select("component", F.col("component").alias("owner"))
+    rows = rows.join(broadcast_if_small(large, derived=True), "component", "left")
+    cuts = rows.groupBy("part", "owner").agg(F.ceil(F.count("*") / BLOCK).alias("cuts"))
+    cuts = cuts.select(F.xxhash64("part", "owner").alias("whole"), "cuts")
+    rows = rows.withColumn("whole", F.xxhash64("part", "owner")).join(broadcast_if_small(cuts, derived=True), "whole")
+    rows = materialize(rows.select("node", "part", "vector", "owner", F.xxhash64("whole", F.pmod(F.xxhash64("node"), F.col("cuts"))).alias("block")))
+    blocks = materialize(rows.select("part", "owner", "block").distinct())
+    others = blocks.select("part", F.col("owner").alias("other"), F.col("block").alias("j"))
+    pairs = blocks.withColumnRenamed("block", "i").join(others, "part").where("i <= j and (owner is null or other is null or owner != other)")
+    pairs = materialize(pairs.select("i", "j", F.xxhash64("i", "j").alias("cell")))
+    sides = pairs.select(F.col("i").alias("block"), "cell").unionByName(pairs.where("i < j").select(F.col("j").alias("block"), "cell"))
+    return _compared(rows.join(sides, "block"), threshold, 0, pairs.count()).select("node", "anchor")
 
 
 def _counted(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -205,13 +221,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     """
     ship_package(vectors.sparkSession)
     nodes = _nodes(vectors)
-    lists = _merged(_first_lists(nodes, threshold))
-    for _ in range(ROUNDS):
-        old = lists.select("node", "near", F.explode("anchors").alias("anchor"))
-        lists = _merged(old.unionByName(_next_lists(nodes, lists, threshold)))
-        grouped = _groups(nodes, lists, threshold)
-        if _recall(grouped, threshold) >= RECALL:
-            break
+    cells, tables, unsettled = _cells(nodes, threshold)
+    groups = nodes.count() // CELL
+    found = []
+    for first in range(0, tables, TABLES):
+        rows = cells.where(F.col("table").between(first, first + TABLES - 1)).join(nodes.select("node", "vector"), "node")
+        found.append(materialize(_compared(rows, threshold, 0 if first else NEIGHBOURS, groups)))
+    found.append(materialize(_next_lists(nodes, _merged(found[0]), threshold, groups)))
+    links = reduce(DataFrame.unionByName, found).select("node", "anchor").where("node != anchor").distinct()
+    grouped = _groups(nodes, links)
+    if not unsettled.isEmpty():
+        known = grouped.select("node", F.col("component").alias("anchor")).where("node != anchor")
+        grouped = _groups(nodes, known.unionByName(_links_between(grouped, unsettled, threshold)))
     counted = _counted(grouped, threshold).withColumnRenamed("node", "__n")
     found = grouped.join(broadcast_if_small(counted, derived=True), F.col("node") == F.col("__n"), "left")
     found = found.where("copies > 1 or links is not null").select(

@@ -103,6 +103,20 @@ def test_vector_duplicates_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (degree[i], c, c == i) for i, c in expected.items()}
 
 
+def test_isolated_pairs_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    first = unit(rng.normal(size=(1500, 48)))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    copies = unit(rng.normal(size=48)) + 0.02 * rng.normal(size=(3000, 48))
+    vectors = np.concatenate([first, 0.935 * first + (1 - 0.935**2) ** 0.5 * aside, copies, rng.normal(size=(2000, 48))])
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_duplicate_vectors(rows).collect()}
+    expected = {i: (1, i % 1500) for i in range(3000)} | {i: (2999, 3000) for i in range(3000, 6000)} | {i: (0, i) for i in range(6000, 8000)}
+    assert found == expected
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     item = "Tom has 5 apples and then buys 7 more apples from Anna in Paris, how many kg does he carry home"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, "")], "item_id long, text string")
