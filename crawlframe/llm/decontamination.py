@@ -5,6 +5,10 @@ placeholders, the rest loses case and punctuation. Five-word windows of the
 templates are joined by hash. An item leaks into a document when the document
 holds at least three quarters of the item's windows and the placeholders are
 filled consistently: each value of the item stands for one value there.
+
+Windows of the plain words, in lower case, are joined as well. They find copies
+whose names have lost their capitals, and items made up of numbers or names. An
+item leaks if either kind of window covers it.
 """
 
 from __future__ import annotations
@@ -30,10 +34,15 @@ UNITS = (
 )
 
 
+def _spaced(text: Column) -> Column:
+    """`text` with single spaces between its words."""
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x1F]+", " ")
+    return F.trim(F.regexp_replace(text, " {2,}", " "))
+
+
 def _templates(text: Column) -> tuple[Column, Column]:
     """The words of `text` and, in step, their templates."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x1F]+", " ")
-    text = F.trim(F.regexp_replace(text, " {2,}", " "))
+    text = _spaced(text)
     # A capitalised word that follows a lower-case word or comma is a name.
     # What stands before a match is looked at after its first character, which
     # rules out most places at once.
@@ -49,14 +58,27 @@ def _windows(rows: DataFrame, keys: list[str]) -> DataFrame:
     words, templates = _templates(F.col("text"))
     rows = rows.select(*keys, words.alias("words"), templates.alias("templates"))
     rows = rows.select("*", F.transform("templates", lambda t: F.xxhash64(t)).alias("hashes"))
+    return _exploded(rows, [*keys, "words", "templates"])
+
+
+def _plain_windows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, at, hash) for every window of the plain words of `text`."""
+    # Punctuation stays between digits, where it tells numbers apart.
+    mark = r"[^\p{L}\p{N} ]+"
+    words = F.split(F.regexp_replace(F.lower(_spaced(F.col("text"))), rf"(?<![0-9]){mark}|{mark}(?![0-9])", ""), " ")
+    return _exploded(rows.select(*keys, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes")), keys)
+
+
+def _exploded(rows: DataFrame, kept: list[str]) -> DataFrame:
+    """(kept, at, hash) for every window of the word hashes in `hashes`."""
     starts = F.sequence(F.lit(1), F.size("hashes") - (WIDTH - 1))
     hashes = F.when(F.size("hashes") >= WIDTH, F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WIDTH))))
     # Not posexplode: Spark would infer a filter from it that computes every
     # template once more. The row left for a short text has a null hash.
     # The hashes are a column of their own first, so that rows are generated
     # and joined in compiled code, which copies no array for an unmatched row.
-    rows = rows.select(*keys, "words", "templates", hashes.alias("hashes"))
-    return rows.select(*keys, "words", "templates", F.posexplode_outer("hashes").alias("at", "hash"))
+    rows = rows.select(*kept, hashes.alias("hashes"))
+    return rows.select(*kept, F.posexplode_outer("hashes").alias("at", "hash"))
 
 
 def _slots(at: Column) -> Column:
@@ -70,8 +92,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     that a document holds; `reworded` marks those with other slot values.
 
     `docs` has doc_id and text, `benchmark` item_id and text. Whole texts are
-    searched. Items of fewer than five words, or without a telling window,
-    null and empty texts match nothing. Repeated rows are reported once.
+    searched. Items of fewer than five words, null and empty texts match
+    nothing. Repeated rows are reported once.
     """
     items = _windows(benchmark.select("item_id", "text").dropDuplicates(), ["item_id"])
     literal = F.size(F.filter(F.slice("templates", F.col("at") + 1, WIDTH), lambda t: (t != "") & ~t.rlike(f"[{NUMBER}{NAME}{UNIT}]")))
@@ -79,7 +101,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     items = materialize(items)
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
 
-    found = _windows(docs.select("doc_id", text_key(docs["text"]).alias("text_key"), "text"), ["doc_id", "text_key"])
+    texts = docs.select("doc_id", text_key(docs["text"]).alias("text_key"), "text")
+    found = _windows(texts, ["doc_id", "text_key"])
     found = found.join(broadcast_if_small(items), "hash")
     slots = F.arrays_zip("item_slots", _slots(F.col("at")).alias("doc_slots"))
     found = materialize(found.select("doc_id", "text_key", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), slots.alias("slots")))
@@ -93,7 +116,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     fitting = _key_join(found, filled, place, "left").where("values is null or values = 1")
     held = fitting.groupBy(*place[:3]).agg(F.countDistinct("item_at").alias("n"), F.max(F.coalesce("other", F.lit(False))).alias("reworded"))
     share = F.col("n") / F.col("windows")
-    return held.join(broadcast_if_small(sizes), "item_id").where(share >= coverage).select("doc_id", "text_key", "item_id", share.alias("coverage"), "reworded")
+    covered = lambda held, sizes: held.join(broadcast_if_small(sizes), "item_id").where(share >= coverage).select(*place[:3], share.alias("coverage"), "reworded")
+
+    plain = _plain_windows(benchmark.select("item_id", "text").dropDuplicates(), ["item_id"]).where("hash is not null")
+    plain = materialize(plain.select("item_id", F.col("at").alias("item_at"), "hash"))
+    same = _plain_windows(texts, ["doc_id", "text_key"]).join(broadcast_if_small(plain), "hash")
+    same = same.groupBy(*place[:3]).agg(F.countDistinct("item_at").alias("n"), F.lit(False).alias("reworded"))
+    either = covered(held, sizes).unionByName(covered(same, plain.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))))
+    return either.groupBy(*place[:3]).agg(F.max("coverage").alias("coverage"), F.max("reworded").alias("reworded"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:

@@ -133,6 +133,14 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert decontamination.find_leaks(rows.limit(0), items).count() == decontamination.find_leaks(rows, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_without_capitals_or_plain_words(spark):
+    items = ["we saw Anna walk to the old mill while Peter was on his way to buy bread and milk", "3.5 17 22 4.25 90 81 7", "Anna Berta Carl Dora Emil Frieda"]
+    docs = [f"so {items[0].lower()} again", f"Row: {items[1]}", f"with {items[2]}.", "Row: 35 17 22 425 90 81 7"]
+    frame = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string")
+    found = decontamination.find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(0, 0, False), (1, 1, False), (2, 2, False)]
+
+
 def test_slots_must_be_filled_consistently(spark):
     items = spark.createDataFrame([(1, "if x is 5 then y plus 5 makes what and why is 5 so nice")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "if x is 8 then y plus 8 makes what and why is 8 so nice"), (2, "if x is 8 then y plus 3 makes what and why is 4 so nice")], "doc_id long, text string")
