@@ -28,6 +28,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # Base64 in one run or in lines, as in PEM files. Hex digits match as well.
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*={0,2}")
+# The last line of such a run, if it is short.
+_LAST_LINE = re.compile(r"\r?\n[A-Za-z0-9+/_-]{1,15}={0,2}(?![A-Za-z0-9+/_=-])(\s*-----END)?")
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "signed_token", "der_key", "ssh_key")
 
@@ -97,14 +99,21 @@ def confirmed_spans(text: str) -> list[Span]:
     """Encoded runs that decode to a token or key."""
     spans = [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if _is_signed_token(m[0])] if "eyJ" in text else []
     for m in _ENCODED.finditer(text):
-        run = m[0]
-        decoded = [_base64(run)]
+        run, (start, end) = m[0], m.span()
+        decoded = [(_base64(run), end)]
         if re.fullmatch(r"(?:[0-9a-fA-F]{2})+", run):
-            decoded.append(bytes.fromhex(run))
-        for data in filter(None, decoded):
-            kind = "der_key" if _is_der_key(data) else "ssh_key" if _is_ssh_key(data) else None
+            decoded.append((bytes.fromhex(run), end))
+        last = None if run.endswith("=") else _LAST_LINE.match(text, end)
+        if last:
+            # Before an END line it surely belongs to the run; elsewhere it may
+            # be a word, so the run is tried without it first.
+            stop = last.start(1) if last[1] else last.end()
+            whole = text[start:stop].rstrip()
+            decoded.insert(0 if last[1] else len(decoded), (_base64(whole), start + len(whole)))
+        for data, stop in decoded:
+            kind = data and ("der_key" if _is_der_key(data) else "ssh_key" if _is_ssh_key(data) else None)
             if kind:
-                spans.append((kind, *m.span()))
+                spans.append((kind, start, stop))
                 break
     return spans
 
