@@ -9,7 +9,8 @@ a pseudonym still looks like what it stands for:
 * phone numbers keep their country code and punctuation;
 * e-mail addresses keep their domain and the shape of the name;
 * IPv4 addresses become IPv4 addresses, and calendar dates from 1900 to 2079
-  become such dates, written alike.
+  become such dates, written alike. With slashes, the day may come first or
+  the month; what is valid both ways counts as day first.
 
 Digit runs that fail their check are left as they are.
 """
@@ -25,7 +26,7 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _AREA = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 PHONE = rf"(?:\+1 ?|(?<![0-9A-Za-z+])){_AREA}|\+[0-9]{{1,3}}(?:[ .-]?\(?[0-9]{{2,5}}\)?){{2,5}}(?![0-9])"
 IPV4 = rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])"
-DATE = r"(?<![0-9A-Za-z])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]([./])[01][0-9]\1(?:19|20)[0-9]{2})(?![0-9A-Za-z])"
+DATE = r"(?<![0-9A-Za-z])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]([./])[01][0-9]\1(?:19|20)[0-9]{2}|[01][0-9]/[0-3][0-9]/(?:19|20)[0-9]{2})(?![0-9A-Za-z])"
 CARD = r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])"
 ANY = "|".join([EMAIL, PHONE, IPV4, DATE, CARD])
 
@@ -98,11 +99,19 @@ def _ipv4(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     formats = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
-    out = value
+    first = F.lit("1900-01-01").cast("date")
+    number = lambda form: F.datediff(F.try_to_timestamp(value, F.lit(form)), first)
+    date = lambda day: F.date_add(first, day.cast("int"))
+    moved = lambda day: _permuted_number(day, 256, key, "date")
+    # A date valid only with the month first is moved on until it is so again:
+    # otherwise it could get the pseudonym of a date with the day first.
+    day = number("MM/dd/yyyy")
+    again = lambda new, _: F.when(F.dayofmonth(date(new)) > 12, new).otherwise(moved(new))
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(100)), moved(day), again)
+    out = F.when(F.contains(value, F.lit("/")) & day.between(0, 65535), F.date_format(date(new), "MM/dd/yyyy")).otherwise(value)
     for mark, form in formats.items():
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)), F.lit("1900-01-01").cast("date"))
-        new = F.date_add(F.lit("1900-01-01").cast("date"), _permuted_number(day, 256, key, "date").cast("int"))
-        out = F.when(F.contains(value, F.lit(mark)) & day.between(0, 65535), F.date_format(new, form)).otherwise(out)
+        day = number(form)
+        out = F.when(F.contains(value, F.lit(mark)) & day.between(0, 65535), F.date_format(date(moved(day)), form)).otherwise(out)
     return out
 
 
