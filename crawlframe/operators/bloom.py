@@ -1,28 +1,38 @@
-"""Bloom-filter deduplication with the filter kept as a table.
-
-The filter of m bits is stored as rows (word, bits): bit i lives in word
-i div 64 at position i mod 64. Building and merging filters is a
-`bit_or` aggregate per word, so filters built on any number of tasks or
-batches merge exactly. A URL's k positions come from double hashing two
-seeded xxhash64 values; membership is a join on word and `bool_and`.
-
-Sizes follow the standard optimum: m = ceil(-n ln p / (ln 2)^2) bits and
-k = round((m / n) ln 2) hashes for n items at false-positive rate p.
+"""Bloom-filter seen sets with the filter kept as a table.
+
+The filter is cut into blocks of 512 bits, one row each. A URL has one block,
+found by hash, and sets its k bits inside it, so a probe joins one row per URL
+however large the filter is. Building and merging filters is a `bit_or`
+aggregate per block, so filters built on any number of tasks or batches merge
+exactly.
+
+Sizes follow the standard optimum: m = ceil(-n ln p / (ln 2)^2) bits, rounded
+up to whole blocks, and k = round((m / n) ln 2) hashes for n items at
+false-positive rate p. Blocks fill unevenly, which lets the rate of a full
+filter exceed p slightly; `expected_rate` says by how much.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.ordering import row_index
+from crawlframe.functions.ordering import first_rows
 from crawlframe.session import materialize
 
-# Filters up to this many 64-bit words (128 MiB of bits) are broadcast to probes.
-BROADCAST_MAX_WORDS = 2_000_000
-FILTER_SCHEMA = "word bigint, bits bigint"
+log = logging.getLogger(__name__)
+
+BLOCK_BITS = 512
+WORDS = [f"w{i}" for i in range(BLOCK_BITS // 64)]
+# Filters up to this many blocks (128 MiB of bits) are broadcast to probes.
+BROADCAST_MAX_BLOCKS = 250_000
+FILTER_SCHEMA = "block bigint, " + ", ".join(f"{w} bigint" for w in WORDS)
+# A 64-bit hash gives seven places of nine bits.
+PLACES = 7
 
 
 def bloom_size(capacity: int, error_rate: float) -> tuple[int, int]:
@@ -32,52 +42,88 @@ def bloom_size(capacity: int, error_rate: float) -> tuple[int, int]:
     return m, k
 
 
-def positions(url: Column, m: int, k: int) -> Column:
-    """The k bit positions of `url` (kept small, so no overflow)."""
-    a = F.pmod(F.xxhash64(F.lit(0x5EED1), url), F.lit(m))
-    b = F.pmod(F.xxhash64(F.lit(0x5EED2), url), F.lit(m - 1)) + 1
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(a + i.cast("long") * b, F.lit(m)))
+def block_count(m: int) -> int:
+    return (m + BLOCK_BITS - 1) // BLOCK_BITS
+
+
+def expected_rate(n: int, m: int, k: int) -> float:
+    """The false-positive rate of a filter that holds `n` items: the mean over
+    blocks, whose loads follow a Poisson distribution."""
+    load = n / block_count(m)
+    most = int(load + 12 * math.sqrt(load) + 12)
+    chance = (math.exp(i * math.log(load) - load - math.lgamma(i + 1)) if load else float(i == 0) for i in range(most))
+    return sum(c * (1 - (1 - 1 / BLOCK_BITS) ** (k * i)) ** k for i, c in enumerate(chance))
 
 
-def _mask() -> Column:
-    """The single-bit word mask of bit position `pos`."""
-    return F.expr("shiftleft(CAST(1 AS BIGINT), CAST(pmod(pos, 64) AS INT))")
+def _with_bits(urls: DataFrame, m: int, k: int) -> DataFrame:
+    """Adds `__block` and, as `__w0`, `__w1`, ..., the bits of each row's url."""
+    hashes = {f"__h{i}": F.xxhash64(F.lit(0x5EED2 + i), "url") for i in range((k - 1) // PLACES + 1)}
+    places = [f"(shiftrightunsigned(__h{i // PLACES}, {9 * (i % PLACES)}) & {BLOCK_BITS - 1})" for i in range(k)]
 
+    def word(j: int) -> Column:
+        bits = (f"shiftleft(CAST(shiftright({p}, 6) = {j} AS BIGINT), CAST({p} & 63 AS INT))" for p in places)
+        return F.expr(" | ".join(bits))
 
-def _bits(urls: DataFrame, m: int, k: int) -> DataFrame:
-    p = urls.select(F.explode(positions(F.col("url"), m, k)).alias("pos"))
-    return p.select(
-        F.floor(F.col("pos") / 64).cast("long").alias("word"), _mask().alias("mask")
-    )
+    block = F.pmod(F.xxhash64(F.lit(0x5EED1), "url"), F.lit(block_count(m)))
+    hashed = urls.withColumns({"__block": block, **hashes})
+    return hashed.withColumns({f"__{w}": word(j) for j, w in enumerate(WORDS)}).drop(*hashes)
 
 
 def build_filter(urls: DataFrame, m: int, k: int) -> DataFrame:
     """The filter table of the `url` column of `urls`."""
-    return _bits(urls, m, k).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    bits = _with_bits(urls.select("url"), m, k)
+    return bits.groupBy(F.col("__block").alias("block")).agg(*[F.bit_or(f"__{w}").alias(w) for w in WORDS])
 
 
 def merge_filters(*filters: DataFrame) -> DataFrame:
     out = filters[0]
     for f in filters[1:]:
         out = out.unionByName(f)
-    return out.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return out.groupBy("block").agg(*[F.bit_or(w).alias(w) for w in WORDS])
 
 
 def probe(candidates: DataFrame, bloom: DataFrame, m: int, k: int) -> DataFrame:
     """Adds `present`: whether the filter reports each candidate row's url.
 
-    Each row's k positions are looked up and folded back per row with
-    `bool_and`, grouping by the candidate's own columns, so no join back is
-    needed. The filter is broadcast when its word count (known from m) is
-    small; otherwise it is joined by word."""
-    cols = candidates.columns
-    exploded = candidates.select(*cols, F.explode(positions(F.col("url"), m, k)).alias("pos")).select(
-        *cols, F.floor(F.col("pos") / 64).cast("long").alias("word"), _mask().alias("mask")
-    )
-    side = F.broadcast(bloom) if (m + 63) // 64 <= BROADCAST_MAX_WORDS else bloom
-    j = exploded.join(side, "word", "left")
-    hit = F.coalesce((F.col("bits").bitwiseAND(F.col("mask"))) != 0, F.lit(False))
-    return j.groupBy(*cols).agg(F.bool_and(hit).alias("present"))
+    The filter is broadcast when its block count (known from m) is small;
+    otherwise candidates and blocks are joined by block, one row each."""
+    side = bloom.select(F.col("block").alias("__at"), *[F.col(w).alias(f"__f{w}") for w in WORDS])
+    side = F.broadcast(side) if block_count(m) <= BROADCAST_MAX_BLOCKS else side
+    joined = _with_bits(candidates, m, k).join(side, F.col("__block") == F.col("__at"), "left")
+    held = F.lit(True)
+    for w in WORDS:
+        held = held & (F.col(f"__f{w}").bitwiseAND(F.col(f"__{w}")) == F.col(f"__{w}"))
+    return joined.select(*[candidates[c] for c in candidates.columns], F.coalesce(held, F.lit(False)).alias("present"))
+
+
+class BloomSeen:
+    """A seen set of fixed size: admits URLs that its filter doesn't report,
+    up to its capacity. It never admits a URL twice but refuses a few new
+    ones, and every new one once it is full."""
+
+    def __init__(self, spark: SparkSession, capacity: int, error_rate: float, bloom: DataFrame | None = None, admitted: int = 0):
+        self.capacity = int(capacity)
+        self.m, self.k = bloom_size(self.capacity, error_rate)
+        self.bloom = bloom if bloom is not None else spark.createDataFrame([], FILTER_SCHEMA)
+        self.admitted = int(admitted)
+        self.warned = False
+
+    def unseen(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The rows of `candidates` (distinct urls) to admit. Where they exceed
+        the room left, the first in `order` get it."""
+        room = self.capacity - self.admitted
+        passed = materialize(probe(candidates, self.bloom, self.m, self.k).where(~F.col("present")).drop("present"))
+        if passed.count() <= room:
+            return passed
+        if not self.warned:
+            log.warning("Bloom filter is full at %d URLs: new URLs are refused from now on", self.capacity)
+            self.warned = True
+        return materialize(first_rows(passed, order, room))
+
+    def add(self, urls: DataFrame) -> None:
+        """Puts admitted URLs into the filter."""
+        self.admitted += urls.count()
+        self.bloom = materialize(merge_filters(self.bloom, build_filter(urls, self.m, self.k)))
 
 
 def bloom_dedup(
@@ -97,42 +143,16 @@ def bloom_dedup(
     to the capacity, and the batch's urls join the filter. Returns
     (admitted rows url/feed_seq, filter table, refused new urls).
     """
-    spark = feed.sparkSession
-    m, k = bloom_size(capacity, error_rate)
+    seen = BloomSeen(feed.sparkSession, capacity, error_rate, bloom, admitted_before)
     firsts = materialize(feed.groupBy("url").agg(F.min("feed_seq").alias("feed_seq")))
-    bounds = firsts.agg(F.min("feed_seq"), F.max("feed_seq"), F.count(F.lit(1))).first()
-    total = int(bounds[2])
-    current = bloom if bloom is not None else spark.createDataFrame([], FILTER_SCHEMA)
-    admitted_parts: list[DataFrame] = []
-    admitted = int(admitted_before)
-    if total:
-        lo, hi = int(bounds[0]), int(bounds[1])
-        step = (hi - lo) // max(1, batches) + 1
-        for i in range(max(1, batches)):
-            a, b = lo + i * step, lo + (i + 1) * step
-            batch = firsts.where((F.col("feed_seq") >= a) & (F.col("feed_seq") < b))
-            room = capacity - admitted
-            if room <= 0:
-                break
-            passed = materialize(probe(batch, current, m, k).where(~F.col("present")).select("url", "feed_seq"))
-            n = passed.count()
-            if n == 0:
-                continue
-            took = passed
-            if n > room:
-                # Only the batch that reaches the capacity is ranked, to
-                # admit exactly its first `room` urls in feed order.
-                ranked = row_index(passed, [], ["feed_seq"], out="__r")
-                took = materialize(ranked.where(F.col("__r") < room).select("url", "feed_seq"))
-                n = room
-            admitted += n
-            admitted_parts.append(took)
-            current = materialize(merge_filters(current, build_filter(took, m, k)))
-    if admitted_parts:
-        out = admitted_parts[0]
-        for p in admitted_parts[1:]:
-            out = out.unionByName(p)
-    else:
-        out = spark.createDataFrame([], "url string, feed_seq bigint")
-    refused = total - (admitted - int(admitted_before))
-    return out, current, refused
+    lo, hi, total = firsts.agg(F.min("feed_seq"), F.max("feed_seq"), F.count(F.lit(1))).first()
+    out = firsts.limit(0)
+    step = (hi - lo) // max(1, batches) + 1 if total else 0
+    for i in range(max(1, batches) if total else 0):
+        if seen.admitted >= seen.capacity:
+            break
+        batch = firsts.where(F.col("feed_seq").between(lo + i * step, lo + (i + 1) * step - 1))
+        took = seen.unseen(batch, ["feed_seq"])
+        seen.add(took)
+        out = out.unionByName(took)
+    return out, seen.bloom, total - (seen.admitted - int(admitted_before))

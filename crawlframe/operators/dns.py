@@ -24,9 +24,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.functions.ordering import previous_row, running_max, with_pieces
 from crawlframe.functions.sizing import broadcast_if_small
 from crawlframe.functions.urls import dns_name
-from crawlframe.session import ship_package
+from crawlframe.session import materialize, ship_package
 
 DEFAULT_TTL_S = 300
 
@@ -72,6 +73,86 @@ def dns_cache_lookup(lookups: DataFrame, resolutions: DataFrame, runs: DataFrame
     return j.select("lookup_id", "run_id", "name", hit.alias("hit"), F.when(hit, F.col("latest.ips")).alias("ips"))
 
 
+def _next_lookup(rows: DataFrame) -> DataFrame:
+    """(run_id, name, ts, to): for each row of `rows` (run_id, name, ts, until)
+    the time of the first row of its run and name at `until` or later; rows
+    without one are left out. Times run backwards here, so that the nearest
+    later row is a running maximum."""
+    none = F.lit(None).cast("long")
+    asked = rows.select("run_id", "name", (-F.col("until")).alias("back"), F.lit(1).alias("kind"), "ts", none.alias("at"))
+    given = rows.select("run_id", "name", (-F.col("ts")).alias("back"), F.lit(0).alias("kind"), "ts", (-F.col("ts")).alias("at"))
+    both = with_pieces(materialize(asked.unionByName(given)), ["run_id", "name"], "back")
+    found = running_max(both, ["run_id", "name"], ["back", "kind"], "__piece", "at", "next")
+    return found.where("kind = 1 and next is not null").select("run_id", "name", "ts", (-F.col("next")).alias("to"))
+
+
+def cache_misses(times: DataFrame) -> DataFrame:
+    """The rows of `times` (run_id, name, ts, ttl_us; distinct) at which a cache
+    that starts empty has to ask, its entries living `ttl_us` from then.
+
+    Each miss decides the next one: the first lookup that comes a lifetime or
+    more after it. A lookup that follows a pause of a lifetime is a miss in any
+    case. From there the chains are followed by doubling: in every step all
+    rows learn where twice as many misses lead, so a name that is looked up all
+    week takes a dozen steps, whose joins are by time as well as by name.
+    """
+    key = ["run_id", "name"]
+    pieces = with_pieces(materialize(times), key, "ts")
+    rows = previous_row(pieces, key, ["ts"], "__piece", ["ts"])
+    fresh = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= F.col("ttl_us"))
+    rows = materialize(rows.select(*key, "ts", "ttl_us", "__piece", fresh.alias("fresh")))
+    # Within a lifetime of the last pause, all lookups but the first are hits.
+    rows = running_max(rows.withColumn("__start", F.when(F.col("fresh"), F.col("ts"))), key, ["ts"], "__piece", "__start", "start")
+    rows = materialize(rows.select(*key, "ts", "fresh", "start", (F.col("ts") + F.col("ttl_us")).alias("until")))
+    late = F.col("ts") - F.col("start") >= F.col("until") - F.col("ts")
+    open_ = rows.where(late).select(*key, "start").distinct()
+    jumps = rows.join(open_.withColumnRenamed("start", "__s"), key).where("start = __s").select(*key, "ts", "until")
+    missed = materialize(rows.where("fresh").select(*key, "ts"))
+    jumps = materialize(_next_lookup(jumps))
+    while not jumps.isEmpty():
+        reached = missed.join(jumps, [*key, "ts"]).select(*key, F.col("to").alias("ts"))
+        missed = materialize(missed.unionByName(reached).distinct())
+        onward = jumps.select(*key, F.col("ts").alias("to"), F.col("to").alias("__next"))
+        jumps = materialize(jumps.join(onward, [*key, "to"]).select(*key, "ts", F.col("__next").alias("to")))
+    return missed
+
+
+def dns_cache_replay(lookups: DataFrame, resolutions: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per lookup: lookup_id, run_id, name, hit, source_id and ips, as
+    if each run had filled a cache of its own by its misses.
+
+    A lookup is a hit while the run's latest miss of the name is younger than
+    the run's lifetime of entries, and repeats that miss's addresses. A miss
+    gets those of the name's latest resolution so far, or none; source_id is
+    the lookup that asked. Runs without a cache miss every time.
+    """
+    order = ["ts", "lookup_id"]
+    ttl = F.when(F.col("cache_on"), F.coalesce("ttl_us", F.lit(DEFAULT_TTL_S * 1_000_000))).otherwise(0)
+    look = lookups.select("lookup_id", "run_id", dns_name("host").alias("name"), F.unix_micros("requested_at").alias("ts"))
+    look = materialize(look.join(_run_cache(runs), "run_id", "left").select("*", F.greatest(F.coalesce(ttl, F.lit(0)), F.lit(0)).alias("life")))
+    cached = look.where("life > 0")
+    times = cached.groupBy("run_id", "name", "ts").agg(F.min("lookup_id").alias("first"), F.max("life").alias("ttl_us"))
+    missed = cache_misses(times.select("run_id", "name", "ts", "ttl_us")).join(times, ["run_id", "name", "ts"])
+    missed = missed.select(F.col("first").alias("lookup_id"), "name", "ts").unionByName(look.where("life = 0").select("lookup_id", "name", "ts"))
+
+    # The latest resolution of its name before each miss.
+    answer = "struct<ts:bigint,resolution_id:bigint,ips:array<string>>"
+    known = resolutions.select(F.col("host").alias("name"), F.unix_micros("resolved_at").alias("ts"), "resolution_id", "ips")
+    both = missed.select("name", "ts", F.lit(1).alias("kind"), "lookup_id", F.lit(None).cast(answer).alias("given")).unionByName(
+        known.select("name", "ts", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("lookup_id"), F.struct("ts", "resolution_id", "ips").alias("given"))
+    )
+    both = running_max(with_pieces(materialize(both), ["name"], "ts"), ["name"], ["ts", "kind"], "__piece", "given", "answer")
+    nothing = F.array().cast("array<string>")
+    asked = both.where("kind = 1").select(F.col("lookup_id").alias("source_id"), F.coalesce("answer.ips", nothing).alias("__ips"))
+
+    # Every lookup takes the answer of the latest miss up to it.
+    rows = look.join(asked, F.col("lookup_id") == F.col("source_id"), "left")
+    source = F.when(F.col("source_id").isNotNull(), F.struct("ts", "source_id", F.col("__ips").alias("ips")))
+    rows = materialize(rows.select("lookup_id", "run_id", "name", "ts", source.alias("source")))
+    rows = running_max(with_pieces(rows, ["run_id", "name"], "ts"), ["run_id", "name"], order, "__piece", "source", "latest")
+    return rows.select("lookup_id", "run_id", "name", F.col("source").isNull().alias("hit"), "latest.source_id", "latest.ips")
+
+
 def dns_stats(lookups: DataFrame, resolutions: DataFrame, runs: DataFrame, answered: DataFrame | None = None) -> DataFrame:
     """Hits, misses and live cache entries (names of the run with a fresh
     entry at the run's last lookup; 0 with the cache off) per run."""

@@ -32,6 +32,10 @@ same folder with a larger budget or depth continues from there. A budget can
 end inside a depth; the next round then takes the rest of that depth, and the
 whole crawl is the same as one that never stopped.
 
+With a Bloom filter as the seen set, a round's links are checked against the
+filter instead, whose size is fixed. The filter is built again from the admitted
+URLs when a crawl is continued.
+
 Hooks: `fetch(frontier) -> responses` adds status, error, duration and body
 (or links); `extract(responses) -> responses` adds links and link_count;
 `on_results(round, results)` sees each round's results.
@@ -48,6 +52,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.ordering import row_index
 from crawlframe.functions.urls import url_host
+from crawlframe.operators.bloom import BloomSeen
 from crawlframe.operators.links import page_links
 from crawlframe.session import new_work_dir
 from crawlframe.sources.versioned import exists, new_attempt, read_marker, write_marker
@@ -146,6 +151,7 @@ class Crawl:
         max_pages: int | None = None,
         max_depth: int | None = None,
         work_dir: str | None = None,
+        bloom: BloomSeen | None = None,
     ):
         self.spark = spark
         self.fetch = fetch
@@ -153,6 +159,7 @@ class Crawl:
         self.on_results = on_results
         self.max_pages = max_pages
         self.max_depth = max_depth
+        self.bloom = bloom
         self.work_dir = (work_dir or new_work_dir(spark, "crawl")).rstrip("/")
         # Attempt ids whose admissions count, and the row counts of depths
         # admitted in this run (counted while writing).
@@ -192,6 +199,13 @@ class Crawl:
     def _seen(self) -> DataFrame:
         return self.spark.table(self.seen_table).where(F.col("attempt").isin(self.depth_attempts))
 
+    def _unseen(self, candidates: DataFrame) -> DataFrame:
+        """The rows of `candidates` whose url was never admitted, less those
+        that a Bloom filter wrongly takes for admitted ones."""
+        if self.bloom is not None:
+            return self.bloom.unseen(candidates, ["ord"])
+        return candidates.join(self._seen().select("url"), "url", "left_anti")
+
     def _read_frontier(self, depth: int, done: list[Round]) -> DataFrame:
         """Admitted URLs of `depth` that no committed round attempted."""
         frontier = self._seen().where(F.col("depth") == depth).select("url", "host", "depth", "ord")
@@ -206,6 +220,8 @@ class Crawl:
         frontier = first.select(
             "url", url_host("url").alias("host"), F.lit(0).alias("depth"), F.array(F.col("pos").cast("int")).alias("ord")
         )
+        if self.bloom is not None:
+            frontier = self._unseen(frontier)
         attempt = new_attempt()
         self._admit(frontier, attempt)
         write_marker(self.spark, f"{self.work_dir}/_SEEDED", attempt)
@@ -222,6 +238,8 @@ class Crawl:
             self.seed(seeds)
         done = _finished_rounds(spark, self.work_dir)
         self.depth_attempts = [read_marker(spark, f"{self.work_dir}/_SEEDED")] + [x.attempt for x in done]
+        if self.bloom is not None:
+            self.bloom.add(self._seen())
         attempts = _results(spark, self.work_dir, done).count() if done else 0
         depth = done[-1].depth + (not done[-1].cut) if done else 0
         while True:
@@ -262,7 +280,7 @@ class Crawl:
             "ord", F.posexplode("links").alias("link_pos", "url")
         )
         cand = links.groupBy("url").agg(F.min(F.concat("ord", F.array(F.col("link_pos").cast("int")))).alias("ord"))
-        new = cand.join(self._seen().select("url"), "url", "left_anti").select(
+        new = self._unseen(cand).select(
             "url", url_host("url").alias("host"), F.lit(depth + 1).alias("depth"), "ord"
         )
         admitted = self._admit(new, attempt)
@@ -273,6 +291,8 @@ class Crawl:
         committed = rounds[r]
         first = all(x.depth != depth for x in rounds[:r])
         self.depth_attempts.append(committed.attempt)
+        if self.bloom is not None:
+            self.bloom.add(self._seen().where(F.col("attempt") == committed.attempt))
         if committed.attempt == attempt and first and not cut:
             self.admitted[depth + 1] = admitted
         return committed
@@ -318,13 +338,14 @@ def parsed_store(spark: SparkSession, table_dir: str, work_dir: str) -> DataFram
     return write_bucketed(parsed.select("url", "status", "error", "duration", "links"), folder, "url")
 
 
-def default_run(spark: SparkSession, table_dir: str, collector: bool = False) -> int:
-    """The smallest run_id with a start list (of a collector run if asked)."""
+def default_run(spark: SparkSession, table_dir: str, only: str | None = None) -> int:
+    """The smallest run_id with a start list, among the runs for which the flag
+    `only` (a column of crawl_runs) is true if one is given."""
     from crawlframe.sources.tables import read_table
 
     starts = read_table(spark, table_dir, "start_urls").select("run_id").distinct()
-    if collector:
-        runs = read_table(spark, table_dir, "crawl_runs").where(F.col("is_collector")).select("run_id")
+    if only:
+        runs = read_table(spark, table_dir, "crawl_runs").where(F.col(only)).select("run_id")
         starts = starts.join(runs, "run_id")
     got = starts.agg(F.min("run_id")).first()[0]
     if got is None:
@@ -421,7 +442,7 @@ def crawl_in_sessions_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The first collector run's crawl in sessions of its page budget, each
     continuing from what the last one left in the work folder: every attempt
     with its session and its place in the whole crawl."""
-    run_id = default_run(spark, table_dir, collector=True)
+    run_id = default_run(spark, table_dir, "is_collector")
     budget = run_config(spark, table_dir, run_id)["max_pages"]
     work_dir = new_work_dir(spark, f"sessions-{run_id}")
     fetch, session = snapshot_fetcher(parsed_store(spark, table_dir, work_dir)), 1
@@ -438,6 +459,21 @@ def crawl_in_sessions_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def crawl_with_bloom_job(spark: SparkSession, table_dir: str, run_id: int | None = None) -> DataFrame:
+    """The first Bloom-filter run's crawl of the page store with a filter of
+    the run's capacity and error rate as its seen set: every admitted URL, and
+    on each row how many URLs were offered but never admitted."""
+    run_id = default_run(spark, table_dir, "use_bloom_filter") if run_id is None else run_id
+    cfg = run_config(spark, table_dir, run_id)
+    work_dir = new_work_dir(spark, f"crawl-bloom-{run_id}")
+    seen = BloomSeen(spark, cfg["bloom_capacity"], cfg["bloom_error_rate"])
+    crawl = Crawl(spark, snapshot_fetcher(parsed_store(spark, table_dir, work_dir)), work_dir=work_dir, bloom=seen)
+    seeds = run_seeds(spark, table_dir, run_id)
+    results = crawl.run(seeds).results(spark)
+    offered = results.select(F.explode("links").alias("url")).unionByName(seeds.select("url")).distinct().count()
+    return results.select("url", "depth", "status", "link_count", F.lit(offered - seen.admitted).cast("long").alias("refused"))
+
+
 def crawl_round_stats_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where a full crawl grows or stalls: per round the URLs waiting and
     fetched, the links found, the URLs first admitted and all admitted so far."""
@@ -468,7 +504,7 @@ def collect_url_pool_job(spark: SparkSession, table_dir: str) -> DataFrame:
     from crawlframe.operators.pool import first_discovery, pool_keys
     from crawlframe.sources.pool_files import write_pool_document
 
-    run_id = default_run(spark, table_dir, collector=True)
+    run_id = default_run(spark, table_dir, "is_collector")
     cfg = run_config(spark, table_dir, run_id)
     work_dir = new_work_dir(spark, f"collect-{run_id}")
     result = crawl_stored(spark, table_dir, run_id, max_pages=cfg["max_pages"], work_dir=work_dir)

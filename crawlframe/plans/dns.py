@@ -75,6 +75,14 @@ def dns_cache_lookup_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def dns_cache_replay_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every DNS lookup answered by a cache that its run's own misses fill."""
+    return D.dns_cache_replay(
+        read_table(spark, table_dir, "dns_lookups"), read_table(spark, table_dir, "dns_resolutions"),
+        read_table(spark, table_dir, "crawl_runs"),
+    )
+
+
 def dns_stats_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """DNS cache hits, misses and live entries per run."""
     return D.dns_stats(
@@ -124,7 +132,7 @@ def bloom_build_job(spark: SparkSession, table_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'bloom')}/filter"
     bloom.write.parquet(path)
     return spark.read.parquet(path).select(
-        "word", "bits", F.lit(m).cast("long").alias("m"), F.lit(k).alias("k"), F.lit(n).cast("long").alias("capacity"),
+        "block", *B.WORDS, F.lit(m).cast("long").alias("m"), F.lit(k).alias("k"), F.lit(n).cast("long").alias("capacity"),
         F.lit(p).alias("error_rate"),
     )
 
@@ -145,14 +153,11 @@ def bloom_memory_savings_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
     The distinct feed URLs are split in two by a hash of the url: the filter
     holds one half (members) and the other half is probed to measure the
-    false-positive rate, beside the rate the filter's load predicts,
-    (1 - e^(-k n / m))^k. exact_bytes counts the UTF-8 bytes of the member
+    false-positive rate, beside the rate the filter's load predicts. exact_bytes counts the UTF-8 bytes of the member
     URLs, a lower bound for any exact set; bloom_bytes is the filter's bits
     / 8, which does not grow with the URLs. At the filter's design load the
     exact set would hold `capacity` URLs of the members' mean size:
     exact_bytes_at_capacity, and its ratio to bloom_bytes."""
-    import math
-
     urls = read_table(spark, table_dir, "url_feed").select("url").distinct()
     half = F.pmod(F.xxhash64(F.lit(17), "url"), F.lit(2))
     work = new_work_dir(spark, "bloom-memory")
@@ -170,8 +175,8 @@ def bloom_memory_savings_job(spark: SparkSession, table_dir: str) -> DataFrame:
         m, k = B.bloom_size(int(cfg["bloom_capacity"]), float(cfg["bloom_error_rate"]))
         bloom = B.build_filter(members, m, k)
         false_pos = B.probe(held_out, bloom, m, k).where("present").count() if n_out else 0
-        expected = (1 - math.exp(-k * n / m)) ** k if n else 0.0
-        bloom_bytes = (m + 7) // 8
+        expected = B.expected_rate(n, m, k)
+        bloom_bytes = B.block_count(m) * B.BLOCK_BITS // 8
         at_capacity = int(round(int(cfg["bloom_capacity"]) * (exact_bytes or 0) / n)) if n else 0
         rows.append((int(cfg["bloom_capacity"]), float(cfg["bloom_error_rate"]), int(m), int(k), int(n),
                      int(exact_bytes or 0), int(bloom_bytes), (exact_bytes or 0) / bloom_bytes, at_capacity,

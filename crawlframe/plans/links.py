@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.urls import sql_host, sql_path_key, sql_pool_host, url_host, url_path_key, url_pool_host
 from crawlframe.operators import links as L
 from crawlframe.operators import pool as P
+from crawlframe.operators import rank as R
 from crawlframe.operators import store as S
 from crawlframe.sources.tables import read_table, table_path
 
@@ -133,3 +134,9 @@ def dangling_links_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Link targets of current pages that have no stored response."""
     snaps = read_table(spark, table_dir, "page_snapshots")
     return S.dangling_links(parsed(spark, table_dir), snaps)
+
+
+def link_rank_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every known URL, fetched or not, with its weight in the link graph:
+    what to fetch or refresh first."""
+    return R.link_rank(parsed(spark, table_dir))

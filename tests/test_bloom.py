@@ -21,12 +21,24 @@ def test_no_false_negatives_and_rate(spark):
     m, k = B.bloom_size(n, p)
     members = _urls(spark, 0, n)
     bloom = B.build_filter(members, m, k).checkpoint()
-    assert bloom.agg(F.max("word")).first()[0] < (m + 63) // 64
+    assert bloom.count() <= B.block_count(m) == (m + 511) // 512
     inside = B.probe(members, bloom, m, k)
     assert inside.where(~F.col("present")).count() == 0
     outside = B.probe(_urls(spark, n, 50_000), bloom, m, k)
     rate = outside.where("present").count() / 50_000
     assert rate <= p + 0.005
+    assert abs(rate - B.expected_rate(n, m, k)) < 0.002
+
+
+def test_large_filters_join_one_row_per_url(spark, monkeypatch):
+    monkeypatch.setattr(B, "BROADCAST_MAX_BLOCKS", 0)
+    m, k = B.bloom_size(1_000, 0.001)
+    bloom = B.build_filter(_urls(spark, 0, 1_000), m, k).checkpoint()
+    urls = _urls(spark, 0, 2_000).withColumn("block", F.lit("x")).unionAll(_urls(spark, 0, 1).withColumn("block", F.lit("x")))
+    probed = B.probe(urls, bloom, m, k)
+    assert "Generate" not in probed._jdf.queryExecution().toString()
+    rows = probed.collect()
+    assert len(rows) == 2_001 and 1_001 <= sum(r.present for r in rows) <= 1_011
 
 
 def test_merge_equals_build_of_union(spark):
@@ -60,6 +72,6 @@ def test_memory_report_is_consistent(spark, sf001):
     distinct = read_table(spark, sf001, "url_feed").select("url").distinct().count()
     for r in bloom_memory_savings_job(spark, sf001).collect():
         assert (r.m_bits, r.k) == B.bloom_size(r.capacity, r.error_rate)
-        assert r.bloom_bytes == (r.m_bits + 7) // 8
+        assert r.bloom_bytes == (r.m_bits + 511) // 512 * 64
         assert r.members + r.probes == distinct
         assert r.false_positive_rate <= r.error_rate

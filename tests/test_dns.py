@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from crawlframe.operators import dns as D
 
@@ -79,3 +80,53 @@ def test_missed_names_are_resolved_once_and_kept(spark, sf0001, tmp_path):
     assert len(asked) == len(set(asked)) and set(asked) <= {r.name for r in first if not r.hit}
     assert sorted(resolve_hosts_job(spark, sf0001, resolver).collect(), key=str) == sorted(first, key=str)
     assert open(log).read().splitlines() == asked
+
+
+def replayed(lookups, resolutions, runs):
+    """Every run's lookups one after another, with a dictionary as its cache."""
+    out, cache = {}, {}
+    for i, run, host, t in sorted(lookups, key=lambda r: (r[3], r[0])):
+        name = host.rsplit("@", 1)[-1].split(":")[0]
+        mode, ttl = runs.get(run, ("off", 0))
+        entry = cache.get((run, name))
+        if mode == "on" and entry and (t - entry[0]).total_seconds() < ttl:
+            out[i] = (run, name, True, *entry[1:])
+            continue
+        known = [(at, r, ips) for r, h, ips, at in resolutions if h == name and at <= t]
+        cache[run, name] = (t, i, max(known)[2] if known else [])
+        out[i] = (run, name, False, *cache[run, name][1:])
+    return out
+
+
+def test_replay_follows_the_runs_own_misses(spark, monkeypatch):
+    # Pieces of a few minutes, so that chains and answers cross many of them.
+    pieces = D.with_pieces
+    monkeypatch.setattr(D, "with_pieces", lambda df, group, ts: pieces(df, group, ts, width=400_000_000, target_rows=20))
+    rng = random.Random(12)
+    runs = {1: ("on", 300), 2: ("on", 7), 3: ("off", 300), 4: ("on", 0)}
+    hosts = ["hot.test", "u:p@hot.test:80", "warm.test", "Warm.test", "rare.test"]
+    lookups = [(i, rng.choice([1, 1, 1, 2, 3, 4, 9]), hosts[min(4, int(rng.expovariate(1)))], _at(rng.randrange(20_000) / 2)) for i in range(1500)]
+    lookups += [(2000 + i, 1, "steady.test", _at(100 * i)) for i in range(100)]
+    resolutions = [(i, rng.choice(hosts + ["steady.test"]), [f"192.0.2.{i}"] * (i % 3), _at(rng.randrange(10_000))) for i in range(60)]
+    found = D.dns_cache_replay(
+        spark.createDataFrame(lookups, "lookup_id long, run_id long, host string, requested_at timestamp"),
+        spark.createDataFrame(resolutions, "resolution_id long, host string, ips array<string>, resolved_at timestamp"),
+        spark.createDataFrame([(r, *c) for r, c in runs.items()], "run_id long, dns_cache string, dns_ttl_s int"),
+    )
+    expected = replayed(lookups, resolutions, runs)
+    assert {r.lookup_id: (r.run_id, r.name, r.hit, r.source_id, r.ips) for r in found.collect()} == expected
+    assert sum(r[2] for r in expected.values()) > 300
+
+
+def test_replay_of_the_lookup_log(spark, sf001, odd):
+    from crawlframe.plans.dns import dns_cache_replay_job
+    from crawlframe.sources.tables import read_table
+
+    for folder in (sf001, odd):
+        read = lambda name, *cols: [tuple(r) for r in read_table(spark, folder, name).select(*cols).collect()]
+        lookups = read("dns_lookups", "lookup_id", "run_id", "host", "requested_at")
+        runs = {r: (mode, ttl) for r, mode, ttl in read("crawl_runs", "run_id", "dns_cache", "dns_ttl_s")}
+        expected = replayed(lookups, read("dns_resolutions", "resolution_id", "host", "ips", "resolved_at"), runs)
+        rows = dns_cache_replay_job(spark, folder).collect()
+        assert len(rows) == len(lookups)
+        assert {r.lookup_id: (r.run_id, r.name, r.hit, r.source_id, r.ips) for r in rows} == expected
