@@ -5,9 +5,10 @@ the characters and tokens below every node. An edit re-encodes the leaves that
 it touches, with the characters around it that decide where tokens may end, and
 updates the sums on the way to the root.
 
-Leaves are cut before a space between two letters. The split patterns of
-byte-level BPE vocabularies end a piece there whatever stands around it, so the
-counts of leaves add up to the count of the text.
+Leaves are cut where white space begins, and between letters, digits and other
+characters. The split patterns of byte-level BPE vocabularies end a piece there
+whatever stands around it, so the counts of leaves add up to the count of the
+text. Only an apostrophe may belong to the letters after it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from crawlframe.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 256
 
-_CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
+_CUT = regex.compile(
+    r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}])(?=\p{N})|(?<=[^\s\p{L}\p{N}'])(?=\p{L})"
+)
 TREE = "struct<tokens: long, chars: array<int>, counts: array<int>>"
 EDITED = "struct<tokens: long, encoded: long, chars: array<int>, counts: array<int>>"
 Counter = Callable[[list[str]], list[int]]
@@ -46,6 +49,14 @@ def counter(ranks: bytes) -> Counter:
     return lambda texts: [len(encoding.encode_ordinary(text)) for text in texts]
 
 
+def split(text: str) -> list[str]:
+    """`text` in leaves of LEAF characters, or more where no cut is possible."""
+    cuts = [0]
+    while cut := _CUT.search(text, cuts[-1] + LEAF):
+        cuts.append(cut.start())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
 @dataclass
 class TokenTree:
     """Heaps of sums: node i has the children 2i and 2i + 1, the leaves come
@@ -67,26 +78,13 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, count: Counter) -> TokenTree:
-        cuts = [0]
-        while cut := _CUT.search(text, cuts[-1] + LEAF):
-            cuts.append(cut.start())
-        leaves = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+        leaves = split(text)
         return cls.over([len(leaf) for leaf in leaves], count(leaves))
 
     def leaves(self) -> tuple[np.ndarray, np.ndarray]:
         half = len(self.chars) // 2
         return self.chars[half:], self.counts[half:]
 
-    def _find(self, at: int) -> tuple[int, int]:
-        """The leaf with the character at `at`, and where it starts."""
-        node, start = 1, 0
-        while node < len(self.chars) // 2:
-            node *= 2
-            if at - start >= self.chars[node] and self.chars[node + 1]:
-                start += int(self.chars[node])
-                node += 1
-        return node, start
-
     def _set(self, node: int, chars: int, tokens: int) -> None:
         more, less = chars - self.chars[node], tokens - self.counts[node]
         while node:
@@ -94,17 +92,44 @@ class TokenTree:
             self.counts[node] += less
             node //= 2
 
-    def edit(self, text: str, start: int, end: int, new: str, count: Counter) -> tuple[str, int]:
-        """Replace text[start:end] by `new`. Returns the new text and how many
-        characters were encoded for it."""
-        first, a = self._find(max(0, start - 2))
-        last, b = self._find(end)
-        b += int(self.chars[last])
-        region = text[a:start] + new + text[end:b]
-        for node in range(first + 1, last + 1):
-            self._set(node, 0, 0)
-        self._set(first, len(region), count([region])[0])
-        return text[:a] + region + text[b:], len(region)
+    def edit(self, text: str, edits: list[tuple[int, int, str]], count: Counter) -> tuple[str, int]:
+        """Replace text[start:end] by `new` for each of `edits` (start, end, new;
+        ascending, not overlapping). Returns the new text and how many
+        characters were encoded for it: each leaf that edits touch, once."""
+        if not edits:
+            return text, 0
+        half = len(self.chars) // 2
+        ends = np.cumsum(self.chars[half:])
+        full = np.flatnonzero(self.chars[half:])
+        holder = lambda at: int(np.searchsorted(ends, min(at, len(text) - 1), side="right")) if len(full) else 0
+        groups: list[tuple[int, int, list]] = []
+        for edit in edits:
+            first, last = holder(max(0, edit[0] - 2)), holder(edit[1])
+            if groups and first <= groups[-1][1]:
+                first, _, members = groups.pop()
+                members.append(edit)
+                groups.append((first, last, members))
+            else:
+                groups.append((first, last, [edit]))
+        out, done, regions = [], 0, []
+        for first, last, members in groups:
+            a, b = int(ends[first] - self.chars[half + first]), int(ends[last])
+            region, at = [], a
+            for start, end, new in members:
+                region += [text[at:start], new]
+                at = end
+            leaves = split("".join([*region, text[at:b]]))
+            room = last - first + 1
+            out += [text[done:a], *leaves]
+            leaves[room - 1 :] = ["".join(leaves[room - 1 :])]
+            regions.append((half + first, leaves + [""] * (room - len(leaves))))
+            done = b
+        encoded = [leaf for _, leaves in regions for leaf in leaves if leaf]
+        counts = iter(count(encoded))
+        for node, leaves in regions:
+            for i, leaf in enumerate(leaves):
+                self._set(node + i, len(leaf), next(counts) if leaf else 0)
+        return "".join([*out, text[done:]]), sum(map(len, encoded))
 
 
 def token_tree(text: Column, ranks: bytes) -> Column:
@@ -132,17 +157,16 @@ def edited_tree(text: Column, tree: Column, edits: Column, ranks: bytes) -> Colu
     def apply(texts: pd.Series, trees: pd.DataFrame, edits: pd.Series) -> pd.DataFrame:
         count, rows = counter(ranks), []
         for text, chars, counts, changes in zip(texts, trees["chars"], trees["counts"], edits):
-            own, text, encoded = TokenTree.over(list(chars), list(counts)), text or "", 0
-            for change in sorted(changes if changes is not None else (), key=lambda c: -c["start"]):
-                text, more = own.edit(text, change["start"], change["end"], change["new"], count)
-                encoded += more
+            own = TokenTree.over(list(chars), list(counts))
+            ordered = sorted((c["start"], c["end"], c["new"]) for c in (changes if changes is not None else ()))
+            _, encoded = own.edit(text or "", ordered, count)
             rows.append((int(own.counts[1]), encoded, *own.leaves()))
         return pd.DataFrame(rows, columns=["tokens", "encoded", "chars", "counts"])
 
     return apply(text, tree, edits)
 
 
-def edits_between(old: str, new: str, replaced: list[dict]) -> list[dict]:
+def edits_between(old: str, new: str, replaced: list[dict]) -> list[tuple[int, int, str]]:
     """Where `new` differs from `old`, given the replaced values in order."""
     edits, at, shift = [], 0, 0
     for change in replaced:
@@ -150,7 +174,7 @@ def edits_between(old: str, new: str, replaced: list[dict]) -> list[dict]:
         at = old.index(value, at)
         while not new.startswith(other, at + shift):
             at = old.index(value, at + 1)
-        edits.append({"start": at, "end": at + len(value), "new": other})
+        edits.append((at, at + len(value), other))
         at, shift = at + len(value), shift + len(other) - len(value)
     return edits
 
@@ -166,10 +190,8 @@ def recounted(old: Column, new: Column, replaced: Column, ranks: bytes) -> Colum
         count, rows = counter(ranks), []
         for old, new, replaced in zip(olds, news, changes):
             tree = TokenTree.of(old or "", count)
-            before, text, encoded = int(tree.counts[1]), old or "", 0
-            for edit in reversed(edits_between(text, new or "", replaced)):
-                text, more = tree.edit(text, edit["start"], edit["end"], edit["new"], count)
-                encoded += more
+            before = int(tree.counts[1])
+            _, encoded = tree.edit(old or "", edits_between(old or "", new or "", replaced), count)
             rows.append((before, int(tree.counts[1]), encoded))
         return pd.DataFrame(rows, columns=["tokens", "tokens_after", "encoded"])
 
