@@ -3,7 +3,8 @@
 Patterns find assigned passwords, cloud access ids and long hex strings. Other
 encoded runs are reported only if they decode to something with the structure
 of a secret: a signed token whose header names an algorithm, a DER sequence
-that holds integers and whose nested lengths add up, or an OpenSSH key blob.
+with the fields of a private key, or an OpenSSH private key. Signatures,
+certificates and public keys are no secrets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ Span = tuple[str, int, int]
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Only where a run begins, so that a long run is read once.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # Base64 in one run or in lines, as in PEM files. Hex digits match as well.
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*={0,2}")
 # The last line of such a run, if it is short.
@@ -78,21 +80,33 @@ def _der_values(data: bytes) -> list[tuple[int, bytes]] | None:
     return values
 
 
-def _is_der_key(data: bytes) -> bool:
-    """A DER sequence that starts with an integer (a private key) or holds a
-    sequence and a bit string (a public key)."""
+INTEGER, OCTETS, OBJECT, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+# The object identifiers of password-based encryption begin with this.
+PASSWORD_BASED = bytes.fromhex("2a864886f70d0105")
+
+
+def _is_private_key(data: bytes) -> bool:
+    """A DER sequence with the fields of a private key: RSA (nine integers or
+    more), DSA (six), elliptic curve, PKCS#8, or PKCS#8 under a password."""
     outer = _der_values(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
+    if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
+        return False
+    fields = _der_values(outer[0][1]) or []
+    tags = [tag for tag, _ in fields]
+    named = lambda value: next(iter(_der_values(value) or [(0, b"")]))
+    if tags[:2] == [SEQUENCE, OCTETS] and len(tags) == 2:
+        return named(fields[0][1])[0] == OBJECT and named(fields[0][1])[1].startswith(PASSWORD_BASED)
+    if not tags or tags[0] != INTEGER or fields[0][1] not in (b"\0", b"\1"):
         return False
-    tags = [tag for tag, _ in _der_values(outer[0][1]) or []]
-    return len(tags) > 1 and (tags[0] == 0x02 or tags[:2] == [0x30, 0x03])
+    if tags[1:3] == [SEQUENCE, OCTETS]:
+        return named(fields[1][1])[0] == OBJECT
+    if tags[1:2] == [OCTETS]:
+        return fields[0][1] == b"\1" and set(tags[2:]) <= {0xA0, 0xA1}
+    return tags[:9] == [INTEGER] * 9 or tags == [INTEGER] * 6
 
 
 def _is_ssh_key(data: bytes) -> bool:
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    size = int.from_bytes(data[:4])
-    return 7 <= size <= 40 and data[4 : 4 + size].startswith((b"ssh-", b"ecdsa-sha2-"))
+    return data.startswith(b"openssh-key-v1\0")
 
 
 def confirmed_spans(text: str) -> list[Span]:
@@ -111,7 +125,7 @@ def confirmed_spans(text: str) -> list[Span]:
             whole = text[start:stop].rstrip()
             decoded.insert(0 if last[1] else len(decoded), (_base64(whole), start + len(whole)))
         for data, stop in decoded:
-            kind = data and ("der_key" if _is_der_key(data) else "ssh_key" if _is_ssh_key(data) else None)
+            kind = data and ("der_key" if _is_private_key(data) else "ssh_key" if _is_ssh_key(data) else None)
             if kind:
                 spans.append((kind, start, stop))
                 break
