@@ -54,11 +54,22 @@ def _templates(text: Column) -> tuple[Column, Column]:
 
 
 def _windows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, at, hash, words, templates) for every window of `text`."""
+    """(keys, at, hash) for every window of the templates of `text`. The texts
+    stay behind, so that a join of windows never moves them."""
+    rows = rows.select(*keys, _templates(F.col("text"))[1].alias("templates"))
+    return _exploded(rows.select(*keys, F.transform("templates", lambda t: F.xxhash64(t)).alias("hashes")), keys)
+
+
+def _slots_at(rows: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, at, slots, literal) for the windows listed in `places` (keys, at):
+    the words behind their placeholders and how many plain words they hold."""
+    places = places.groupBy(*keys).agg(F.collect_set("at").alias("ats"))
     words, templates = _templates(F.col("text"))
-    rows = rows.select(*keys, words.alias("words"), templates.alias("templates"))
-    rows = rows.select("*", F.transform("templates", lambda t: F.xxhash64(t)).alias("hashes"))
-    return _exploded(rows, [*keys, "words", "templates"])
+    rows = _key_join(rows, broadcast_if_small(places, derived=True), keys)
+    rows = rows.select(*keys, "ats", words.alias("words"), templates.alias("templates"))
+    literal = F.size(F.filter(F.slice("templates", F.col("at") + 1, WIDTH), lambda t: (t != "") & ~t.rlike(f"[{NUMBER}{NAME}{UNIT}]")))
+    rows = rows.select("*", F.explode("ats").alias("at")).select(*keys, "at", _slots(F.col("at")).alias("slots"), literal.alias("literal"))
+    return rows.distinct()
 
 
 def _plain_windows(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,17 +106,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     searched. Items of fewer than five words, null and empty texts match
     nothing. Repeated rows are reported once.
     """
-    items = _windows(benchmark.select("item_id", "text").dropDuplicates(), ["item_id"])
-    literal = F.size(F.filter(F.slice("templates", F.col("at") + 1, WIDTH), lambda t: (t != "") & ~t.rlike(f"[{NUMBER}{NAME}{UNIT}]")))
-    items = items.where(literal >= LEAST_WORDS).select("item_id", F.col("at").alias("item_at"), "hash", _slots(F.col("at")).alias("item_slots"))
-    items = materialize(items)
+    bench = benchmark.select("item_id", text_key(benchmark["text"]).alias("item_key"), "text").dropDuplicates()
+    own = ["item_id", "item_key"]
+    items = materialize(_windows(bench, own).where("hash is not null"))
+    items = _key_join(items, _slots_at(bench, items.select(*own, "at"), own), [*own, "at"]).where(F.col("literal") >= LEAST_WORDS)
+    items = materialize(items.select("item_id", F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
 
     texts = docs.select("doc_id", text_key(docs["text"]).alias("text_key"), "text")
-    found = _windows(texts, ["doc_id", "text_key"])
-    found = found.join(broadcast_if_small(items), "hash")
-    slots = F.arrays_zip("item_slots", _slots(F.col("at")).alias("doc_slots"))
-    found = materialize(found.select("doc_id", "text_key", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), slots.alias("slots")))
+    keys = ["doc_id", "text_key"]
+    found = materialize(_windows(texts, keys).join(broadcast_if_small(items), "hash").drop("hash"))
+    found = _key_join(found, _slots_at(texts, found.select(*keys, "at"), keys), [*keys, "at"])
+    slots = F.arrays_zip("item_slots", F.col("slots").alias("doc_slots"))
+    found = materialize(found.select(*keys, "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), slots.alias("slots")))
 
     # One occurrence of an item keeps the distance between text and item. Its
     # slots agree when each value of the item meets one value of the document.
