@@ -117,6 +117,21 @@ def test_isolated_pairs_are_found_beside_a_large_group(spark):
     assert found == expected
 
 
+def test_vectors_that_share_a_direction_and_columns_that_clash(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CELL", 256)
+    rng = np.random.default_rng(9)
+    noise = rng.normal(size=(1500, 48))
+    vectors = noise / np.linalg.norm(noise, axis=1)[:, None] + np.eye(48)[0]
+    vectors[:150] = vectors[150:300] + 0.02 * rng.normal(size=(150, 48))
+    rows = [(i, v.tolist(), 0, 1, "x", 2) for i, v in enumerate(vectors)]
+    # An id that repeats with another vector keeps both vectors' links.
+    rows[1400] = (3, vectors[700].tolist(), 0, 1, "x", 2)
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, component int, links string, node int")
+    found = vector_duplicates.near_duplicate_vectors(docs).collect()
+    expected = {(i, 1, i % 150) for i in range(300)} | {(i, 0, i) for i in range(300, 1500) if i not in (700, 1400)} | {(700, 1, 3), (3, 1, 3)}
+    assert len(found) == 1500 and {(r.vec_id, r.n_links, r.component_id) for r in found} == expected
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     item = "Tom has 5 apples and then buys 7 more apples from Anna in Paris, how many kg does he carry home"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, "")], "item_id long, text string")
@@ -141,6 +156,25 @@ def test_leaks_are_found_without_capitals_or_plain_words(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(0, 0, False), (1, 1, False), (2, 2, False)]
 
 
+def test_large_benchmarks_join_without_texts(spark, monkeypatch):
+    rng = random.Random(13)
+    words = ["Anna", "Tom", "17", "3.5", "kg", "apples", "and", "the", "buys", "from", "with", "so", "many", "Rome", "12"]
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(60)]
+    items = spark.createDataFrame(list(enumerate(texts[:12])), "item_id long, text string")
+    docs = [(i, f"{t} {texts[rng.randrange(60)].replace('17', '18')}") for i, t in enumerate(texts)] + [(None, texts[1]), (None, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    expected = sorted(map(str, decontamination.find_leaks(docs, items).collect()))
+    assert len(expected) > 12
+    assert decontamination._windows(docs, ["doc_id"]).columns == ["doc_id", "at", "hash"]
+    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda df, **_: df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(str, decontamination.find_leaks(docs, items).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_slots_must_be_filled_consistently(spark):
     items = spark.createDataFrame([(1, "if x is 5 then y plus 5 makes what and why is 5 so nice")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "if x is 8 then y plus 8 makes what and why is 8 so nice"), (2, "if x is 8 then y plus 3 makes what and why is 4 so nice")], "doc_id long, text string")
