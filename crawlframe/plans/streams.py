@@ -19,7 +19,7 @@ from crawlframe.sources.tables import table_path
 from crawlframe.sources.versioned import is_dir
 from crawlframe.streaming import fetch_log as FL
 from crawlframe.streaming import first_seen as FS
-from crawlframe.streaming.pacing import pace_stream
+from crawlframe.streaming.pacing import PACED_SCHEMA, pace_writer
 from crawlframe.streaming.runner import BATCH_COLUMN, read_sink, run_available, table_stream
 
 # STREAM_CRAWL_LOG_SQL, imported above, states the console line of every
@@ -94,9 +94,8 @@ def stream_pace_by_host_job(spark: SparkSession, table_dir: str) -> DataFrame:
     new_sink = dedup_new_urls(spark, table_dir, work)
     new_urls = spark.readStream.schema(f"{FS.DEDUP_SCHEMA}, {BATCH_COLUMN} bigint").parquet(new_sink)
     sink = f"{work}/paced"
-    writer = pace_stream(new_urls, PACE_DELAY_S).writeStream.outputMode("append").format("parquet").option("path", sink)
-    run_available(spark, writer, f"{work}/checkpoints/paced")
-    return spark.read.parquet(sink).select("url", "host", "not_before")
+    run_available(spark, pace_writer(new_urls, sink, f"{work}/hosts", PACE_DELAY_S), f"{work}/checkpoints/paced")
+    return read_sink(spark, sink, PACED_SCHEMA).select("url", "host", "not_before")
 
 
 def stream_fetch_metrics_job(spark: SparkSession, table_dir: str) -> DataFrame:

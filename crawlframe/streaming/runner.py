@@ -55,6 +55,14 @@ def per_batch_writer(sink: str, shape: Callable[[DataFrame], DataFrame]) -> Call
     return write
 
 
+def batch_output(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
+    """What a per-batch sink holds of one finished micro-batch."""
+    attempts = committed_dirs(spark, f"{batch_folder(sink, batch_id)}/attempt=*")
+    if not attempts:
+        raise FileNotFoundError(batch_folder(sink, batch_id))
+    return spark.read.parquet(attempts[0])
+
+
 def read_sink(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
     """All batches of a per-batch sink, one committed attempt each, with the
     `batch_id` column.

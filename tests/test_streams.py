@@ -15,7 +15,7 @@ from crawlframe.operators.metrics import attempts, window_counters
 from crawlframe.sources.tables import read_table
 from crawlframe.streaming import fetch_log as FL
 from crawlframe.streaming import first_seen as FS
-from crawlframe.streaming.pacing import pace_stream
+from crawlframe.streaming.pacing import pace_writer, paced
 from crawlframe.streaming.runner import BATCH_COLUMN, read_sink, run_available, table_stream
 
 
@@ -85,9 +85,8 @@ def test_pacing_stream_equals_batch(spark, feed_files, tmp_path):
         time.sleep(0.05)
     new = spark.readStream.schema(f"{FS.DEDUP_SCHEMA}, {BATCH_COLUMN} bigint").option("maxFilesPerTrigger", 1) \
         .parquet(src)
-    w = pace_stream(new, 0.5).writeStream.outputMode("append").format("parquet").option("path", f"{tmp_path}/paced")
-    run_available(spark, w, f"{tmp_path}/ck")
-    got = {r.url: r.not_before for r in spark.read.parquet(f"{tmp_path}/paced").collect()}
+    run_available(spark, pace_writer(new, f"{tmp_path}/paced", f"{tmp_path}/hosts", 0.5), f"{tmp_path}/ck")
+    got = {r.url: r.not_before for r in read_sink(spark, f"{tmp_path}/paced").collect()}
     rows = frontier.select("url", "host", "feed_seq", F.unix_micros("discovered_at").alias("a")).collect()
     assert len(got) == len(rows)
     by_host = {}
@@ -128,12 +127,11 @@ def test_pacing_restart_continues_from_state(spark, feed_files, tmp_path):
         frontier.where(where).withColumn(BATCH_COLUMN, F.lit(k).cast("long")).coalesce(1).write.parquet(
             f"{src}/part={k}")
         new = spark.readStream.schema(schema).parquet(src)
-        w = pace_stream(new, 0.5).writeStream.outputMode("append").format("parquet").option("path", f"{tmp_path}/out")
-        run_available(spark, w, f"{tmp_path}/ck")
+        run_available(spark, pace_writer(new, f"{tmp_path}/out", f"{tmp_path}/hosts", 0.5), f"{tmp_path}/ck")
 
     run(F.col("feed_seq") <= mid, 0)
     run(F.col("feed_seq") > mid, 1)
-    got = spark.read.parquet(f"{tmp_path}/out")
+    got = read_sink(spark, f"{tmp_path}/out")
     assert got.count() == got.select("url").distinct().count() == frontier.count()
     by_feed = {r.url: r.not_before for r in got.collect()}
     rows = frontier.select("url", "host", "feed_seq", F.unix_micros("discovered_at").alias("a")).collect()
@@ -145,6 +143,22 @@ def test_pacing_restart_continues_from_state(spark, feed_files, tmp_path):
         assert (by_feed[r.url].replace(tzinfo=dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1) == t
 
 
+def test_one_host_spans_several_ranges(spark):
+    start = dt.datetime(2026, 3, 2)
+    seconds = [0, 0, 9, 1, 2, 3, 30, 30, 31, 5, 5, 60]
+    rows = [(f"u{i}", i, h, start + dt.timedelta(seconds=s), i // 7) for i, s in enumerate(seconds) for h in ("hot", None)]
+    new = spark.createDataFrame(rows, f"url string, feed_seq long, host string, discovered_at timestamp, {BATCH_COLUMN} long")
+    last = spark.createDataFrame([("hot", start + dt.timedelta(seconds=4))], "host string, not_before timestamp")
+    got = paced(new, last, 2.0, range_rows=3).collect()
+    assert len(got) == len(rows)
+    for host, t in (("hot", 4), (None, -9)):
+        want = []
+        for s in seconds:
+            t = max(s, t + 2)
+            want.append(start + dt.timedelta(seconds=t))
+        assert [r.not_before for r in sorted((r for r in got if r.host == host), key=lambda r: int(r.url[1:]))] == want
+
+
 def test_metric_log_and_pool_streams_restart(spark, sf001, tmp_path):
     log = read_table(spark, sf001, "fetch_log")
     feed = read_table(spark, sf001, "url_feed")
