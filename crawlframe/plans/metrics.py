@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators import metrics as M
+from crawlframe.operators.summaries import LatencySummaries, UrlSummaries
+from crawlframe.session import new_work_dir
 from crawlframe.sources.tables import read_table
 
 # One row per attempt_id (redelivered copies are identical rows).
@@ -299,3 +301,19 @@ def dedup_fetch_log_job(spark: SparkSession, table_dir: str) -> DataFrame:
         "attempt_id", "run_id", "url", "host", "status", "error", "duration", "link_count", "started_at", "finished_at",
         "dup_copies",
     )
+
+
+def rolling_latency_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Request-duration percentiles of the last 24 hours, hour by hour and per
+    label set, from summaries that answer any time span without the log."""
+    summaries = LatencySummaries(spark, new_work_dir(spark, "latency"))
+    summaries.add("log", read_table(spark, table_dir, "fetch_log"))
+    return summaries.rolling()
+
+
+def run_url_overlap_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many URLs every two runs both fetched, and how many only one did,
+    estimated from one summary per run."""
+    summaries = UrlSummaries(spark, new_work_dir(spark, "run-urls"))
+    summaries.add("log", read_table(spark, table_dir, "fetch_log"))
+    return summaries.overlaps()
