@@ -4,7 +4,9 @@ Rows are hash-partitioned by host, so every request to one host is made by
 one task, which is what lets that task keep the host's limits without any
 shared counter: at most `max_per_host` requests in flight and starts at least
 `delay` seconds apart (a gap equal to the delay is allowed). A task runs a
-small pool of threads over its hosts, so slow hosts overlap. Each URL gives
+small pool of threads over its hosts, so slow hosts overlap. It reads URLs as
+it has room for them and hands on responses as they come, so its memory does
+not grow with the number or size of a host's pages. Each URL gives
 exactly one response row; any exception (DNS failure, refused connection,
 timeout, undecodable body) becomes status 0, an empty body and the error text,
 and HTTP 4xx/5xx are ordinary responses with a null error. Redirects are
@@ -28,11 +30,13 @@ import threading
 import time
 import urllib.error
 import urllib.request
-from collections import OrderedDict, deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from itertools import islice
 from urllib.parse import quote, urljoin, urlsplit, urlunsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,10 +53,19 @@ RESPONSE_FIELDS = [
     T.StructField("error", T.StringType()),
     T.StructField("started_us", T.LongType()),
 ]
+_RESPONSE_ARROW = [
+    pa.field("status", pa.int32()), pa.field("body", pa.string()), pa.field("duration", pa.float64()),
+    pa.field("error", pa.string()), pa.field("started_us", pa.int64()),
+]
 # Client identification sent with every request.
 USER_AGENT = "crawlframe/0.1"
 # Threads per task; each host still keeps its own in-flight cap.
 THREADS_PER_TASK = 16
+# Most URLs that a task holds back for their hosts.
+WAITING_ROWS = 2_000
+# Responses leave a task in frames of about this many rows or characters.
+FRAME_ROWS = 100
+FRAME_CHARS = 16_000_000
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
@@ -159,93 +172,79 @@ class PooledTransport:
         raise ConnectionError(f"more than {self.max_redirects} redirects")
 
 
-class _HostScheduler:
-    """Hands out (row, url) work so that each host keeps its cap and delay."""
-
-    def __init__(self, hosts: OrderedDict, max_per_host: int, delay: float, not_before: dict):
-        self.queues = hosts
-        self.max_per_host = max_per_host
-        self.delay = delay
-        self.active = {h: 0 for h in hosts}
-        self.next_start = dict(not_before)
-        self.lock = threading.Lock()
-        self.left = sum(len(q) for q in hosts.values())
-
-    def take(self):
-        """(host, row) to fetch now, ('wait', seconds), or None when done."""
-        with self.lock:
-            if self.left == 0:
-                return None
-            now = time.time()
-            wait = None
-            for host, q in self.queues.items():
-                if not q or self.active[host] >= self.max_per_host:
-                    continue
-                due = self.next_start.get(host, 0.0)
-                if now >= due:
-                    self.active[host] += 1
-                    self.next_start[host] = now + self.delay
-                    self.left -= 1
-                    return host, q.popleft()
-                wait = due - now if wait is None else min(wait, due - now)
-            return "wait", (0.01 if wait is None else max(0.001, min(wait, 0.25)))
+def _request(transport: Transport, url: str, timeout: float, start: float) -> tuple:
+    """The response fields of one GET that begins at `start`."""
+    try:
+        status, body = transport(url, timeout)
+        status, error = int(status), None
+    except Exception as e:  # every failure is a response row
+        status, body, error = 0, "", str(e)
+    return status, body, time.time() - start, error, int(start * 1_000_000)
+
 
-    def release(self, host: str) -> None:
-        with self.lock:
-            self.active[host] -= 1
+def _with_responses(done: list[tuple[pa.RecordBatch, tuple]]) -> Iterator[pa.RecordBatch]:
+    """The fetched rows, each with its response fields."""
+    rows = pa.Table.from_batches([row for row, _ in done])
+    for field, values in zip(_RESPONSE_ARROW, zip(*(response for _, response in done))):
+        rows = rows.append_column(field, pa.array(values, field.type))
+    yield from rows.drop_columns([c for c in ("not_before_us",) if c in rows.column_names]).combine_chunks().to_batches()
 
 
 def _fetch_partition(
-    transport: Transport, timeout: float, max_per_host: int, delay: float, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    n = len(pdf)
-    hosts: OrderedDict = OrderedDict()
-    for i, h in enumerate(pdf["host"].tolist()):
-        hosts.setdefault(h, deque()).append(i)
-    not_before: dict = {}
-    if "not_before_us" in pdf.columns:
-        for h, nb in zip(pdf["host"].tolist(), pdf["not_before_us"].tolist()):
-            if nb is not None and nb == nb:
-                not_before[h] = max(not_before.get(h, 0.0), nb / 1e6)
-    sched = _HostScheduler(hosts, max(1, int(max_per_host)), float(delay), not_before)
-    urls = pdf["url"].tolist()
-    status = [0] * n
-    body = [""] * n
-    duration = [0.0] * n
-    error: list = [None] * n
-    started = [None] * n
-
-    def work() -> None:
+    transport: Transport, timeout: float, max_per_host: int, delay: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+    waiting: dict[str | None, deque[pa.RecordBatch]] = {}
+    next_start: dict[str | None, float] = {}
+    active: Counter = Counter()
+    running: dict[Future, tuple[str | None, pa.RecordBatch]] = {}
+    done: list[tuple[pa.RecordBatch, tuple]] = []
+    n_waiting = chars = 0
+    with ThreadPoolExecutor(THREADS_PER_TASK) as pool:
         while True:
-            got = sched.take()
-            if got is None:
-                return
-            if got[0] == "wait":
-                time.sleep(got[1])
+            for row in islice(rows, WAITING_ROWS - n_waiting):
+                host = row.column("host")[0].as_py()
+                waiting.setdefault(host, deque()).append(row)
+                n_waiting += 1
+                if "not_before_us" in row.schema.names:
+                    next_start[host] = max(next_start.get(host, 0.0), (row.column("not_before_us")[0].as_py() or 0) / 1e6)
+            if not n_waiting and not running:
+                break
+            pause, started = None, False
+            for host in list(waiting):
+                if len(running) == THREADS_PER_TASK:
+                    break
+                now = time.time()
+                if active[host] >= max_per_host:
+                    continue
+                if now < next_start.get(host, 0.0):
+                    pause = min(timeout if pause is None else pause, next_start[host] - now)
+                    continue
+                row = waiting[host].popleft()
+                if not waiting[host]:
+                    del waiting[host]
+                n_waiting -= 1
+                active[host] += 1
+                next_start[host] = now + delay
+                started = True
+                running[pool.submit(_request, transport, row.column("url")[0].as_py(), timeout, now)] = host, row
+            if not running:
+                time.sleep(pause or 0.0)
                 continue
-            host, i = got
-            t0 = time.time()
-            started[i] = int(t0 * 1_000_000)
-            try:
-                s, b = transport(urls[i], timeout)
-                status[i], body[i] = int(s), b
-            except Exception as e:  # every failure is a response row
-                status[i], body[i], error[i] = 0, "", str(e)
-            duration[i] = time.time() - t0
-            sched.release(host)
-
-    threads = [threading.Thread(target=work, daemon=True) for _ in range(min(THREADS_PER_TASK, n))]
-    for t in threads:
-        t.start()
-    for t in threads:
-        t.join()
-    out = pdf.drop(columns=[c for c in ("not_before_us",) if c in pdf.columns])
-    out = out.assign(status=status, body=body, duration=duration, error=error, started_us=started)
-    yield out
+            if len(running) == THREADS_PER_TASK:
+                pause = None
+            elif started:
+                pause = 0.0
+            for future in wait(running, pause, FIRST_COMPLETED).done:
+                host, row = running.pop(future)
+                active[host] -= 1
+                done.append((row, future.result()))
+                chars += len(done[-1][1][1])
+            if len(done) >= FRAME_ROWS or chars >= FRAME_CHARS:
+                yield from _with_responses(done)
+                done, chars = [], 0
+    if done:
+        yield from _with_responses(done)
 
 
 def fetch_urls(
@@ -270,9 +269,10 @@ def fetch_urls(
     schema = T.StructType(passthrough + RESPONSE_FIELDS)
     if "not_before" in urls.columns:
         urls = urls.withColumn("not_before_us", F.unix_micros("not_before")).drop("not_before")
-    ordered = urls.repartition(n, "host").sortWithinPartitions("host")
-    fn = functools.partial(_fetch_partition, transport, float(timeout), int(max_per_host), float(delay))
-    fetched = ordered.mapInPandas(fn, schema)
+    # Mixed order: the URLs that a task holds at a time are of many hosts.
+    ordered = urls.repartition(n, "host").sortWithinPartitions(F.xxhash64("url"))
+    fn = functools.partial(_fetch_partition, transport, float(timeout), max(1, int(max_per_host)), float(delay))
+    fetched = ordered.mapInArrow(fn, schema)
     return fetched.withColumn("started_at", F.timestamp_micros("started_us")).drop("started_us")
 
 

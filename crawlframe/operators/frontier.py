@@ -70,11 +70,10 @@ def seen_summary(batch: DataFrame) -> DataFrame:
     return agg.select("url", F.col("__m.feed_seq").alias("first_seq"), F.col("__m.discovered_at").alias("first_at"), "times")
 
 
-def merge_seen(seen: DataFrame, batch_summary: DataFrame) -> DataFrame:
-    """Upsert a batch summary into the seen set: smallest first_seq (with its
-    first_at) wins, times add up."""
-    both = seen.unionByName(batch_summary)
-    agg = both.groupBy("url").agg(F.min(F.struct("first_seq", "first_at")).alias("__m"), F.sum("times").alias("times"))
+def merge_seen(summaries: DataFrame) -> DataFrame:
+    """One row per url of the summaries of several batches: the smallest
+    first_seq (with its first_at) wins, times add up."""
+    agg = summaries.groupBy("url").agg(F.min(F.struct("first_seq", "first_at")).alias("__m"), F.sum("times").alias("times"))
     return agg.select("url", F.col("__m.first_seq").alias("first_seq"), F.col("__m.first_at").alias("first_at"),
                       F.col("times").cast("long"))
 

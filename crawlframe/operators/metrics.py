@@ -74,11 +74,9 @@ def dedup_attempts(log: DataFrame) -> DataFrame:
     return counted.withColumn("dup_copies", F.col("rows") - 1).drop("rows")
 
 
-def merge_attempts(table: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Upsert raw log lines into a clean attempt table on attempt_id."""
-    old = table.withColumn("__n", F.col("dup_copies") + 1).drop("dup_copies")
-    new = new_lines.select(*ATTEMPT_COLUMNS).withColumn("__n", F.lit(1).cast("long"))
-    merged = count_copies(old.unionByName(new), "__n")
+def merge_attempts(tables: DataFrame) -> DataFrame:
+    """One row per attempt_id of the rows of several clean attempt tables."""
+    merged = count_copies(tables.withColumn("__n", F.col("dup_copies") + 1).drop("dup_copies"), "__n")
     return merged.withColumn("dup_copies", F.col("rows") - 1).drop("rows")
 
 

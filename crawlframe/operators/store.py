@@ -47,12 +47,6 @@ def parsed_store(snapshots: DataFrame) -> DataFrame:
     return latest_snapshots(parsed, PARSED_COLUMNS)
 
 
-def merge_snapshots(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert `batch` into `store`; idempotent and order-independent."""
-    cols = list(STORE_COLUMNS)
-    return latest_snapshots(store.select(*cols).unionByName(batch.select(*cols)))
-
-
 def store_for(urls: DataFrame, snapshots: DataFrame, url: str = "url") -> DataFrame:
     """The current store restricted to the URLs of `urls`: snapshots are
     semi-joined with the wanted URLs before the latest is chosen."""

@@ -2,9 +2,9 @@
 
 Raw log files are ingested with the log's fixed schema and merged on
 attempt_id: a line whose attempt is already stored only raises that
-attempt's `dup_copies`. The table is versioned (see `versioned`), written
-partitioned by run_id, and remembers which files it has ingested, so
-ingesting a file again changes nothing.
+attempt's `dup_copies`. Ingesting writes the new files' attempts alone (see
+`merged`), partitioned by run_id. The table remembers which files it has
+ingested, so ingesting a file again changes nothing.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.metrics import ATTEMPT_COLUMNS, dedup_attempts, merge_attempts
+from crawlframe.sources.merged import MergedTable
 from crawlframe.sources.tables import SCHEMAS
-from crawlframe.sources.versioned import VersionedTable, data_files
+from crawlframe.sources.versioned import data_files
 
 
 class AttemptTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
+        self.table = MergedTable(spark, path, merge_attempts, partition_by=["run_id"])
 
     def read(self) -> DataFrame | None:
         df = self.table.read()
@@ -34,7 +35,5 @@ class AttemptTable:
         if not todo:
             return 0
         lines = self.spark.read.schema(SCHEMAS["fetch_log"]).parquet(*sorted(files[f] for f in todo))
-        current = self.read()
-        merged = dedup_attempts(lines) if current is None else merge_attempts(current, lines)
-        self.table.write(merged, done | todo, partition_by=["run_id"])
+        self.table.add(dedup_attempts(lines), set(todo))
         return len(todo)

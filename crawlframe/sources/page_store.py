@@ -1,23 +1,23 @@
 """The page store as a table: one current response per URL.
 
-Snapshot batches are merged as an upsert keyed by url (latest fetched_at,
-then larger snap_id, wins), so batches can arrive in any order. The store is
-versioned (see `versioned`) and remembers merged batch ids, so merging a
-batch again changes nothing.
+A batch of snapshots is stored by itself (see `merged`), and a read merges the
+batches by url (latest fetched_at, then larger snap_id, wins), so they can
+arrive in any order. The store remembers batch ids, so merging a batch again
+changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.operators.store import STORE_COLUMNS, latest_snapshots, merge_snapshots
-from crawlframe.sources.versioned import VersionedTable
+from crawlframe.operators.store import STORE_COLUMNS, latest_snapshots
+from crawlframe.sources.merged import MergedTable
 
 
 class PageStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
+        self.table = MergedTable(spark, path, latest_snapshots)
 
     def read(self) -> DataFrame | None:
         df = self.table.read()
@@ -25,10 +25,7 @@ class PageStore:
 
     def merge(self, snapshots: DataFrame, batch_id: str) -> bool:
         """Upserts a batch of snapshots; False if the batch was merged before."""
-        applied = self.table.batches()
-        if batch_id in applied:
+        if batch_id in self.table.batches():
             return False
-        current = self.read()
-        merged = latest_snapshots(snapshots) if current is None else merge_snapshots(current, snapshots)
-        self.table.write(merged.select(*STORE_COLUMNS), applied | {batch_id})
+        self.table.add(latest_snapshots(snapshots), {batch_id})
         return True

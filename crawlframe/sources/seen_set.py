@@ -1,8 +1,8 @@
 """The persistent seen set of a crawl: one row per admitted URL with its first
 admission (feed_seq and time) and how many times it was discovered.
 
-Batches are merged as an upsert: the smallest first_seq wins and counts add
-up. A batch id already merged is skipped, so re-running a batch changes
+Batches are merged when the set is read (see `merged`): the smallest first_seq
+wins and counts add up. A batch id already merged is skipped, so re-running a batch changes
 nothing, and batches may arrive in any order.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.frontier import merge_seen, seen_summary
 from crawlframe.session import new_work_dir
-from crawlframe.sources.versioned import VersionedTable
+from crawlframe.sources.merged import MergedTable
 
 SEEN_SCHEMA = "url string, first_seq bigint, first_at timestamp, times bigint"
 
@@ -20,7 +20,7 @@ SEEN_SCHEMA = "url string, first_seq bigint, first_at timestamp, times bigint"
 class SeenSet:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
+        self.table = MergedTable(spark, path, merge_seen)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str | None = None) -> "SeenSet":
@@ -35,9 +35,7 @@ class SeenSet:
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merges feed rows (url, feed_seq, discovered_at); False if the batch
         was merged before."""
-        applied = self.table.batches()
-        if batch_id in applied:
+        if batch_id in self.table.batches():
             return False
-        merged = merge_seen(self.read(), seen_summary(batch))
-        self.table.write(merged, applied | {batch_id})
+        self.table.add(seen_summary(batch), {batch_id})
         return True

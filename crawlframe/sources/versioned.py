@@ -141,9 +141,11 @@ class VersionedTable:
     def commit(self, folder: str) -> None:
         touch(self.spark, f"{folder}/{_MARKER}")
 
-    def write(self, df: DataFrame, batches: set[str] | None = None, partition_by: list[str] | None = None) -> int:
-        """Writes `df` as the next version in a new folder and commits it;
-        returns its number."""
+    def write(
+        self, df: DataFrame, batches: set[str] | None = None, partition_by: list[str] | None = None, marks: tuple[str, ...] = ()
+    ) -> int:
+        """Writes `df` as the next version in a new folder, with empty files
+        named `marks` beside it, and commits it; returns its number."""
         target = self.begin()
         version = int(target.rsplit("/v=", 1)[1].split("-", 1)[0])
         writer = df.write
@@ -154,5 +156,7 @@ class VersionedTable:
             self.spark.createDataFrame([(b,) for b in sorted(batches)], "batch string").coalesce(1).write.parquet(
                 f"{target}/batches"
             )
+        for mark in marks:
+            touch(self.spark, f"{target}/{mark}")
         self.commit(target)
         return version

@@ -6,9 +6,11 @@ from __future__ import annotations
 import sys
 import time
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from crawlframe.operators import fetch
 from crawlframe.operators.fetch import PooledTransport, fetch_urls, last_starts
 
 # Python workers cannot import this test module, so its functions travel by value.
@@ -45,6 +47,29 @@ def test_limits_and_failures(spark):
             assert sum(1 for a, b in spans if a <= s < b) <= 2
 
 
+def test_responses_leave_before_the_last_request():
+    """One host with 10,000 made-up pages: never many bodies or URLs at once."""
+    read, fetched = [], []
+
+    def batches():
+        for k in range(100):
+            read.append(k)
+            yield pa.RecordBatch.from_pydict({"url": [f"u{k}-{i}" for i in range(100)], "host": ["a.test"] * 100, "tags": [[k]] * 100})
+
+    def transport(url, timeout):
+        fetched.append(url)
+        return 200, url
+
+    frames = fetch._fetch_partition(transport, 1.0, 4, 0.0, batches())
+    first = next(frames)
+    assert first.num_rows <= fetch.FRAME_ROWS + fetch.THREADS_PER_TASK
+    assert len(fetched) <= fetch.FRAME_ROWS + 2 * fetch.THREADS_PER_TASK
+    assert len(read) <= fetch.WAITING_ROWS / 100 + 2
+    rows = first.to_pylist() + [r for frame in frames for r in frame.to_pylist()]
+    assert len(rows) == len({r["url"] for r in rows}) == 10_000
+    assert all(r["body"] == r["url"] and r["url"].startswith(f"u{r['tags'][0]}-") for r in rows)
+
+
 def test_next_round_waits_for_the_delay(spark):
     df = spark.createDataFrame([("https://a.test/1", "a.test")], "url string, host string")
     first = fetch_urls(df, slow_transport, delay=1.0, partitions=1).cache()

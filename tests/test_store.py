@@ -23,6 +23,26 @@ def test_merge_order_and_reruns_do_not_matter(spark, sf0001, tmp_path):
     assert sorted(one.read().collect()) == sorted(two.read().collect()) == sorted(whole.collect())
 
 
+def test_small_batches_write_their_own_rows_only(spark, sf0001, tmp_path):
+    snaps = read_table(spark, sf0001, "page_snapshots")
+    store = PageStore(spark, str(tmp_path))
+    store.merge(snaps.where("snap_id % 10 != 0"), "most")
+    few = snaps.where("snap_id % 10 = 0")
+    store.merge(few, "few")
+    parts = store.table.parts()
+    assert len(parts) == 2
+    assert store.table.table.read(parts[-1]).count() == few.select("url").distinct().count()
+    want = sorted(S.latest_snapshots(snaps).select(*S.STORE_COLUMNS).collect())
+    assert sorted(store.read().collect()) == want
+    store.table.compact()
+    assert len(store.table.parts()) == 1
+    assert not store.merge(few, "few")
+    assert sorted(store.read().collect()) == want
+    store.merge(few, "again")
+    assert len(store.table.parts()) == 2
+    assert sorted(store.read().collect()) == want
+
+
 def test_parsed_store_matches_parsing_the_latest(spark, sf0001):
     snaps = read_table(spark, sf0001, "page_snapshots")
     parsed = {r.url: (r.snap_id, list(r.links)) for r in S.parsed_store(snaps).collect()}
