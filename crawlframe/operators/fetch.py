@@ -3,7 +3,8 @@
 Rows are hash-partitioned by host, so every request to one host is made by
 one task, which is what lets that task keep the host's limits without any
 shared counter: at most `max_per_host` requests in flight and starts at least
-`delay` seconds apart (a gap equal to the delay is allowed). A task runs a
+`delay` seconds apart (a gap equal to the delay is allowed). A request whose host
+name doesn't resolve reaches no server, so the next one needn't wait. A task runs a
 small pool of threads over its hosts, so slow hosts overlap. It reads URLs as
 it has room for them and hands on responses as they come, so its memory does
 not grow with the number or size of a host's pages. Each URL gives
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import functools
 import http.client
+import socket
 import string
 import threading
 import time
@@ -153,7 +155,7 @@ class PooledTransport:
 
     def __call__(self, url: str, timeout: float) -> tuple[int, str]:
         deadline = time.monotonic() + timeout
-        for _ in range(self.max_redirects + 1):
+        for hop in range(self.max_redirects + 1):
             parts = urlsplit(url)
             scheme = parts.scheme.lower()
             if scheme not in ("http", "https") or not parts.netloc:
@@ -163,7 +165,13 @@ class PooledTransport:
                 raise TimeoutError(f"no response within {timeout} s")
             # Blanks and letters outside ASCII are escaped for the request only.
             target = quote(urlunsplit(("", "", parts.path or "/", parts.query, "")), safe=string.punctuation)
-            resp, body = self._get(scheme, parts.netloc, target, left)
+            try:
+                resp, body = self._get(scheme, parts.netloc, target, left)
+            except socket.gaierror as e:
+                # Behind a redirect, the host that was asked first did answer.
+                if hop:
+                    raise ConnectionError(str(e)) from e
+                raise
             location = resp.getheader("Location")
             if resp.status in REDIRECT_STATUSES and location:
                 url = urljoin(url, location)
@@ -172,14 +180,17 @@ class PooledTransport:
         raise ConnectionError(f"more than {self.max_redirects} redirects")
 
 
-def _request(transport: Transport, url: str, timeout: float, start: float) -> tuple:
-    """The response fields of one GET that begins at `start`."""
+def _request(transport: Transport, url: str, timeout: float, start: float) -> tuple[tuple, bool]:
+    """The response fields of one GET that begins at `start`, and whether its
+    host has an address."""
+    found = True
     try:
         status, body = transport(url, timeout)
         status, error = int(status), None
     except Exception as e:  # every failure is a response row
         status, body, error = 0, "", str(e)
-    return status, body, time.time() - start, error, int(start * 1_000_000)
+        found = not isinstance(e, socket.gaierror)
+    return (status, body, time.time() - start, error, int(start * 1_000_000)), found
 
 
 def _with_responses(done: list[tuple[pa.RecordBatch, tuple]]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +208,8 @@ def _fetch_partition(
     waiting: dict[str | None, deque[pa.RecordBatch]] = {}
     next_start: dict[str | None, float] = {}
     active: Counter = Counter()
-    running: dict[Future, tuple[str | None, pa.RecordBatch]] = {}
+    # With the host's earliest start before the request and after it.
+    running: dict[Future, tuple[str | None, pa.RecordBatch, float, float]] = {}
     done: list[tuple[pa.RecordBatch, tuple]] = []
     n_waiting = chars = 0
     with ThreadPoolExecutor(THREADS_PER_TASK) as pool:
@@ -225,9 +237,9 @@ def _fetch_partition(
                     del waiting[host]
                 n_waiting -= 1
                 active[host] += 1
-                next_start[host] = now + delay
+                before, next_start[host] = next_start.get(host, 0.0), now + delay
                 started = True
-                running[pool.submit(_request, transport, row.column("url")[0].as_py(), timeout, now)] = host, row
+                running[pool.submit(_request, transport, row.column("url")[0].as_py(), timeout, now)] = host, row, before, now + delay
             if not running:
                 time.sleep(pause or 0.0)
                 continue
@@ -236,9 +248,12 @@ def _fetch_partition(
             elif started:
                 pause = 0.0
             for future in wait(running, pause, FIRST_COMPLETED).done:
-                host, row = running.pop(future)
+                host, row, before, after = running.pop(future)
                 active[host] -= 1
-                done.append((row, future.result()))
+                response, found = future.result()
+                if not found and next_start[host] == after:
+                    next_start[host] = before
+                done.append((row, response))
                 chars += len(done[-1][1][1])
             if len(done) >= FRAME_ROWS or chars >= FRAME_CHARS:
                 yield from _with_responses(done)

@@ -3,6 +3,7 @@ failures as rows, and per-host limits kept."""
 
 from __future__ import annotations
 
+import socket
 import sys
 import time
 
@@ -70,6 +71,25 @@ def test_responses_leave_before_the_last_request():
     assert all(r["body"] == r["url"] and r["url"].startswith(f"u{r['tags'][0]}-") for r in rows)
 
 
+def test_names_that_do_not_resolve_cost_no_delay():
+    """Made-up hosts: one without an address, and one that refuses requests."""
+    def transport(url, timeout):
+        if url.startswith("https://nowhere"):
+            raise socket.gaierror("name not known")
+        raise ConnectionRefusedError("refused")
+
+    def seconds(host, n):
+        begin = time.monotonic()
+        batch = pa.RecordBatch.from_pydict({"url": [f"https://{host}/{i}" for i in range(n)], "host": [host] * n})
+        rows = [r for frame in fetch._fetch_partition(transport, 1.0, 4, 0.2, iter([batch])) for r in frame.to_pylist()]
+        assert sorted(r["url"] for r in rows) == sorted(f"https://{host}/{i}" for i in range(n))
+        assert all(r["status"] == 0 and r["error"] for r in rows)
+        return time.monotonic() - begin
+
+    assert seconds("nowhere.test", 200) < 10
+    assert seconds("closed.test", 4) >= 0.6 - 1e-3
+
+
 def test_next_round_waits_for_the_delay(spark):
     df = spark.createDataFrame([("https://a.test/1", "a.test")], "url string, host string")
     first = fetch_urls(df, slow_transport, delay=1.0, partitions=1).cache()
@@ -160,6 +180,24 @@ class FakeConnection:
         pass
 
 
+class UnknownNames(FakeConnection):
+    """A made-up server that redirects to a name without an address."""
+
+    routes = {("https", "a.test"): {"/away": (302, b"", "https://nowhere.test/")}}
+
+    def request(self, method, target, headers=None):
+        if self.key not in self.routes:
+            raise socket.gaierror("name not known")
+        super().request(method, target, headers)
+
+
+def test_a_redirect_to_an_unknown_name_counts_as_a_visit():
+    transport = PooledTransport(connect=UnknownNames)
+    for url, visited in ("https://a.test/away", True), ("https://nowhere.test/", False):
+        (status, _, _, error, _), found = fetch._request(transport, url, 1.0, time.time())
+        assert (status, error, found) == (0, "name not known", visited)
+
+
 def test_pooled_transport_reuses_connections_and_follows_redirects():
     FakeConnection.opened = []
     t = PooledTransport(connect=FakeConnection)
