@@ -14,15 +14,16 @@ anchor give nothing, as a single try around the loop would. With
 `on_error="skip"` only that href is dropped.
 
 The helpers are small per-row Python functions; Spark calls them through
-Arrow-batched pandas UDFs in the operators of `crawlframe.operators.links`.
+Arrow UDFs in the operators of `crawlframe.operators.links`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,9 @@ from pyspark.sql import types as T
 SKIPPED_PREFIXES = ("javascript:", "mailto:", "#")
 # Schemes kept after resolution.
 LINK_SCHEMES = ("http", "https")
+# Pages whose text and links are Python objects at the same time.
+PAGES_AT_A_TIME = 100
+_STRINGS = pa.list_(pa.string())
 
 
 class _AnchorParser(HTMLParser):
@@ -104,29 +108,38 @@ def page_link_list(body: str | None, base: str | None, on_error: str = "stop") -
     return [x for x in resolved_anchors(body, base, on_error) if x is not None]
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def anchor_hrefs_udf(body: pd.Series) -> pd.Series:
-    return pd.Series([anchor_hrefs(b) for b in body], dtype=object)
+def _lists(of: Callable[..., list], *columns: pa.Array) -> pa.Array:
+    """The list that `of` gives for each row of `columns`. Only a few pages at a
+    time are Python objects, so that a worker needs little more memory than the
+    Arrow batch it was given."""
+    slices = (zip(*(c.slice(at, PAGES_AT_A_TIME).to_pylist() for c in columns)) for at in range(0, len(columns[0]), PAGES_AT_A_TIME))
+    lists = [pa.array([of(*page) for page in pages], _STRINGS) for pages in slices]
+    return pa.concat_arrays(lists) if lists else pa.array([], _STRINGS)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def resolved_anchors_udf(body: pd.Series, base: pd.Series) -> pd.Series:
-    return pd.Series([resolved_anchors(b, u) for b, u in zip(body, base)], dtype=object)
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def anchor_hrefs_udf(body: pa.Array) -> pa.Array:
+    return _lists(anchor_hrefs, body)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def resolved_anchors_skip_udf(body: pd.Series, base: pd.Series) -> pd.Series:
-    return pd.Series([resolved_anchors(b, u, "skip") for b, u in zip(body, base)], dtype=object)
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def resolved_anchors_udf(body: pa.Array, base: pa.Array) -> pa.Array:
+    return _lists(resolved_anchors, body, base)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def page_links_udf(body: pd.Series, base: pd.Series) -> pd.Series:
-    return pd.Series([page_link_list(b, u) for b, u in zip(body, base)], dtype=object)
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def resolved_anchors_skip_udf(body: pa.Array, base: pa.Array) -> pa.Array:
+    return _lists(lambda b, u: resolved_anchors(b, u, "skip"), body, base)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def page_links_skip_udf(body: pd.Series, base: pd.Series) -> pd.Series:
-    return pd.Series([page_link_list(b, u, "skip") for b, u in zip(body, base)], dtype=object)
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def page_links_udf(body: pa.Array, base: pa.Array) -> pa.Array:
+    return _lists(page_link_list, body, base)
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def page_links_skip_udf(body: pa.Array, base: pa.Array) -> pa.Array:
+    return _lists(lambda b, u: page_link_list(b, u, "skip"), body, base)
 
 
 def resolve_udf(on_error: str = "stop"):

@@ -134,3 +134,20 @@ def test_broken_links_match_a_plain_count(spark, sf0001):
     bad = {u for u, p in pages.items() if p.error is not None or not 200 <= p.status <= 299}
     expected = {(s, d, n, pages[d].status, pages[d].error) for (s, d), n in links.items() if d in bad}
     assert expected and {tuple(r) for r in broken_links_job(spark, sf0001).collect()} == expected
+
+
+def test_a_batch_of_pages_is_never_held_as_python_objects():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from crawlframe.functions import html
+
+    links = "".join(f'<a href="/page/{i}">{i}</a>' for i in range(20))
+    bodies, urls = pa.array([links, None] * 2_000), pa.array(["https://a.test/"] * 4_000)
+    tracemalloc.start()
+    found = html.page_links_udf.func(bodies, urls)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[3998].as_py() == [f"https://a.test/page/{i}" for i in range(20)] and found[3999].as_py() == []
+    assert len(found) == 4_000 and peak < 1_500_000
