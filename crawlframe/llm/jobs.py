@@ -48,9 +48,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, table_dir: str) -> quali
 
 
 def mixed_sources_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How often each document trains, and when, so that sources meet their
-    target weights."""
-    return mixing.mix(corpus_table(spark, table_dir, "documents"))
+    """How often each document trains, and its places in the training order, so
+    that sources meet their target weights."""
+    return mixing.with_places(mixing.mix(corpus_table(spark, table_dir, "documents")))
 
 
 def near_duplicates_job(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.functions.ordering import running_sum
+from crawlframe.functions.ordering import row_index, running_sum
 from crawlframe.functions.sizing import broadcast_if_small
 from crawlframe.llm.corpus import text_key, word_count
 from crawlframe.session import materialize
@@ -99,6 +99,16 @@ def mix(docs: DataFrame, schedule: DataFrame | None = None, max_passes: int = MA
     return rows.select("doc_id", "text_key", "source", "size", "source_size", "target", taken.alias("taken"), "passes")
 
 
+def with_places(mixed: DataFrame) -> DataFrame:
+    """`mixed` with `places`: where each pass of a document stands in the
+    training order, from 0. Passes are sorted by range, in many tasks."""
+    mixed = materialize(mixed.withColumn("__row", F.monotonically_increasing_id()))
+    passes = row_index(mixed.select("__row", "doc_id", F.inline("passes")), [], ["position", "doc_id", "__row"], out="place")
+    places = passes.groupBy("__row").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    none = F.array().cast("array<long>")
+    return mixed.join(places, "__row", "left").withColumn("places", F.coalesce("places", none)).drop("__row")
+
+
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of `docs` in training order, repeats included, with `position`
     (0 to 1) and `words`, the number of leading words to train on."""

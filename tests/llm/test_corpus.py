@@ -227,6 +227,16 @@ def test_training_order_follows_the_schedule(spark):
     assert abs(sum(r.source == "a" for r in order if r.position < 0.5) - 750) < 10
 
 
+def test_every_pass_has_its_place_in_the_training_order(spark):
+    texts = [(i % 50, "abc"[i % 3], "w " * (i % 7)) for i in range(200)]
+    docs = spark.createDataFrame(texts + [(None, None, None)], "doc_id long, source string, text string")
+    rows = mixing.with_places(mixing.mix(docs)).collect()
+    assert len(rows) == 201 and all(len(r.places) == len(r.passes) for r in rows)
+    order = sorted((place, p.position) for r in rows for place, p in zip(r.places, r.passes))
+    assert [place for place, _ in order] == list(range(len(order)))
+    assert [position for _, position in order] == sorted(position for _, position in order)
+
+
 def test_url_rules_and_model(spark):
     urls = [None, "", "x", "HTTP://A.Net", "http://a.net/x?y#z", "s://B.example.NET/en/?q", "s://example.com/de/", "s://xexample.com/de/", "a://b://c/d", "s://u?x/y"]
     rules = [url_filter.Rule("net", "/", False), url_filter.Rule("example.net", "/en/", True), url_filter.Rule("example.com", "/de/", False)]
