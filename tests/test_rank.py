@@ -55,3 +55,15 @@ def test_ranks_of_the_page_store(spark, sf0001):
 
     pages = {r.url: r.links for r in parsed(spark, sf0001).collect()}
     same(link_rank_job(spark, sf0001).collect(), pages)
+
+
+def test_a_slowly_fading_graph_takes_few_rounds(spark, monkeypatch):
+    from crawlframe.operators import rank
+
+    saved = []
+    monkeypatch.setattr(rank, "materialize", lambda df, save=rank.materialize: saved.append(df) or save(df))
+    # Every page links to others here, so no weight leaves the graph.
+    rng = random.Random(5)
+    pages = {f"p{i}": [f"p{rng.randrange(200)}" for _ in range(6)] + [f"only-linked{i}"] * (i % 2) for i in range(200)}
+    same(ranked(spark, pages), pages)
+    assert len(saved) <= 25
