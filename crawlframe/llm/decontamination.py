@@ -63,13 +63,17 @@ def _windows(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _slots_at(rows: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, at, slots, literal) for the windows listed in `places` (keys, at):
     the words behind their placeholders and how many plain words they hold."""
-    places = places.groupBy(*keys).agg(F.collect_set("at").alias("ats"))
+    places = materialize(places.groupBy(*keys).agg(F.collect_set("at").alias("ats")))
+    # Only keys are broadcast, as a text may hold any number of places.
+    rows = _key_join(rows, broadcast_if_small(places.select(*keys)), keys, "leftsemi")
     words, templates = _templates(F.col("text"))
-    rows = _key_join(rows, broadcast_if_small(places, derived=True), keys)
-    rows = rows.select(*keys, "ats", words.alias("words"), templates.alias("templates"))
-    literal = F.size(F.filter(F.slice("templates", F.col("at") + 1, WIDTH), lambda t: (t != "") & ~t.rlike(f"[{NUMBER}{NAME}{UNIT}]")))
-    rows = rows.select("*", F.explode("ats").alias("at")).select(*keys, "at", _slots(F.col("at")).alias("slots"), literal.alias("literal"))
-    return rows.distinct()
+    rows = _key_join(rows, places, keys).select(*keys, "ats", words.alias("words"), templates.alias("templates"))
+    literal = lambda at: F.size(F.filter(F.slice("templates", at + 1, WIDTH), lambda t: (t != "") & ~t.rlike(f"[{NUMBER}{NAME}{UNIT}]")))
+    # Slots are taken before rows are generated, so that no row copies the words
+    # of its whole text. No `ats` is empty; the outer form only keeps Spark from
+    # inferring a filter that takes all slots once more.
+    windows = F.transform("ats", lambda at: F.struct(at.alias("at"), _slots(at).alias("slots"), literal(at).alias("literal")))
+    return rows.select(*keys, F.inline_outer(windows)).distinct()
 
 
 def _plain_windows(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -175,6 +176,23 @@ def test_large_benchmarks_join_without_texts(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_texts_full_of_items_need_no_row_with_all_their_words(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [" ".join(rng.choices(["tom", "buys", "apples", "and", "from", "with", "so", "many", "17", "12"], k=20)) for _ in range(40)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(items)), (2, items[3]), (None, items[4]), (3, "none of them")], "doc_id long, text string")
+    keys, sent, send = ["doc_id", "text_key"], [], decontamination.broadcast_if_small
+    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda df, **how: sent.append(df.columns) or send(df, **how))
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, i) for i in range(40)} | {(2, 3), (None, 4)}
+    assert [c for c in sent if "doc_id" in c] == [keys]
+    texts = docs.withColumn("text_key", F.xxhash64("text"))
+    plan = decontamination._slots_at(texts, texts.select(*keys, F.lit(0).alias("at")), keys)._jdf.queryExecution().sparkPlan().toString()
+    # The columns that are copied into every row generated from a text.
+    copied = re.findall(r"Generate .*, \[([^\[\]]*)\], (?:true|false), \[", plan)
+    assert [re.findall(r"(\w+)#", c) for c in copied] == [keys]
+
+
 def test_slots_must_be_filled_consistently(spark):
     items = spark.createDataFrame([(1, "if x is 5 then y plus 5 makes what and why is 5 so nice")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "if x is 8 then y plus 8 makes what and why is 8 so nice"), (2, "if x is 8 then y plus 3 makes what and why is 4 so nice")], "doc_id long, text string")
